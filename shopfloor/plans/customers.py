@@ -24,7 +24,7 @@ from shopfloor.functions.expressions import (
     narrow_sum,
 )
 from shopfloor.operators.ranking import global_rank
-from shopfloor.plans.lines import order_sales
+from shopfloor.plans.lines import SALES_LINES_SQL, order_sales
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -439,3 +439,170 @@ run_customer_order_check = at_folder(customer_order_check)
 run_loyalty_tiers = at_folder(loyalty_tiers)
 run_customer_yearly_summary = at_folder(customer_yearly_summary)
 run_customer_order_history = at_folder(customer_order_history)
+
+
+# Reference SQL (DuckDB dialect) stating what each customer report returns.
+HIGH_VALUE_CUSTOMERS_SQL = SALES_LINES_SQL + """
+SELECT c.customer_id, c.first_name, c.last_name, c.email, CAST(s.t AS DOUBLE) AS total_spent
+FROM (SELECT customer_id, SUM(net) AS t FROM lines GROUP BY customer_id) s
+JOIN customers c ON c.customer_id = s.customer_id
+WHERE s.t > 1500
+"""
+CUSTOMERS_IN_STATES_SQL = """
+SELECT first_name, last_name, state FROM customers
+WHERE lower(rtrim(state, ' ')) IN ('ca', 'ny')
+"""
+CUSTOMERS_BY_EMAIL_DOMAIN_SQL = """
+SELECT first_name, last_name, email FROM customers WHERE lower(email) LIKE '%@example.com'
+"""
+FIRST_CUSTOMERS_BY_NAME_SQL = """
+SELECT first_name, last_name FROM customers
+ORDER BY lower(rtrim(last_name, ' ')) NULLS FIRST, customer_id LIMIT 3
+"""
+CUSTOMERS_WITHOUT_PHONE_SQL = """
+SELECT * FROM customers WHERE phone IS NULL OR rtrim(phone, ' ') = ''
+"""
+CUSTOMERS_PER_STATE_SQL = """
+SELECT state, COUNT(*) AS customer_count FROM customers GROUP BY state
+"""
+CUSTOMERS_BY_CITY_PREFIX_SQL = """
+SELECT * FROM customers WHERE lower(city) LIKE 's%'
+"""
+REPEAT_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(*) AS order_count FROM customer_orders
+GROUP BY customer_id HAVING COUNT(*) > 2
+"""
+CUSTOMER_NAME_CASING_SQL = """
+SELECT upper(first_name) AS name_upper, lower(last_name) AS last_name_lower
+FROM customers ORDER BY customer_id LIMIT 10
+"""
+PHONE_AREA_CODES_SQL = """
+SELECT customer_id, substring(phone, 1, 3) AS area_code FROM customers
+WHERE customer_id BETWEEN 1 AND 15
+"""
+CUSTOMER_ORDER_DATES_SQL = """
+SELECT c.first_name || ' ' || c.last_name AS Customer_Name, o.order_date
+FROM customers c JOIN customer_orders o ON c.customer_id = o.customer_id
+ORDER BY o.order_id LIMIT 10
+"""
+CUSTOMERS_WITH_ORDERS_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS customer_name FROM customers
+WHERE customer_id IN (SELECT customer_id FROM customer_orders)
+"""
+CUSTOMER_ORDER_COUNTS_SQL = """
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
+       (SELECT COUNT(*) FROM customer_orders o WHERE o.customer_id = c.customer_id) AS total_orders
+FROM customers c
+"""
+CUSTOMER_INFO_VIEW_SQL = """
+SELECT * FROM (
+  SELECT customer_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS Full_Name,
+         email, city || ' , ' || state AS location
+  FROM customers) v
+WHERE lower(location) LIKE '% , ca'
+"""
+CUSTOMER_CONTACTS_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS full_name,
+       coalesce(phone, 'Phone Not Available') AS phone, email, street, city, state, zip_code,
+       coalesce(phone, email, 'No Contact Method') AS preferred_contact
+FROM customers
+"""
+FORMATTED_ADDRESSES_SQL = """
+SELECT customer_id, first_name, last_name, coalesce(street, '') AS street,
+       coalesce(city, '') AS city, coalesce(state, '') AS state,
+       coalesce(zip_code, '') AS zip_code,
+       coalesce(street, '')
+         || CASE WHEN city IS NULL THEN '' ELSE ', ' || city END
+         || CASE WHEN state IS NULL THEN '' ELSE ', ' || state END
+         || ', ' || coalesce(zip_code, 'No ZIP') AS formatted_address
+FROM customers
+"""
+CUSTOMER_SPENDING_TIERS_SQL = SALES_LINES_SQL + """,
+spend AS (SELECT customer_id, SUM(net) AS t FROM lines GROUP BY customer_id),
+ranked AS (
+  SELECT customer_id, t,
+         RANK() OVER (ORDER BY t DESC NULLS LAST) AS spending_rank,
+         NTILE(5) OVER (ORDER BY t DESC NULLS LAST, customer_id NULLS LAST) AS spending_group
+  FROM spend)
+SELECT c.customer_id, c.first_name, c.last_name, CAST(r.t AS DOUBLE) AS total_spent,
+       CAST(r.spending_rank AS INTEGER) AS spending_rank,
+       CAST(r.spending_group AS INTEGER) AS spending_group,
+       CASE r.spending_group WHEN 1 THEN 'VIP' WHEN 2 THEN 'Gold' WHEN 3 THEN 'Silver'
+            WHEN 4 THEN 'Bronze' WHEN 5 THEN 'Standard' END AS customer_tier
+FROM ranked r JOIN customers c ON c.customer_id = r.customer_id
+"""
+LOYAL_CUSTOMERS_SQL = SALES_LINES_SQL + """,
+loyal AS (
+  SELECT customer_id FROM customer_orders WHERE year(order_date) = 2017
+  INTERSECT
+  SELECT customer_id FROM customer_orders WHERE year(order_date) = 2018)
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS full_name,
+       COUNT(DISTINCT l.order_id) AS total_orders, CAST(SUM(l.net) AS DOUBLE) AS total_spent
+FROM lines l JOIN loyal y ON l.customer_id = y.customer_id
+JOIN customers c ON c.customer_id = l.customer_id
+GROUP BY c.customer_id, c.first_name, c.last_name
+"""
+CUSTOMER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id FROM customer_orders WHERE year(order_date) = 2016),
+b AS (SELECT DISTINCT customer_id FROM customer_orders WHERE year(order_date) = 2017),
+status AS (
+  SELECT customer_id, 'Lost' AS status FROM a WHERE customer_id NOT IN (SELECT customer_id FROM b)
+  UNION ALL
+  SELECT customer_id, 'New' FROM b WHERE customer_id NOT IN (SELECT customer_id FROM a)
+  UNION ALL
+  SELECT customer_id, 'Retained' FROM (SELECT customer_id FROM a INTERSECT SELECT customer_id FROM b) x
+  WHERE customer_id IS NOT NULL)
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS full_name, s.status
+FROM status s JOIN customers c ON c.customer_id = s.customer_id
+"""
+CUSTOMER_VIP_STATUS_SQL = SALES_LINES_SQL + """
+SELECT c.customer_id, CAST(s.t AS DECIMAL(18,2)) AS total_spent,
+       CASE WHEN s.t > 5000 THEN 'VIP Customer' ELSE 'Regular Customer' END AS customer_status
+FROM customers c
+LEFT JOIN (SELECT customer_id, SUM(gross) AS t FROM lines GROUP BY customer_id) s
+  ON s.customer_id = c.customer_id
+"""
+CUSTOMER_ORDER_CHECK_SQL = """
+SELECT r.customer_id,
+       CASE WHEN c.customer_id IS NOT NULL THEN
+         'Customer ID ' || r.customer_id || ' exists and has made '
+         || (SELECT COUNT(*) FROM customer_orders o WHERE o.customer_id = r.customer_id)
+         || ' orders.'
+       ELSE 'Customer ID ' || r.customer_id || ' does not exist in the database.' END AS message
+FROM (SELECT DISTINCT customer_id FROM order_requests) r
+LEFT JOIN customers c ON c.customer_id = r.customer_id
+"""
+LOYALTY_TIERS_SQL = SALES_LINES_SQL + """,
+spend AS (SELECT customer_id, SUM(net) AS s FROM lines GROUP BY customer_id)
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name,
+       CAST(coalesce(s.s, 0) AS DOUBLE) AS total_spent,
+       CASE WHEN s.s >= 10000 THEN 'Platinum'
+            WHEN s.s BETWEEN 5000 AND 9999.99 THEN 'Gold'
+            WHEN s.s BETWEEN 1000 AND 4999.99 THEN 'Silver'
+            WHEN s.s < 1000 THEN 'Bronze' ELSE 'No Orders' END AS loyalty_tier
+FROM customers c LEFT JOIN spend s ON s.customer_id = c.customer_id
+"""
+CUSTOMER_YEARLY_SUMMARY_SQL = SALES_LINES_SQL + """
+SELECT customer_id, CAST(year(order_date) AS INTEGER) AS OrderYear,
+       CAST(COUNT(DISTINCT order_id) AS INTEGER) AS TotalOrders,
+       CAST(round(SUM(net), 2) AS DECIMAL(18,2)) AS TotalSpent,
+       CAST(CAST(sign(SUM(net)) * ((2 * abs(CAST(SUM(net) * 10000 AS HUGEINT)) + 100 * COUNT(net))
+                 // (200 * COUNT(net))) AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS AvgOrderValue
+FROM lines WHERE customer_id IS NOT NULL
+GROUP BY customer_id, year(order_date)
+"""
+# The line average above is rounded half away from zero in whole 1/10000 units, since DuckDB
+# divides decimals in floating point.
+CUSTOMER_ORDER_HISTORY_SQL = SALES_LINES_SQL + """
+SELECT l.customer_id, l.order_id, l.order_date, l.order_status,
+       CASE l.order_status WHEN 1 THEN 'Pending' WHEN 2 THEN 'Processing'
+            WHEN 3 THEN 'Rejected' WHEN 4 THEN 'Completed' END AS status_label,
+       o.required_date, o.shipped_date, st.store_name,
+       sf.first_name || ' ' || sf.last_name AS staff_name,
+       CAST(SUM(l.net) AS DOUBLE) AS TotalAmount
+FROM lines l JOIN customer_orders o ON o.order_id = l.order_id
+JOIN stores st ON st.store_id = l.store_id JOIN staffs sf ON sf.staff_id = l.staff_id
+WHERE l.customer_id IS NOT NULL
+GROUP BY l.customer_id, l.order_id, l.order_date, l.order_status, o.required_date,
+         o.shipped_date, st.store_name, sf.first_name, sf.last_name
+"""

@@ -113,3 +113,56 @@ run_product_availability = at_folder(product_availability)
 run_store_assortment = at_folder(store_assortment)
 run_stock_level_status = at_folder(stock_level_status)
 run_reorder_plan = at_folder(reorder_plan)
+
+
+# Reference SQL (DuckDB dialect) stating what each stock report returns.
+PRICE_PER_STOCK_UNIT_SQL = """
+SELECT s.product_id, p.product_name, s.quantity,
+       CASE WHEN s.quantity IS NULL OR s.quantity = 0 OR p.list_price IS NULL THEN 0.0
+            ELSE CAST(p.list_price AS DOUBLE) / s.quantity END AS price_per_unit,
+       CASE WHEN s.quantity > 0 THEN 'In Stock' ELSE 'Out of Stock' END AS stock_status
+FROM stocks s JOIN products p ON p.product_id = s.product_id WHERE s.store_id = 1
+"""
+PRODUCT_AVAILABILITY_SQL = """
+SELECT p.product_id, p.product_name, 'In Stock' AS availability_status FROM products p
+WHERE p.product_id IN (SELECT product_id FROM stocks WHERE quantity > 0)
+UNION
+SELECT p.product_id, p.product_name, 'Out of Stock' FROM products p
+WHERE p.product_id IN (SELECT product_id FROM stocks WHERE quantity = 0 OR quantity IS NULL)
+UNION
+SELECT p.product_id, p.product_name, 'Discontinued' FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM stocks s WHERE s.product_id = p.product_id)
+"""
+STORE_ASSORTMENT_SQL = """
+WITH listed AS (SELECT DISTINCT p.product_id, p.product_name, s.store_id
+                FROM products p JOIN stocks s ON s.product_id = p.product_id)
+(SELECT product_id, product_name, 'Available in All Stores' AS status FROM listed WHERE store_id = 1
+ INTERSECT SELECT product_id, product_name, 'Available in All Stores' FROM listed WHERE store_id = 2
+ INTERSECT SELECT product_id, product_name, 'Available in All Stores' FROM listed WHERE store_id = 3)
+UNION
+(SELECT product_id, product_name, 'Only in Store 1 (not in Store 2)' FROM listed WHERE store_id = 1
+ AND product_id NOT IN (SELECT product_id FROM listed WHERE store_id = 2))
+"""
+STOCK_LEVEL_STATUS_SQL = """
+SELECT store_id, product_id, quantity,
+       CASE WHEN quantity > 20 THEN 'Well stocked'
+            WHEN quantity BETWEEN 10 AND 20 THEN 'Moderate stock'
+            WHEN quantity < 10 THEN 'Low stock - reorder needed' END AS inventory_level
+FROM stocks
+"""
+REORDER_PLAN_SQL = """
+SELECT * FROM (
+  SELECT p.product_id, p.product_name, p.category_id, c.category_name, s.quantity,
+         CASE WHEN p.category_id = 1 AND s.quantity < 10 THEN 50
+              WHEN p.category_id = 2 AND s.quantity < 20 THEN 100
+              WHEN p.category_id = 3 AND s.quantity < 15 THEN 0
+              WHEN p.category_id NOT IN (1, 2, 3) AND s.quantity < 5 THEN 30 END AS reorder_quantity,
+         CASE WHEN p.category_id = 1 AND s.quantity < 10 THEN 'Restock Electronics'
+              WHEN p.category_id = 2 AND s.quantity < 20 THEN 'Restock Clothing'
+              WHEN p.category_id = 3 AND s.quantity < 15 THEN 'Restock Accessories'
+              WHEN p.category_id NOT IN (1, 2, 3) AND s.quantity < 5 THEN 'Restock Other Category'
+         END AS status_message
+  FROM stocks s JOIN products p ON p.product_id = s.product_id
+  JOIN categories c ON c.category_id = p.category_id) t
+WHERE reorder_quantity IS NOT NULL
+"""

@@ -46,3 +46,17 @@ def order_sales(data: RetailData) -> DataFrame:
 def sales_lines(data: RetailData) -> DataFrame:
     """Line-level join of order headers and unique lines (for product-level reports)."""
     return item_values(data).join(data.customer_orders, "order_id", "inner")
+
+
+# Reference SQL (DuckDB dialect) for the shared sales lines: unique order lines joined to their
+# orders, with the exact net value of each line. Report SQL elsewhere starts from this.
+SALES_LINES_SQL = """
+WITH items AS (SELECT DISTINCT * FROM order_items),
+lines AS (
+  SELECT o.order_id, o.customer_id, o.order_status, o.order_date, o.store_id, o.staff_id,
+         i.item_id, i.product_id, i.quantity, i.list_price, i.discount,
+         i.quantity * i.list_price * (1 - i.discount) AS net,
+         i.quantity * i.list_price AS gross
+  FROM customer_orders o JOIN items i ON o.order_id = i.order_id
+)
+"""

@@ -306,3 +306,115 @@ run_top_products_per_category = at_folder(top_products_per_category)
 run_category_brand_matrix = at_folder(category_brand_matrix)
 run_products_by_price_range = at_folder(products_by_price_range)
 run_search_products = at_folder(search_products)
+
+
+# Reference SQL (DuckDB dialect) stating what each catalogue report returns.
+PRODUCTS_ABOVE_PRICE_SQL = "SELECT product_name, list_price FROM products WHERE list_price > 1000"
+PRICIEST_PRODUCTS_SQL = """
+SELECT product_name, list_price FROM products
+ORDER BY list_price DESC NULLS LAST, product_id LIMIT 5
+"""
+PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category_id, COUNT(*) AS product_count FROM products GROUP BY category_id
+"""
+AVG_PRICE_PER_BRAND_SQL = """
+SELECT brand_id, CAST(SUM(list_price) AS DOUBLE) / NULLIF(COUNT(list_price), 0) AS avg_price
+FROM products GROUP BY brand_id
+"""
+PRODUCTS_IN_PRICE_BAND_SQL = "SELECT * FROM products WHERE list_price BETWEEN 500 AND 1500"
+PRODUCTS_IN_CATEGORIES_SQL = "SELECT * FROM products WHERE category_id IN (1, 2, 3)"
+PRODUCT_COUNT_SQL = "SELECT COUNT(*) AS product_count FROM products"
+PRICE_SUMMARY_SQL = """
+SELECT CAST(SUM(list_price) AS DOUBLE) / NULLIF(COUNT(list_price), 0) AS average_price,
+       MIN(list_price) AS min_price, MAX(list_price) AS max_price
+FROM products
+"""
+PRODUCT_NAME_LENGTHS_SQL = """
+SELECT product_name, CAST(length(rtrim(product_name, ' ')) AS INTEGER) AS length_product
+FROM products ORDER BY product_id LIMIT 10
+"""
+PRODUCT_CATEGORY_PAGE_SQL = """
+SELECT p.product_name, c.category_name
+FROM products p JOIN categories c ON p.category_id = c.category_id
+ORDER BY lower(rtrim(p.product_name, ' ')) NULLS FIRST, p.product_id
+LIMIT 10 OFFSET 0
+"""
+PRODUCTS_WITH_BRAND_SQL = """
+SELECT p.product_name, coalesce(b.brand_name, 'No Brand') AS brand_name
+FROM products p LEFT JOIN brands b ON p.brand_id = b.brand_id
+"""
+PRODUCTS_ABOVE_AVERAGE_SQL = """
+SELECT product_name, list_price FROM products
+WHERE list_price > (SELECT AVG(list_price) FROM products)
+"""
+PRODUCT_LIST_VIEW_SQL = """
+SELECT p.product_name, c.category_name, p.list_price
+FROM products p JOIN categories c ON p.category_id = c.category_id
+WHERE p.list_price > 100
+"""
+AFFORDABLE_PRODUCTS_SQL = """
+SELECT product_name, list_price FROM products WHERE list_price BETWEEN 50 AND 200
+"""
+PRICIEST_PER_CATEGORY_SQL = """
+SELECT c.category_name, p.product_name, p.list_price
+FROM products p JOIN categories c ON p.category_id = c.category_id
+WHERE p.list_price = (SELECT MAX(q.list_price) FROM products q WHERE q.category_id = p.category_id)
+"""
+PRICE_TIERS_SQL = """
+SELECT product_name, list_price,
+       CASE WHEN list_price < 300 THEN 'Economy'
+            WHEN list_price BETWEEN 300 AND 999 THEN 'Standard'
+            WHEN list_price BETWEEN 1000 AND 2499 THEN 'Premium'
+            WHEN list_price >= 2500 THEN 'Luxury' END AS price_category
+FROM products
+"""
+PRICE_SEGMENTS_SQL = """
+SELECT product_id, product_name, list_price,
+       CASE WHEN list_price < 300 THEN 'Budget'
+            WHEN list_price BETWEEN 300 AND 800 THEN 'Mid-Range'
+            WHEN list_price BETWEEN 801 AND 2000 THEN 'Premium'
+            WHEN list_price > 2000 THEN 'Luxury' END AS price_category
+FROM products
+"""
+PRICE_THRESHOLD_MESSAGE_SQL = """
+SELECT 'Number of products with price greater than $1500.00 is: '
+       || CAST(COUNT(*) FILTER (WHERE list_price > 1500) AS VARCHAR) AS result_message
+FROM products
+"""
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT product_id, product_name, category_name, list_price, row_num, price_rank, dense_price_rank
+FROM (
+  SELECT p.product_id, p.product_name, c.category_name, p.list_price,
+         CAST(ROW_NUMBER() OVER w_row AS INTEGER) AS row_num,
+         CAST(RANK() OVER w AS INTEGER) AS price_rank,
+         CAST(DENSE_RANK() OVER w AS INTEGER) AS dense_price_rank
+  FROM products p JOIN categories c ON p.category_id = c.category_id
+  WINDOW w AS (PARTITION BY p.category_id ORDER BY p.list_price DESC NULLS LAST),
+         w_row AS (PARTITION BY p.category_id ORDER BY p.list_price DESC NULLS LAST, p.product_id)
+) t WHERE row_num <= 3
+"""
+CATEGORY_BRAND_MATRIX_SQL = """
+WITH m AS (
+  SELECT c.category_name, lower(rtrim(b.brand_name, ' ')) AS k
+  FROM products p JOIN categories c ON p.category_id = c.category_id
+  JOIN brands b ON p.brand_id = b.brand_id
+  WHERE lower(rtrim(b.brand_name, ' ')) IN ('corvane', 'halberd', 'trevian', 'sorrelline'))
+SELECT category_name,
+       COUNT(*) FILTER (WHERE k = 'corvane') AS Corvane,
+       COUNT(*) FILTER (WHERE k = 'halberd') AS Halberd,
+       COUNT(*) FILTER (WHERE k = 'trevian') AS Trevian,
+       COUNT(*) FILTER (WHERE k = 'sorrelline') AS Sorrelline
+FROM m GROUP BY category_name
+"""
+PRODUCTS_BY_PRICE_RANGE_SQL = """
+SELECT p.product_id, p.product_name, p.list_price, b.brand_name, c.category_name
+FROM products p JOIN brands b ON p.brand_id = b.brand_id
+JOIN categories c ON p.category_id = c.category_id
+WHERE p.list_price BETWEEN 500 AND 1500
+"""
+SEARCH_PRODUCTS_SQL = """
+SELECT p.product_id, p.product_name, b.brand_name, c.category_name, p.model_year, p.list_price
+FROM products p JOIN brands b ON p.brand_id = b.brand_id
+JOIN categories c ON p.category_id = c.category_id
+WHERE p.product_name ILIKE '%widget%' AND p.list_price >= 300 AND p.list_price <= 1000
+"""

@@ -24,7 +24,7 @@ from shopfloor.functions.expressions import (
     month_label,
     ratio,
 )
-from shopfloor.plans.lines import item_values, order_sales, order_totals
+from shopfloor.plans.lines import SALES_LINES_SQL, item_values, order_sales, order_totals
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -336,3 +336,141 @@ run_category_performance = at_folder(category_performance)
 run_sales_dashboard = at_folder(sales_dashboard)
 run_shipping_cost = at_folder(shipping_cost)
 run_bulk_discount = at_folder(bulk_discount)
+
+
+# Reference SQL (DuckDB dialect) stating what each order and revenue report returns.
+ORDERS_IN_YEAR_SQL = "SELECT * FROM customer_orders WHERE year(order_date) = 2019"
+LATEST_ORDERS_SQL = """
+SELECT * FROM customer_orders ORDER BY order_date DESC, order_id LIMIT 10
+"""
+ORDERS_BY_STATUS_SQL = "SELECT * FROM customer_orders WHERE order_status IN (2, 4)"
+ORDER_DATE_PARTS_SQL = """
+SELECT order_date, CAST(year(order_date) AS INTEGER) AS year_date,
+       CAST(month(order_date) AS INTEGER) AS month_date
+FROM customer_orders ORDER BY order_id LIMIT 10
+"""
+ORDERS_PER_STORE_SQL = """
+SELECT s.store_name, COUNT(*) AS order_count
+FROM customer_orders o JOIN stores s ON o.store_id = s.store_id GROUP BY s.store_name
+"""
+STORE_ORDER_COUNTS_SQL = """
+SELECT s.store_name, s.city, COUNT(o.order_id) AS order_count
+FROM stores s LEFT JOIN customer_orders o ON o.store_id = s.store_id
+GROUP BY s.store_name, s.city
+"""
+ORDER_PRIORITY_SQL = """
+SELECT order_id, order_status, order_date,
+       CASE order_status WHEN 1 THEN 'Order Received' WHEN 2 THEN 'In Preparation'
+            WHEN 3 THEN 'Order Cancelled' WHEN 4 THEN 'Order Delivered'
+            ELSE 'Unknown Status' END AS status_description,
+       CASE WHEN order_status = 1 AND DATE '2021-08-02' - order_date > 5 THEN 'URGENT'
+            WHEN order_status = 2 AND DATE '2021-08-02' - order_date > 3 THEN 'HIGH'
+            ELSE 'NORMAL' END AS priority
+FROM customer_orders
+"""
+MONTHLY_SALES_GROWTH_SQL = SALES_LINES_SQL + """,
+m AS (SELECT strftime(order_date, '%Y-%m') AS sale_month, SUM(net) AS s FROM lines GROUP BY 1),
+g AS (SELECT sale_month, s, LAG(s) OVER (ORDER BY sale_month) AS p FROM m)
+SELECT sale_month, CAST(s AS DOUBLE) AS total_sales, CAST(p AS DOUBLE) AS prev_month_sales,
+       CAST(round(CAST(s - p AS DECIMAL(38,4)) * 100 / NULLIF(CAST(p AS DECIMAL(38,4)), 0), 2)
+            AS DOUBLE) AS growth_percentage
+FROM g
+"""
+STORE_RANKINGS_SQL = SALES_LINES_SQL + """,
+s AS (
+  SELECT l.store_id, st.store_name, SUM(l.net) AS r, COUNT(DISTINCT l.order_id) AS n
+  FROM lines l JOIN stores st ON st.store_id = l.store_id GROUP BY l.store_id, st.store_name)
+SELECT store_id, store_name, CAST(r AS DOUBLE) AS total_revenue, n AS total_orders,
+       CAST(RANK() OVER (ORDER BY r DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+       CAST(RANK() OVER (ORDER BY n DESC) AS INTEGER) AS order_count_rank,
+       PERCENT_RANK() OVER (ORDER BY r DESC NULLS LAST) AS revenue_percentile
+FROM s
+"""
+STORE_MONTHLY_REVENUE_SQL = SALES_LINES_SQL + """,
+m AS (
+  SELECT st.store_name, month(l.order_date) AS mo, SUM(l.net) AS v
+  FROM lines l JOIN stores st ON st.store_id = l.store_id GROUP BY 1, 2),
+p AS (
+  SELECT store_name,
+    coalesce(SUM(v) FILTER (WHERE mo = 1), 0) AS c1, coalesce(SUM(v) FILTER (WHERE mo = 2), 0) AS c2,
+    coalesce(SUM(v) FILTER (WHERE mo = 3), 0) AS c3, coalesce(SUM(v) FILTER (WHERE mo = 4), 0) AS c4,
+    coalesce(SUM(v) FILTER (WHERE mo = 5), 0) AS c5, coalesce(SUM(v) FILTER (WHERE mo = 6), 0) AS c6,
+    coalesce(SUM(v) FILTER (WHERE mo = 7), 0) AS c7, coalesce(SUM(v) FILTER (WHERE mo = 8), 0) AS c8,
+    coalesce(SUM(v) FILTER (WHERE mo = 9), 0) AS c9, coalesce(SUM(v) FILTER (WHERE mo = 10), 0) AS c10,
+    coalesce(SUM(v) FILTER (WHERE mo = 11), 0) AS c11, coalesce(SUM(v) FILTER (WHERE mo = 12), 0) AS c12
+  FROM m GROUP BY store_name)
+SELECT store_name, CAST(c1 AS DOUBLE) AS Jan, CAST(c2 AS DOUBLE) AS Feb, CAST(c3 AS DOUBLE) AS Mar,
+  CAST(c4 AS DOUBLE) AS Apr, CAST(c5 AS DOUBLE) AS May, CAST(c6 AS DOUBLE) AS Jun,
+  CAST(c7 AS DOUBLE) AS Jul, CAST(c8 AS DOUBLE) AS Aug, CAST(c9 AS DOUBLE) AS Sep,
+  CAST(c10 AS DOUBLE) AS Oct, CAST(c11 AS DOUBLE) AS Nov, CAST(c12 AS DOUBLE) AS Dec,
+  CAST(c1 + c2 + c3 + c4 + c5 + c6 + c7 + c8 + c9 + c10 + c11 + c12 AS DOUBLE) AS Total
+FROM p
+"""
+STORE_STATUS_MATRIX_SQL = """
+SELECT s.store_name,
+       COUNT(*) FILTER (WHERE o.order_status = 1) AS Pending,
+       COUNT(*) FILTER (WHERE o.order_status = 2) AS Processing,
+       COUNT(*) FILTER (WHERE o.order_status = 4) AS Completed,
+       COUNT(*) FILTER (WHERE o.order_status = 3) AS Rejected
+FROM customer_orders o JOIN stores s ON o.store_id = s.store_id GROUP BY s.store_name
+"""
+BRAND_YEARLY_GROWTH_SQL = SALES_LINES_SQL + """,
+y AS (
+  SELECT b.brand_name,
+         coalesce(SUM(l.net) FILTER (WHERE year(l.order_date) = 2016), 0) AS r6,
+         coalesce(SUM(l.net) FILTER (WHERE year(l.order_date) = 2017), 0) AS r7,
+         coalesce(SUM(l.net) FILTER (WHERE year(l.order_date) = 2018), 0) AS r8
+  FROM lines l JOIN products p ON p.product_id = l.product_id
+  JOIN brands b ON b.brand_id = p.brand_id
+  WHERE year(l.order_date) IN (2016, 2017, 2018)
+  GROUP BY b.brand_name)
+SELECT brand_name, CAST(r6 AS DOUBLE) AS Revenue_2016, CAST(r7 AS DOUBLE) AS Revenue_2017,
+       CAST(r8 AS DOUBLE) AS Revenue_2018,
+       CAST(round(CAST(r7 - r6 AS DECIMAL(38,4)) * 100 / NULLIF(CAST(r6 AS DECIMAL(38,4)), 0), 2)
+            AS DOUBLE) AS Growth_2016_2017_Percent,
+       CAST(round(CAST(r8 - r7 AS DECIMAL(38,4)) * 100 / NULLIF(CAST(r7 AS DECIMAL(38,4)), 0), 2)
+            AS DOUBLE) AS Growth_2017_2018_Percent
+FROM y
+"""
+CATEGORY_PERFORMANCE_SQL = """
+WITH items AS (SELECT DISTINCT * FROM order_items),
+v AS (SELECT c.category_name, i.quantity * i.list_price * (1 - i.discount) AS net
+      FROM items i JOIN products p ON p.product_id = i.product_id
+      JOIN categories c ON c.category_id = p.category_id)
+SELECT category_name, CAST(SUM(net) AS DOUBLE) AS total_revenue,
+       CAST(SUM(net) AS DOUBLE) / COUNT(net) AS avg_order_value,
+       CASE WHEN SUM(net) > 50000 THEN 'Excellent' WHEN SUM(net) > 20000 THEN 'Good'
+            ELSE 'Needs Improvement' END AS performance_rating
+FROM v GROUP BY category_name
+"""
+SALES_DASHBOARD_SQL = SALES_LINES_SQL + """,
+done AS (SELECT * FROM lines WHERE order_status = 4)
+SELECT 'Monthly Trends' AS Section, strftime(order_date, '%Y-%m') AS Info1,
+       CAST(round(SUM(net), 2) AS DECIMAL(18,2)) AS Info2, CAST(NULL AS DECIMAL(18,2)) AS Info3
+FROM done GROUP BY 2
+UNION ALL
+SELECT 'Staff Performance', coalesce(s.first_name, '') || ' ' || coalesce(s.last_name, ''),
+       CAST(COUNT(DISTINCT d.order_id) AS DECIMAL(18,2)), CAST(round(SUM(d.net), 2) AS DECIMAL(18,2))
+FROM done d JOIN staffs s ON s.staff_id = d.staff_id GROUP BY s.staff_id, s.first_name, s.last_name
+UNION ALL
+SELECT 'Category Analysis', c.category_name, CAST(SUM(d.quantity) AS DECIMAL(18,2)),
+       CAST(round(SUM(d.net), 2) AS DECIMAL(18,2))
+FROM done d JOIN products p ON p.product_id = d.product_id
+JOIN categories c ON c.category_id = p.category_id GROUP BY c.category_name
+"""
+SHIPPING_COST_SQL = """
+WITH items AS (SELECT DISTINCT * FROM order_items),
+t AS (SELECT order_id, SUM(quantity * list_price * (1 - discount)) AS total FROM items
+      GROUP BY order_id)
+SELECT order_id, CAST(total AS DOUBLE) AS total_price,
+       CAST(CASE WHEN round(total, 2) > 100 THEN 0.00
+                 WHEN round(total, 2) BETWEEN 50 AND 99.99 THEN 5.99
+                 ELSE 12.99 END AS DECIMAL(10,2)) AS shipping_cost
+FROM t
+"""
+BULK_DISCOUNT_SQL = """
+SELECT order_id, item_id, quantity,
+       CAST(CASE WHEN quantity BETWEEN 3 AND 5 THEN 0.05 WHEN quantity BETWEEN 6 AND 9 THEN 0.10
+                 WHEN quantity >= 10 THEN 0.15 ELSE 0.00 END AS DECIMAL(4,2)) AS DiscountPercent
+FROM (SELECT DISTINCT * FROM order_items) i
+"""

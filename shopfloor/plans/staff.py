@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import rules
 from shopfloor.functions.expressions import in_year, is_blank, joined_name, money18
-from shopfloor.plans.lines import order_sales
+from shopfloor.plans.lines import SALES_LINES_SQL, order_sales
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -104,3 +104,42 @@ run_staff_in_store_or_no_phone = at_folder(staff_in_store_or_no_phone)
 run_staff_levels = at_folder(staff_levels)
 run_staff_yearly_sales = at_folder(staff_yearly_sales)
 run_staff_bonuses = at_folder(staff_bonuses)
+
+
+# Reference SQL (DuckDB dialect) stating what each staff report returns.
+INACTIVE_STAFF_SQL = "SELECT * FROM staffs WHERE active = 0"
+STAFF_WITH_MANAGER_SQL = "SELECT * FROM staffs WHERE manager_id IS NOT NULL"
+ORDERS_PER_STAFF_SQL = """
+SELECT staff_id, COUNT(*) AS order_count FROM customer_orders GROUP BY staff_id
+"""
+STAFF_IN_STORE_OR_NO_PHONE_SQL = """
+SELECT * FROM staffs WHERE store_id = 1 OR phone IS NULL OR rtrim(phone, ' ') = ''
+"""
+STAFF_LEVELS_SQL = """
+WITH n AS (SELECT s.staff_id, s.first_name || ' ' || s.last_name AS staff_name,
+                  (SELECT COUNT(*) FROM customer_orders o WHERE o.staff_id = s.staff_id) AS k
+           FROM staffs s)
+SELECT staff_id, staff_name, k AS total_orders,
+       CASE WHEN k = 0 THEN 'New Staff' WHEN k BETWEEN 1 AND 10 THEN 'Junior Staff'
+            WHEN k BETWEEN 11 AND 25 THEN 'Senior Staff' ELSE 'Expert Staff' END AS staff_level
+FROM n
+"""
+STAFF_YEARLY_SALES_SQL = SALES_LINES_SQL + """
+SELECT s.staff_id, 2017 AS order_year,
+       CAST(round((SELECT SUM(l.net) FROM lines l
+                   WHERE l.staff_id = s.staff_id AND year(l.order_date) = 2017), 2)
+            AS DECIMAL(18,2)) AS total_sales
+FROM staffs s
+"""
+STAFF_BONUSES_SQL = SALES_LINES_SQL + """,
+t AS (SELECT staff_id, SUM(net) AS s FROM lines
+      WHERE order_date BETWEEN DATE '2021-01-01' AND DATE '2021-03-31' GROUP BY staff_id),
+r AS (SELECT t.staff_id, st.first_name || ' ' || st.last_name AS full_name, t.s,
+             CAST(CASE WHEN t.s < 10000 THEN 0.00 WHEN t.s BETWEEN 10000 AND 20000 THEN 0.05
+                       WHEN t.s BETWEEN 20001 AND 50000 THEN 0.10 ELSE 0.15 END
+                  AS DECIMAL(4,2)) AS rate
+      FROM t JOIN staffs st ON st.staff_id = t.staff_id)
+SELECT staff_id, full_name, CAST(round(s, 2) AS DECIMAL(18,2)) AS total_sales, rate AS bonus_rate,
+       CAST(round(s * rate, 2) AS DECIMAL(18,2)) AS bonus_amount
+FROM r
+"""
