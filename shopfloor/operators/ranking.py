@@ -45,9 +45,24 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (eq & ~na & ~nb) | (na & nb)
 
 
+def _value_text(v: object) -> str:
+    """Canonical text of one ranking value.
+
+    An integer column arrives as integers in a batch without NULLs and as floats in a batch with
+    them, so whole numbers are written the same way whichever form they arrive in.
+    """
+    if pd.isna(v):
+        return "\x00"
+    if isinstance(v, (int, np.integer)):
+        return f"n{int(v)}"
+    if isinstance(v, (float, np.floating)) and float(v).is_integer():
+        return f"n{int(v)}"
+    return repr(v)
+
+
 def _key_text(values: list[object]) -> str:
     """Exact text form of one row's ranking values, for comparing partition edges."""
-    return "\x1f".join("\x00" if pd.isna(v) else repr(v) for v in values)
+    return "\x1f".join(_value_text(v) for v in values)
 
 
 def _walk(batches: Iterator[pd.DataFrame], value_cols: list[str]):
