@@ -7,8 +7,10 @@ the whole table; only the findings are materialised.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,7 +132,11 @@ def split_clean(table: DataFrame, cols: tuple[str, ...]) -> DataFrame:
 
 
 def load_table(spark: SparkSession, source: str, name: str, target: TableFolder) -> dict:
-    """Load one raw table: check its schema, write clean rows and quarantined rows, count them."""
+    """Load one raw table: check its schema, write clean rows and quarantined rows, count them.
+
+    The marked rows are persisted (memory, then local disk) for the two writes and the count;
+    if an executor is lost, its blocks are recomputed from the same files.
+    """
     raw = spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
     declared = SCHEMAS[name]
     if not _same_schema(raw.schema, declared):
@@ -138,15 +144,16 @@ def load_table(spark: SparkSession, source: str, name: str, target: TableFolder)
             f"{name}: found {raw.schema.simpleString()}, declared {declared.simpleString()}"
         )
     rows_read = raw.count()
-    marked = split_clean(raw, KEYS[name])
-    target.replace(f"_marked/{name}", marked)
-    written = spark.read.parquet(target.path(f"_marked/{name}"))
-    target.replace(name, written.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason"))
-    target.replace(f"quarantine/{name}", written.where(F.col("quarantine_reason").isNotNull()))
-    counts = written.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count("quarantine_reason").alias("quarantined"),
-    ).first()
+    marked = split_clean(raw, KEYS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reason = F.col("quarantine_reason")
+        target.replace(name, marked.where(reason.isNull()).drop("quarantine_reason"))
+        target.replace(f"quarantine/{name}", marked.where(reason.isNotNull()))
+        counts = marked.agg(
+            F.count(F.lit(1)).alias("distinct_rows"), F.count(reason).alias("quarantined")
+        ).first()
+    finally:
+        marked.unpersist()
     return {
         "table_name": name,
         "rows_read": rows_read,
@@ -163,14 +170,21 @@ LOAD_SUMMARY_SCHEMA = (
 
 
 def load_retail_tables(
-    spark: SparkSession, source: str, target: TableFolder, tables: tuple[str, ...] = RETAIL_TABLES
+    spark: SparkSession,
+    source: str,
+    target: TableFolder,
+    tables: tuple[str, ...] = RETAIL_TABLES,
+    parallel: int = 4,
 ) -> DataFrame:
     """Load every raw retail file into typed, de-duplicated, key-clean tables below ``target``.
 
     A rerun over the same files replaces the output with the same tables. Returns one summary
     row per table (a dozen rows, built on the driver from counts).
     """
-    summary = [load_table(spark, source, name, target) for name in tables]
+    # Tables are independent; loading several at once keeps the cluster busy while small tables
+    # finish. Spark schedules jobs from several threads side by side.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        summary = list(pool.map(lambda name: load_table(spark, source, name, target), tables))
     return spark.createDataFrame(summary, LOAD_SUMMARY_SCHEMA)
 
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution (runtime re-planning, skew-join splitting,
-# partition coalescing), UTC session time and ANSI arithmetic so overflow and division by zero raise.
+# partition coalescing), UTC session time and ANSI arithmetic so overflow and division by zero
+# raise.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming de-duplication state can outgrow memory; RocksDB keeps it on local disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
