@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.jobs.intake import StockGuardError, negative_stock
+from shopfloor.operators.running import running_totals
 from shopfloor.plans.lines import unique_items
 from shopfloor.session import new_output_dir
 from shopfloor.sources.store import TableFolder
@@ -32,19 +33,16 @@ def restock_outcomes(data: RetailData) -> tuple[DataFrame, DataFrame]:
     )
     req = data.restock_requests.join(stocks, PAIR, "left")
     has_row = F.col("_has_row")
-    earlier = (
-        Window.partitionBy(*PAIR)
-        .orderBy("request_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Running totals per pair without a per-pair window: a pair requested very often is spread
+    # over several partitions.
+    matched = running_totals(
+        req.where(has_row.isNotNull()), PAIR, "request_id", "quantity"
     )
-    prior_sum = F.coalesce(F.sum("quantity").over(earlier), F.lit(0))
-    prior_nulls = F.coalesce(
-        F.sum(F.col("quantity").isNull().cast("int")).over(earlier), F.lit(0)
-    )
-    matched = req.where(has_row.isNotNull())
     matched = matched.withColumn(
         "old_quantity",
-        F.when(prior_nulls > 0, F.lit(None)).otherwise(F.col("_stock") + prior_sum).cast("int"),
+        F.when(F.col("prior_nulls") > 0, F.lit(None))
+        .otherwise(F.col("_stock") + F.col("prior_sum"))
+        .cast("int"),
     ).withColumn("new_quantity", (F.col("old_quantity") + F.col("quantity")).cast("int"))
     updated = matched.select(
         "request_id", "old_quantity", "new_quantity", F.lit("Updated").alias("status")

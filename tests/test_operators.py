@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators.joins import not_in
 from shopfloor.operators.mutations import assign_identity, delete_where, update_where
 from shopfloor.operators.ranking import global_rank
+from shopfloor.operators.running import running_totals
 
 
 def _ranked(spark, values, tiles):
@@ -94,3 +95,40 @@ def test_not_in_follows_sql(spark, right):
 
 def _ordered(rows):
     return sorted((x[0] for x in rows), key=lambda v: (v is None, v))
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-5, 9))),
+        min_size=1,
+        max_size=80,
+    ),
+    st.integers(1, 6),
+)
+def test_running_totals_equal_an_ordered_window(spark, items, partitions):
+    df = spark.createDataFrame(
+        [(i, k, q) for i, (k, q) in enumerate(items)], "request_id bigint, pair bigint, quantity int"
+    )
+    got = {
+        r["request_id"]: (r["prior_sum"], r["prior_nulls"])
+        for r in running_totals(df, ["pair"], "request_id", "quantity", partitions).collect()
+    }
+    w = Window.partitionBy("pair").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select(
+        "request_id",
+        F.coalesce(F.sum("quantity").over(w), F.lit(0)).alias("s"),
+        F.coalesce(F.sum(F.col("quantity").isNull().cast("int")).over(w), F.lit(0)).alias("n"),
+    ).collect()
+    assert got == {r["request_id"]: (r["s"], r["n"]) for r in want}
+
+
+def test_running_totals_spread_a_hot_key(spark):
+    # Made-up requests: one key holds half of them.
+    rows = [(i, 1 if i % 2 else i % 50, 1) for i in range(2000)]
+    df = spark.createDataFrame(rows, "request_id bigint, pair bigint, quantity int")
+    got = running_totals(df, ["pair"], "request_id", "quantity", partitions=8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1000
+    hot = [r["prior_sum"] for r in got.where(F.col("pair") == 1).orderBy("request_id").collect()]
+    assert hot == list(range(1000))
