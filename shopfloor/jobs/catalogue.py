@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.jobs.changes import price_changes
-from shopfloor.operators.mutations import Mutation, update_where
+from shopfloor.operators.mutations import Mutation, update_join, update_where
 from shopfloor.plans.lines import unique_items
 from shopfloor.session import new_output_dir
 from shopfloor.sources.store import TableFolder
@@ -38,8 +38,7 @@ def discontinue(data: RetailData) -> Discontinuation:
     """Judge discontinue requests against the tables before the batch and build the new tables.
 
     pending = distinct pending (status 1) orders holding a line of the product. Pending lines of
-    a product replaced by a valid replacement are repointed (prices kept); for a product
-    requested more than once, the replacing request with the lowest request_id applies.
+    a product replaced by a valid replacement are repointed (prices kept).
     """
     req = data.discontinue_requests
     product_ids = data.products.select("product_id").distinct()
@@ -80,24 +79,34 @@ def discontinue(data: RetailData) -> Discontinuation:
     dropped = judged.where(
         F.col("message").isin(REPLACED, PENDING_NO_REPLACEMENT, NO_PENDING)
     ).select("product_id").distinct()
-    replacement = (
-        judged.where(F.col("message") == REPLACED)
+    # A product requested more than once follows its lowest request_id among the requests that
+    # go ahead; its lines are repointed only if that request names a valid replacement.
+    first = (
+        judged.where(F.col("message").isin(REPLACED, PENDING_NO_REPLACEMENT, NO_PENDING))
         .groupBy("product_id")
-        .agg(F.min_by("replacement_product_id", "request_id").alias("_new_product"))
+        .agg(
+            F.min_by(F.struct("message", "replacement_product_id"), "request_id").alias("_first")
+        )
     )
-    pending_ids = pending_orders.withColumn("_pending_order", F.lit(True))
-    items = data.order_items.join(replacement, "product_id", "left").join(
-        pending_ids, "order_id", "left"
+    replacement = first.where(F.col("_first.message") == REPLACED).select(
+        "product_id", F.col("_first.replacement_product_id").alias("_new_product")
     )
-    repoint = F.col("_new_product").isNotNull() & F.col("_pending_order").isNotNull()
-    new_items = items.select(
-        "order_id",
-        "item_id",
-        F.when(repoint, F.col("_new_product")).otherwise(F.col("product_id")).alias("product_id"),
-        "quantity",
-        "list_price",
-        "discount",
+    # Only lines of replaced products can change: find those in pending orders first (a small
+    # set), then apply it to the order lines by key, so the whole line table is not shuffled
+    # against every pending order.
+    repointed = (
+        data.order_items.select("order_id", "item_id", "product_id")
+        .join(replacement, "product_id", "inner")
+        .join(pending_orders, "order_id", "left_semi")
+        .select("order_id", "item_id", "product_id", F.col("_new_product"))
+        .dropDuplicates(["order_id", "item_id", "product_id"])
     )
+    new_items = update_join(
+        data.order_items,
+        repointed,
+        ["order_id", "item_id", "product_id"],
+        {"product_id": F.col("_new_product")},
+    ).table
     new_products = data.products.join(dropped, "product_id", "left_anti")
     new_stocks = data.stocks.join(dropped, "product_id", "left_anti")
     return Discontinuation(messages, new_products, new_stocks, new_items)

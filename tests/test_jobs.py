@@ -160,6 +160,30 @@ def test_discontinue_products(spark, data_root, folder, scratch):
     left = {r["product_id"] for r in target.read("products").collect()}
     assert not (left & dropped)
     assert not ({r["product_id"] for r in target.read("stocks").collect()} & dropped)
+    messages = brute.discontinue(data_root / folder)
+    replaced = {}
+    for r in sorted(brute.rows(data_root / folder, "discontinue_requests"), key=lambda r: r["request_id"]):
+        msg = messages[r["request_id"]]
+        if msg.endswith("inventory cleared.") and r["product_id"] not in replaced:
+            replaced[r["product_id"]] = (
+                r["replacement_product_id"] if msg.startswith("Product replaced") else None
+            )
+    replaced = {k: v for k, v in replaced.items() if v is not None}
+    pending = {o["order_id"] for o in brute.rows(data_root / folder, "customer_orders") if o["order_status"] == 1}
+    expected = sorted(
+        (
+            line["order_id"],
+            line["item_id"],
+            replaced[line["product_id"]]
+            if line["product_id"] in replaced and line["order_id"] in pending
+            else line["product_id"],
+        )
+        for line in brute.rows(data_root / folder, "order_items")
+    )
+    got_lines = sorted(
+        (r["order_id"], r["item_id"], r["product_id"]) for r in target.read("order_items").collect()
+    )
+    assert got_lines == expected
 
 
 def test_guard_category_delete_refuses_categories_in_use(spark, data_root, scratch):
