@@ -13,14 +13,19 @@ Results equal ROW_NUMBER, RANK, DENSE_RANK, PERCENT_RANK and NTILE over the whol
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+# The batch functions below run in Python workers; ship this module's code with them, so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("pid", T.IntegerType()),

@@ -11,16 +11,21 @@ pass adds running totals within the partition to that carry.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shopfloor.operators.ranking import _key_text
 
+# The batch functions below run in Python workers; ship this module's code with them, so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY = T.StructType(
     [
         T.StructField("pid", T.IntegerType()),
