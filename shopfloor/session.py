@@ -57,3 +57,26 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(
+    input_bytes: int,
+    partition_bytes: int = 256 << 20,
+    min_partitions: int = 200,
+) -> dict[str, str]:
+    """Shuffle and scan settings sized for ``input_bytes`` of input.
+
+    Starts with about one shuffle partition per ``partition_bytes`` of input, so that no task
+    has to spill heavily even before adaptive execution coalesces small partitions and splits
+    skewed ones; scan splits are the same size. Pass the result as ``conf`` to
+    :func:`build_session`.
+    """
+    partitions = max(min_partitions, int(input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
