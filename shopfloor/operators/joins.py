@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and NULL-aware anti join."""
+"""Join helpers: NULL-aware anti join and multi-column key equality."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unmarked, so Spark
-    plans a shuffle join (and adaptive execution may still broadcast it if it turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
     """Rows of ``left`` where ``left_col NOT IN (SELECT right_col FROM right)``, SQL semantics.
 

@@ -108,7 +108,34 @@ def reorder_plan(data: RetailData) -> DataFrame:
     )
 
 
+def stock_value_per_store(data: RetailData) -> DataFrame:
+    """Per store: products in stock, units in stock and their value at list price.
+
+    Only rows with a positive quantity count; units without a price add no value. Stock rows
+    are summed per store_id before the store names are joined; stores sharing a name stay apart.
+    """
+    q = F.col("quantity")
+    per_store = (
+        data.stocks.where(q > 0)
+        .join(data.products.select("product_id", "list_price"), "product_id", "left")
+        .groupBy("store_id")
+        .agg(
+            F.count(F.lit(1)).alias("products_in_stock"),
+            F.sum(q).cast("bigint").alias("units_in_stock"),
+            F.sum(q.cast("decimal(10,0)") * F.col("list_price")).alias("_value"),
+        )
+    )
+    return data.stores.join(per_store, "store_id", "inner").select(
+        "store_id",
+        "store_name",
+        "products_in_stock",
+        "units_in_stock",
+        F.coalesce(F.col("_value"), F.lit(0)).cast("decimal(18,2)").alias("stock_value"),
+    )
+
+
 run_price_per_stock_unit = at_folder(price_per_stock_unit)
+run_stock_value_per_store = at_folder(stock_value_per_store)
 run_product_availability = at_folder(product_availability)
 run_store_assortment = at_folder(store_assortment)
 run_stock_level_status = at_folder(stock_level_status)
@@ -166,3 +193,12 @@ SELECT * FROM (
   JOIN categories c ON c.category_id = p.category_id) t
 WHERE reorder_quantity IS NOT NULL
 """
+STOCK_VALUE_PER_STORE_SQL = """
+SELECT st.store_id, st.store_name, COUNT(*) AS products_in_stock,
+       CAST(SUM(s.quantity) AS BIGINT) AS units_in_stock,
+       CAST(coalesce(SUM(s.quantity * p.list_price), 0) AS DECIMAL(18,2)) AS stock_value
+FROM stocks s JOIN stores st ON st.store_id = s.store_id
+LEFT JOIN products p ON p.product_id = s.product_id
+WHERE s.quantity > 0
+GROUP BY st.store_id, st.store_name
+"""

@@ -320,7 +320,27 @@ def bulk_discount(data: RetailData) -> DataFrame:
     )
 
 
+def late_shipments(data: RetailData) -> DataFrame:
+    """Orders shipped after their required date, with the number of days late, latest first."""
+    o = data.customer_orders
+    late = F.datediff(F.col("shipped_date"), F.col("required_date"))
+    return (
+        o.where(F.col("shipped_date") > F.col("required_date"))
+        .select(
+            "order_id",
+            "customer_id",
+            "store_id",
+            "order_date",
+            "required_date",
+            "shipped_date",
+            late.cast("int").alias("days_late"),
+        )
+        .orderBy(F.col("days_late").desc(), "order_id")
+    )
+
+
 run_orders_in_year = at_folder(orders_in_year)
+run_late_shipments = at_folder(late_shipments)
 run_latest_orders = at_folder(latest_orders)
 run_orders_by_status = at_folder(orders_by_status)
 run_order_date_parts = at_folder(order_date_parts)
@@ -468,6 +488,11 @@ SELECT order_id, CAST(total AS DOUBLE) AS total_price,
                  ELSE 12.99 END AS DECIMAL(10,2)) AS shipping_cost
 FROM t
 """
+LATE_SHIPMENTS_SQL = """
+SELECT order_id, customer_id, store_id, order_date, required_date, shipped_date,
+       CAST(shipped_date - required_date AS INTEGER) AS days_late
+FROM customer_orders WHERE shipped_date > required_date
+"""
 BULK_DISCOUNT_SQL = """
 SELECT order_id, item_id, quantity,
        CAST(CASE WHEN quantity BETWEEN 3 AND 5 THEN 0.05 WHEN quantity BETWEEN 6 AND 9 THEN 0.10

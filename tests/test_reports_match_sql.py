@@ -74,6 +74,8 @@ CASES = [
     (sales.sales_dashboard, sales.SALES_DASHBOARD_SQL),
     (sales.shipping_cost, sales.SHIPPING_COST_SQL),
     (sales.bulk_discount, sales.BULK_DISCOUNT_SQL),
+    (sales.late_shipments, sales.LATE_SHIPMENTS_SQL),
+    (inventory.stock_value_per_store, inventory.STOCK_VALUE_PER_STORE_SQL),
     (staff.inactive_staff, staff.INACTIVE_STAFF_SQL),
     (staff.staff_with_manager, staff.STAFF_WITH_MANAGER_SQL),
     (staff.orders_per_staff, staff.ORDERS_PER_STAFF_SQL),
