@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import brute
@@ -13,7 +14,8 @@ from shopfloor.sources.schemas import FOREIGN_KEYS, KEYS, RETAIL_TABLES
 from shopfloor.sources.store import TableFolder
 from shopfloor.sources.tables import RetailData
 
-FOLDERS = ["sf0.001", "odd"]
+# Folders of test tables to run on; a larger size can be added with SHOPFLOOR_TEST_FOLDERS.
+FOLDERS = os.environ.get("SHOPFLOOR_TEST_FOLDERS", "sf0.001,odd").split(",")
 
 
 def _data(spark, data_root, folder):
