@@ -97,11 +97,11 @@ def consumption_report(data: RetailData, lines: DataFrame | None = None) -> Data
     report = report.withColumn(
         "quantity_after", (F.col("quantity_before") - F.col("quantity_consumed")).cast("bigint")
     )
-    verdict = report.agg(
+    decision = report.agg(
         F.coalesce(F.min(F.col("quantity_after") >= 0), F.lit(True)).alias("batch_accepted")
     )
-    # The verdict is a single aggregate row.
-    return report.crossJoin(F.broadcast(verdict))
+    # The decision is a single aggregate row.
+    return report.crossJoin(F.broadcast(decision))
 
 
 def consume_stock(data: RetailData, target: TableFolder) -> DataFrame:
