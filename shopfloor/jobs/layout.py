@@ -33,10 +33,12 @@ def write_email_layout(customers: DataFrame, target: TableFolder, partitions: in
     """
     spark = customers.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # customer_id completes the range key, so the many customers without an email (or sharing
+    # one) are split over several partitions instead of filling one.
     laid_out = (
         customers.withColumn(EMAIL_KEY, fold_key("email"))
-        .repartitionByRange(n, EMAIL_KEY)
-        .sortWithinPartitions(EMAIL_KEY)
+        .repartitionByRange(n, EMAIL_KEY, "customer_id")
+        .sortWithinPartitions(EMAIL_KEY, "customer_id")
     )
     target.replace(
         "customers_by_email",
