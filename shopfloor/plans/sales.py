@@ -171,23 +171,22 @@ STATUS_COLUMNS = ((1, "Pending"), (2, "Processing"), (4, "Completed"), (3, "Reje
 
 
 def store_status_matrix(data: RetailData) -> DataFrame:
-    """Order counts per store name for each status, one column per status."""
+    """Order counts per store name for each status, one column per status.
+
+    Orders are counted per (store_id, status) first; the pivot then keeps the four named
+    statuses, and a store whose orders all carry other codes still gets a row of zeros.
+    """
     per_store = (
-        data.customer_orders.where(F.col("order_status").isin([c for c, _ in STATUS_COLUMNS]))
-        .groupBy("store_id", "order_status")
+        data.customer_orders.groupBy("store_id", "order_status")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .join(data.stores.select("store_id", "store_name"), "store_id", "inner")
     )
-    stores = data.stores.select("store_id", "store_name")
-    names = data.customer_orders.select("store_id").distinct().join(stores, "store_id", "inner")
     pivoted = (
-        per_store.join(stores, "store_id", "inner")
-        .groupBy("store_name")
+        per_store.groupBy("store_name")
         .pivot("order_status", [c for c, _ in STATUS_COLUMNS])
         .agg(F.sum("_n"))
     )
-    # Stores whose orders all carry other codes still get a row of zeros.
-    every = names.select("store_name").distinct().join(pivoted, "store_name", "left")
-    return every.select(
+    return pivoted.select(
         "store_name",
         *[
             F.coalesce(F.col(str(code)), F.lit(0)).cast("bigint").alias(label)
@@ -257,44 +256,62 @@ def category_performance(data: RetailData) -> DataFrame:
     ).orderBy(F.col("_net").desc_nulls_last(), "category_name").drop("_net")
 
 
+# Grouping ids of the dashboard's grouping sets over (_month, staff_id, order_id, product_id):
+# a bit is set for each column the set does not group by.
+_BY_MONTH, _BY_STAFF_ORDER, _BY_PRODUCT = 0b0111, 0b1001, 0b1110
+
+
 def sales_dashboard(data: RetailData, status: int = 4) -> DataFrame:
     """Completed-order figures in three sections: months, staff and categories.
 
-    Section, Info1 (label), Info2 and Info3 (figures in cents). Month and staff figures come
-    from per-order totals, category figures from per-product totals of the completed lines.
+    Section, Info1 (label), Info2 and Info3 (figures in cents). The completed lines are read,
+    de-duplicated and aggregated once, with grouping sets by month, by (staff, order) and by
+    product; the three sections are cut from that one aggregate, whose exchange Spark reuses.
     """
-    done = order_sales(data).where(F.col("order_status") == status)
-    monthly = done.groupBy(month_label("order_date").alias("Info1")).agg(
-        F.sum("net_total").alias("_a")
-    ).select(
+    done = data.customer_orders.where(F.col("order_status") == status).select(
+        "order_id", month_label("order_date").alias("_month"), "staff_id"
+    )
+    lines = item_values(data).join(done, "order_id", "inner")
+    sets = lines.groupingSets(
+        [["_month"], ["staff_id", "order_id"], ["product_id"]],
+        "_month",
+        "staff_id",
+        "order_id",
+        "product_id",
+    ).agg(
+        F.sum("net").alias("_net"),
+        F.sum("quantity").alias("_units"),
+        F.grouping_id().alias("_set"),
+    )
+    monthly = sets.where(F.col("_set") == _BY_MONTH).select(
         F.lit("Monthly Trends").alias("Section"),
-        "Info1",
-        money18("_a").alias("Info2"),
+        F.col("_month").alias("Info1"),
+        money18("_net").alias("Info2"),
         F.lit(None).cast("decimal(18,2)").alias("Info3"),
     )
     staff = (
-        done.groupBy("staff_id")
-        .agg(F.count(F.lit(1)).alias("_a"), F.sum("net_total").alias("_b"))
+        sets.where(F.col("_set") == _BY_STAFF_ORDER)
+        .groupBy("staff_id")
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum("_net").alias("_net"))
         .join(data.staffs, "staff_id", "inner")
         .select(
             F.lit("Staff Performance").alias("Section"),
             joined_name_lenient().alias("Info1"),
-            money18("_a").alias("Info2"),
-            money18("_b").alias("Info3"),
+            money18("_orders").alias("Info2"),
+            money18("_net").alias("Info3"),
         )
     )
-    done_orders = data.customer_orders.where(F.col("order_status") == status).select("order_id")
     category = (
-        product_line_totals(item_values(data).join(done_orders, "order_id", "left_semi"))
+        sets.where(F.col("_set") == _BY_PRODUCT)
         .join(data.products.select("product_id", "category_id"), "product_id", "inner")
         .join(data.categories, "category_id", "inner")
         .groupBy("category_name")
-        .agg(F.sum("_units").alias("_a"), F.sum("_net").alias("_b"))
+        .agg(F.sum("_units").alias("_units"), F.sum("_net").alias("_net"))
         .select(
             F.lit("Category Analysis").alias("Section"),
             F.col("category_name").alias("Info1"),
-            money18("_a").alias("Info2"),
-            money18("_b").alias("Info3"),
+            money18("_units").alias("Info2"),
+            money18("_net").alias("Info3"),
         )
     )
     return monthly.unionByName(staff).unionByName(category)
