@@ -69,10 +69,6 @@ def contains_ci(col: ColumnLike, fragment: str) -> Column:
     return _c(col).ilike(f"%{fragment}%")
 
 
-def starts_with_ci(col: ColumnLike, prefix: str) -> Column:
-    return _c(col).ilike(f"{prefix}%")
-
-
 def ends_with_ci(col: ColumnLike, suffix: str) -> Column:
     return _c(col).ilike(f"%{suffix}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.jobs.changes import price_changes
-from shopfloor.operators.mutations import Mutation, update_join, update_where
+from shopfloor.operators.mutations import Mutation, delete_matching, update_join, update_where
 from shopfloor.plans.lines import unique_items
 from shopfloor.session import new_output_dir
 from shopfloor.sources.store import TableFolder
@@ -107,8 +107,8 @@ def discontinue(data: RetailData) -> Discontinuation:
         ["order_id", "item_id", "product_id"],
         {"product_id": F.col("_new_product")},
     ).table
-    new_products = data.products.join(dropped, "product_id", "left_anti")
-    new_stocks = data.stocks.join(dropped, "product_id", "left_anti")
+    new_products = delete_matching(data.products, dropped, ["product_id"]).table
+    new_stocks = delete_matching(data.stocks, dropped, ["product_id"]).table
     return Discontinuation(messages, new_products, new_stocks, new_items)
 
 

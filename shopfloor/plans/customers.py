@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shopfloor.functions import rules
 from shopfloor.functions.expressions import (
     as_double,
-    cents,
     ends_with_ci,
     fold_key,
     in_year,

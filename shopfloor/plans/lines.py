@@ -43,11 +43,6 @@ def order_sales(data: RetailData) -> DataFrame:
     return data.customer_orders.join(order_totals(data), "order_id", "inner")
 
 
-def sales_lines(data: RetailData) -> DataFrame:
-    """Line-level join of order headers and unique lines (for product-level reports)."""
-    return item_values(data).join(data.customer_orders, "order_id", "inner")
-
-
 # Reference SQL (DuckDB dialect) for the shared sales lines: unique order lines joined to their
 # orders, with the exact net value of each line. Report SQL elsewhere starts from this.
 SALES_LINES_SQL = """

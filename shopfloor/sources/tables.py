@@ -44,12 +44,6 @@ class RetailData:
         """A copy in which the given tables replace the current ones."""
         return RetailData(self.spark, self.folder, {**self._frames, **frames})
 
-    def read_raw(self, name: str) -> DataFrame:
-        """Read ``name`` with the column types stored in its files."""
-        if self.folder is None:
-            raise KeyError(name)
-        return self.spark.read.parquet(table_path(self.folder, name))
-
     def __getitem__(self, name: str) -> DataFrame:
         frame = self._frames.get(name)
         if frame is None:

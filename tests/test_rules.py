@@ -150,3 +150,11 @@ def test_customer_retention_null_customer_empties_lost(spark):
     )
     got = customers.customer_retention(RetailData.of(spark, customer_orders=o, customers=c))
     assert sorted((r[0], r[2]) for r in got.collect()) == [(2, "New")]
+
+
+def test_scale_settings_grow_with_the_input():
+    from shopfloor.session import scale_conf
+
+    small, big = scale_conf(10 << 30), scale_conf(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
