@@ -1,8 +1,10 @@
 """A folder of parquet tables that jobs append to or replace.
 
-Each table is the sub-folder ``<root>/<name>``. Appends add files; a replacement rewrites the
-table the job owns. A job never replaces a table it is reading: callers read their inputs from
-one folder and write to another, so a failed job leaves its inputs untouched.
+Each table is the parquet folder ``<root>/<name>.parquet``, the same naming
+:class:`~shopfloor.sources.tables.RetailData` reads, so one job's output folder can be the next
+job's or report's input. Appends add files; a replacement rewrites the table the job owns. A
+job never replaces a table it is reading: callers read their inputs from one folder and write
+to another, so a failed job leaves its inputs untouched.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import table_path
 
 
 class TableFolder:
@@ -20,7 +23,12 @@ class TableFolder:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where table ``name`` lives."""
+        return table_path(self.root, name)
+
+    def folder(self, relative: str) -> str:
+        """A plain folder below the root, for data that is not a table (such as a ledger)."""
+        return f"{self.root}/{relative}"
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to table ``name`` as new files."""

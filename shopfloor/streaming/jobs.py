@@ -100,7 +100,7 @@ def start_stock_consumption(
             .groupBy(*PAIR)
             .agg(F.sum("quantity").cast("bigint").alias("consumed"))
         )
-        consumed.write.mode("overwrite").parquet(target.path(f"stock_ledger/batch_id={batch_id}"))
+        consumed.write.mode("overwrite").parquet(target.folder(f"stock_ledger/batch_id={batch_id}"))
 
     writer = (
         unique.writeStream.foreachBatch(record)
@@ -114,7 +114,7 @@ def current_stock(stocks: DataFrame, target: TableFolder) -> DataFrame:
     """Stock after every recorded batch: stored quantity minus the ledger's total per pair."""
     spark = stocks.sparkSession
     ledger = spark.read.schema("store_id bigint, product_id bigint, consumed bigint").parquet(
-        target.path("stock_ledger")
+        target.folder("stock_ledger")
     )
     used = ledger.groupBy(*PAIR).agg(F.sum("consumed").alias("_used"))
     return stocks.join(used, PAIR, "left").select(

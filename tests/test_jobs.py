@@ -306,3 +306,18 @@ def test_layout_lookups_prune_the_scan(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(category_id" in plan
     plan = layout.layout_point_lookup(data, target)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(email_key" in plan
+
+
+def test_loaded_tables_feed_the_reports(spark, data_root, scratch):
+    from compare import normalised
+
+    from shopfloor.plans import customers
+
+    source = data_root / "odd"
+    target = TableFolder(spark, scratch)
+    integrity.load_retail_tables(spark, str(source), target)
+    loaded = RetailData.from_folder(spark, target.root)
+    # The loaded folder reads like any source folder, and its tables hold no key problems.
+    got = customers.customer_order_counts(loaded)
+    assert got.count() == loaded.customers.count()
+    assert normalised(map(tuple, integrity.check_primary_keys(loaded).collect())) == []
