@@ -7,6 +7,8 @@ walk-in account) and only then join the customer table, which has one row per ke
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -414,6 +416,56 @@ def customer_order_history(
     )
 
 
+# The day recency is measured at.
+RFM_AS_OF = dt.date(2021, 8, 2)
+
+
+def customer_rfm(data: RetailData, as_of: dt.date = RFM_AS_OF, tiles: int = 5) -> DataFrame:
+    """Recency, frequency and monetary scores (1 = best, in ``tiles`` equal groups) per customer.
+
+    For every customer in customers with at least one order: recency_days from the last order
+    date to ``as_of``, frequency = number of orders, monetary = net spend of their lines (NULL
+    without lines). Scores are tiles over all such customers: most recent, most orders and
+    highest spend first (NULL spend last), ties by lower customer_id. Each score is an exact
+    distributed NTILE, so no step sends all customers to one task.
+    """
+    orders = data.customer_orders.where(F.col("customer_id").isNotNull())
+    per_customer = (
+        orders.groupBy("customer_id")
+        .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"))
+        .join(data.customers.select("customer_id"), "customer_id", "left_semi")
+        .join(customer_spend(data).select("customer_id", "net_spent"), "customer_id", "left")
+        .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last")).cast("int"))
+    )
+    scored = per_customer
+    for score, value, order in (
+        ("r_score", "recency_days", F.col("recency_days").asc()),
+        ("f_score", "frequency", F.col("frequency").desc()),
+        ("m_score", "net_spent", F.col("net_spent").desc_nulls_last()),
+    ):
+        scored = global_rank(
+            scored,
+            order_by=[order],
+            tie_breakers=[F.col("customer_id").asc()],
+            value_cols=[value],
+            tiles=tiles,
+        ).select(*scored.columns, F.col("tile").alias(score))
+    # Names join last, so the ranking passes carry only ids and figures.
+    names = data.customers.select("customer_id", "first_name", "last_name")
+    return scored.join(names, "customer_id", "inner").select(
+        "customer_id",
+        "first_name",
+        "last_name",
+        "recency_days",
+        F.col("frequency").cast("bigint"),
+        as_double("net_spent").alias("monetary"),
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat_ws("", "r_score", "f_score", "m_score").alias("rfm_segment"),
+    )
+
+
 run_customers_in_states = at_folder(customers_in_states)
 run_customers_by_email_domain = at_folder(customers_by_email_domain)
 run_first_customers_by_name = at_folder(first_customers_by_name)
@@ -438,6 +490,7 @@ run_customer_order_check = at_folder(customer_order_check)
 run_loyalty_tiers = at_folder(loyalty_tiers)
 run_customer_yearly_summary = at_folder(customer_yearly_summary)
 run_customer_order_history = at_folder(customer_order_history)
+run_customer_rfm = at_folder(customer_rfm)
 
 
 # Reference SQL (DuckDB dialect) stating what each customer report returns.
@@ -605,3 +658,21 @@ WHERE l.customer_id IS NOT NULL
 GROUP BY l.customer_id, l.order_id, l.order_date, l.order_status, o.required_date,
          o.shipped_date, st.store_name, sf.first_name, sf.last_name
 """
+CUSTOMER_RFM_SQL = SALES_LINES_SQL + """,
+spend AS (SELECT customer_id, SUM(net) AS m FROM lines GROUP BY customer_id),
+base AS (
+  SELECT o.customer_id, c.first_name, c.last_name,
+         CAST(DATE '2021-08-02' - MAX(o.order_date) AS INTEGER) AS recency_days,
+         COUNT(*) AS frequency
+  FROM customer_orders o JOIN customers c ON c.customer_id = o.customer_id
+  GROUP BY o.customer_id, c.first_name, c.last_name)
+SELECT b.customer_id, b.first_name, b.last_name, b.recency_days, b.frequency,
+       CAST(s.m AS DOUBLE) AS monetary,
+       CAST(NTILE(5) OVER (ORDER BY b.recency_days, b.customer_id) AS INTEGER) AS r_score,
+       CAST(NTILE(5) OVER (ORDER BY b.frequency DESC, b.customer_id) AS INTEGER) AS f_score,
+       CAST(NTILE(5) OVER (ORDER BY s.m DESC NULLS LAST, b.customer_id) AS INTEGER) AS m_score,
+       CAST(NTILE(5) OVER (ORDER BY b.recency_days, b.customer_id) AS VARCHAR)
+         || CAST(NTILE(5) OVER (ORDER BY b.frequency DESC, b.customer_id) AS VARCHAR)
+         || CAST(NTILE(5) OVER (ORDER BY s.m DESC NULLS LAST, b.customer_id) AS VARCHAR) AS rfm_segment
+FROM base b LEFT JOIN spend s ON s.customer_id = b.customer_id
+"""

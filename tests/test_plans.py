@@ -30,7 +30,7 @@ def small(spark, data_root):
 def test_reports_run_without_python_rows(small, report):
     plan = _plan(report(small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    if report.__name__ != "customer_spending_tiers":
+    if report.__name__ not in ("customer_spending_tiers", "customer_rfm"):
         assert "MapInPandas" not in plan
 
 

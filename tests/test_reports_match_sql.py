@@ -36,6 +36,7 @@ CASES = [
     (customers.loyalty_tiers, customers.LOYALTY_TIERS_SQL),
     (customers.customer_yearly_summary, customers.CUSTOMER_YEARLY_SUMMARY_SQL),
     (customers.customer_order_history, customers.CUSTOMER_ORDER_HISTORY_SQL),
+    (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     (products.products_above_price, products.PRODUCTS_ABOVE_PRICE_SQL),
     (products.priciest_products, products.PRICIEST_PRODUCTS_SQL),
     (products.products_per_category, products.PRODUCTS_PER_CATEGORY_SQL),
