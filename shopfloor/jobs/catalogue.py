@@ -141,11 +141,8 @@ def category_delete_check(data: RetailData, to_delete: tuple[int, ...]) -> DataF
     per_id = ids.join(counts, "category_id", "left").select(
         "category_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("product_count")
     )
-    decision = per_id.agg(
-        F.coalesce(F.min(F.col("product_count") == 0), F.lit(True)).alias("deleted")
-    )
-    # The decision is one aggregate row over the requested ids.
-    return per_id.crossJoin(F.broadcast(decision))
+    deleted = per_id.agg(F.coalesce(F.min(F.col("product_count") == 0), F.lit(True))).scalar()
+    return per_id.withColumn("deleted", deleted)
 
 
 def guard_category_delete(

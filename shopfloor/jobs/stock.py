@@ -97,11 +97,8 @@ def consumption_report(data: RetailData, lines: DataFrame | None = None) -> Data
     report = report.withColumn(
         "quantity_after", (F.col("quantity_before") - F.col("quantity_consumed")).cast("bigint")
     )
-    decision = report.agg(
-        F.coalesce(F.min(F.col("quantity_after") >= 0), F.lit(True)).alias("batch_accepted")
-    )
-    # The decision is a single aggregate row.
-    return report.crossJoin(F.broadcast(decision))
+    accepted = report.agg(F.coalesce(F.min(F.col("quantity_after") >= 0), F.lit(True))).scalar()
+    return report.withColumn("batch_accepted", accepted)
 
 
 def consume_stock(data: RetailData, target: TableFolder) -> DataFrame:

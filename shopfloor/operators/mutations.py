@@ -95,16 +95,13 @@ def assign_identity(
     The position is an exact distributed row number (no single-partition window), so the keys
     are dense and the same on every run over the same input.
     """
-    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("__base"))
+    base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
     ranked = global_rank(
         rows,
         order_by=[F.col(c) for c in order_by],
         tie_breakers=[],
         value_cols=list(order_by),
     )
-    # The base is one aggregate row.
-    return (
-        ranked.crossJoin(F.broadcast(base))
-        .withColumn(id_col, F.col("__base") + F.col("row_number"))
-        .drop("__base", "row_number", "rank", "dense_rank", "percent_rank")
+    return ranked.withColumn(id_col, base + F.col("row_number")).drop(
+        "row_number", "rank", "dense_rank", "percent_rank"
     )

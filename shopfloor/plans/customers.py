@@ -286,21 +286,21 @@ def customer_retention(data: RetailData, a: int = 2016, b: int = 2017) -> DataFr
         F.max(in_year("order_date", a)).alias("in_a"),
         F.max(in_year("order_date", b)).alias("in_b"),
     )
-    guard = flags.agg(
-        F.max(F.when(F.col("customer_id").isNull() & F.col("in_a"), 1).otherwise(0)).alias("a_null"),
-        F.max(F.when(F.col("customer_id").isNull() & F.col("in_b"), 1).otherwise(0)).alias("b_null"),
-    )
+    # Whether a NULL customer ordered in each year: scalar subqueries over the flags.
+    null_in = {
+        year: flags.agg(
+            F.coalesce(F.max(F.col("customer_id").isNull() & F.col(col)), F.lit(False))
+        ).scalar()
+        for year, col in ((a, "in_a"), (b, "in_b"))
+    }
     known = F.col("customer_id").isNotNull()
     status = (
         F.when(known & F.col("in_a") & F.col("in_b"), "Retained")
-        .when(known & F.col("in_a") & ~F.col("in_b") & (F.col("b_null") == 0), "Lost")
-        .when(known & F.col("in_b") & ~F.col("in_a") & (F.col("a_null") == 0), "New")
+        .when(known & F.col("in_a") & ~F.col("in_b") & ~null_in[b], "Lost")
+        .when(known & F.col("in_b") & ~F.col("in_a") & ~null_in[a], "New")
     )
-    # The guard is one aggregate row.
-    classified = (
-        flags.crossJoin(F.broadcast(guard))
-        .select("customer_id", status.alias("status"))
-        .where(F.col("status").isNotNull())
+    classified = flags.select("customer_id", status.alias("status")).where(
+        F.col("status").isNotNull()
     )
     return classified.join(data.customers, "customer_id", "inner").select(
         "customer_id", joined_name().alias("full_name"), "status"

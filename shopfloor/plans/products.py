@@ -106,14 +106,13 @@ def products_above_average(data: RetailData) -> DataFrame:
     """Products priced above the mean list price.
 
     The mean is compared exactly: ``price * count > sum`` in decimals, so no rounding of the mean
-    can move a product across the line. The one-row aggregate is broadcast.
+    can move a product across the line. Sum and count are scalar subqueries, which Spark merges
+    into one aggregate over products.
     """
-    stats = data.products.agg(
-        F.sum("list_price").alias("_sum"), F.count("list_price").alias("_cnt")
-    )
-    p = data.products.crossJoin(F.broadcast(stats))
-    return p.where(
-        (F.col("_cnt") > 0) & (F.col("list_price") * F.col("_cnt") > F.col("_sum"))
+    total = data.products.agg(F.sum("list_price")).scalar()
+    count = data.products.agg(F.count("list_price")).scalar()
+    return data.products.where(
+        (count > 0) & (F.col("list_price") * count > total)
     ).select("product_name", "list_price")
 
 
