@@ -81,13 +81,17 @@ def start_stock_consumption(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    stocks: DataFrame | None = None,
 ) -> StreamingQuery:
     """Record the stock each batch of arriving order lines consumes, per store and product.
 
     Exact repeats of a line are consumed once, also across batches: the stream de-duplicates on
     the line key (order_id, item_id), whose state lives in the state store (RocksDB at scale).
     Each batch's consumption is written to ``stock_ledger/batch_id=<id>``, replacing any earlier
-    attempt at the same batch.
+    attempt at the same batch. When ``stocks`` (the stored quantities) is given, the stock table
+    ``stocks`` below ``target`` is rewritten after every batch as well; without it, readers fold
+    the ledger on demand with :func:`current_stock`, which avoids rewriting the whole table per
+    batch.
     """
     lines = _file_stream(spark, "order_items", source, files_per_batch)
     unique = lines.dropDuplicates(["order_id", "item_id"])
@@ -101,6 +105,8 @@ def start_stock_consumption(
             .agg(F.sum("quantity").cast("bigint").alias("consumed"))
         )
         consumed.write.mode("overwrite").parquet(target.folder(f"stock_ledger/batch_id={batch_id}"))
+        if stocks is not None:
+            target.replace("stocks", current_stock(stocks, target))
 
     writer = (
         unique.writeStream.foreachBatch(record)
@@ -159,6 +165,12 @@ def run_stream_stock_consumption(spark: SparkSession, folder: str) -> DataFrame:
     orders = spark.read.schema(SCHEMAS["customer_orders"]).parquet(f"{tables}/customer_orders.parquet")
     stocks = spark.read.schema(SCHEMAS["stocks"]).parquet(f"{tables}/stocks.parquet")
     start_stock_consumption(
-        spark, single_file_source(folder, "order_items"), orders, target, f"{out}/_checkpoint"
+        spark,
+        single_file_source(folder, "order_items"),
+        orders,
+        target,
+        f"{out}/_checkpoint",
+        stocks=stocks,
     ).awaitTermination()
-    return current_stock(stocks, target)
+    # Quantities after consumption are bigint, wider than the stored stock column.
+    return spark.read.parquet(target.path("stocks"))

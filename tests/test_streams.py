@@ -89,12 +89,19 @@ def test_stock_consumption_resumes_and_counts_repeats_once(spark, data_root, scr
     checkpoint = f"{scratch}/checkpoint"
     names = sorted(os.listdir(staged))
     _stage(staged, source, names[:2])
-    jobs.start_stock_consumption(spark, source, orders, target, checkpoint, files_per_batch=1).awaitTermination()
+    jobs.start_stock_consumption(
+        spark, source, orders, target, checkpoint, files_per_batch=1, stocks=stocks
+    ).awaitTermination()
     _stage(staged, source, names[2:])
-    jobs.start_stock_consumption(spark, source, orders, target, checkpoint, files_per_batch=1).awaitTermination()
+    jobs.start_stock_consumption(
+        spark, source, orders, target, checkpoint, files_per_batch=1, stocks=stocks
+    ).awaitTermination()
     got = {
         (r["store_id"], r["product_id"]): r["quantity"]
         for r in jobs.current_stock(stocks, target).collect()
     }
     expected = {k: after for k, (_, _, after) in brute.consumption(folder).items()}
     assert got == expected
+    # The stock table rewritten after the last batch holds the same quantities.
+    table = {(r["store_id"], r["product_id"]): r["quantity"] for r in spark.read.parquet(target.path("stocks")).collect()}
+    assert table == expected
