@@ -321,3 +321,25 @@ def test_loaded_tables_feed_the_reports(spark, data_root, scratch):
     got = customers.customer_order_counts(loaded)
     assert got.count() == loaded.customers.count()
     assert normalised(map(tuple, integrity.check_primary_keys(loaded).collect())) == []
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stock_removed_equals_quantity_accepted(spark, data_root, folder, scratch):
+    data = _data(spark, data_root, folder)
+    target = TableFolder(spark, scratch)
+    outcomes = intake.process_orders(data, target)
+    accepted = outcomes.where(F.col("outcome_code") == 0).select("request_id")
+    asked = data.order_requests.join(accepted, "request_id", "left_semi")
+    before = data.stocks.select("store_id", "product_id", F.col("quantity").alias("q0"))
+    after = target.read("stocks").select("store_id", "product_id", F.col("quantity").alias("q1"))
+    # Pairs whose stock and requests are all known: the drop equals the accepted quantity.
+    known = (
+        asked.groupBy("store_id", "product_id")
+        .agg(F.sum("quantity").alias("taken"), F.count("quantity").alias("n"), F.count(F.lit(1)).alias("m"))
+        .where(F.col("n") == F.col("m"))
+        .join(before.join(after, ["store_id", "product_id"]), ["store_id", "product_id"])
+        .where(F.col("q0").isNotNull())
+    )
+    assert known.where(F.col("q0") - F.col("q1") != F.col("taken")).count() == 0
+    untouched = before.join(asked.select("store_id", "product_id").distinct(), ["store_id", "product_id"], "left_anti")
+    assert untouched.join(after, ["store_id", "product_id"]).where(~F.col("q0").eqNullSafe(F.col("q1"))).count() == 0

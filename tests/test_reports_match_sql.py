@@ -97,3 +97,20 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, report, sql):
     tables = data_root / folder
     assert_same(report(RetailData.from_folder(spark, str(tables))), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_month_pivot_totals_equal_plain_sums(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    from shopfloor.plans.lines import order_sales
+
+    data = RetailData.from_folder(spark, str(data_root / folder))
+    pivot = {r["store_name"]: r["Total"] for r in sales.store_monthly_revenue(data).collect()}
+    plain = (
+        order_sales(data)
+        .join(data.stores, "store_id")
+        .groupBy("store_name")
+        .agg(F.coalesce(F.sum("net_total"), F.lit(0)).cast("double").alias("t"))
+    )
+    assert pivot == {r["store_name"]: r["t"] for r in plain.collect()}
