@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.session import new_output_dir
@@ -24,11 +24,14 @@ def log_new_customers(inserted: DataFrame) -> DataFrame:
     return inserted.select("customer_id", F.lit(WELCOME).alias("action"))
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of ``moment``'s wall-clock time, whatever the session zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def audit_new_orders(inserted: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One audit row per inserted order, stamped with ``as_of`` (default: the current time)."""
-    stamp = (
-        F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
-    )
+    stamp = wall_clock(as_of) if as_of is not None else F.localtimestamp()
     return inserted.select(
         "order_id",
         "customer_id",

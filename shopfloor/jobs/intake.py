@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.jobs.changes import audit_new_orders
+from shopfloor.jobs.changes import audit_new_orders, wall_clock
 from shopfloor.operators.mutations import assign_identity
 from shopfloor.session import new_output_dir
 from shopfloor.sources.schemas import SCHEMAS
@@ -179,7 +179,7 @@ def order_intake_with_triggers(
     outcomes = intake.outcomes.select(
         "*",
         F.lit(accepted).alias("batch_accepted"),
-        F.when(F.lit(accepted) & (F.col("outcome_code") == 0), F.lit(stamp).cast("timestamp_ntz"))
+        F.when(F.lit(accepted) & (F.col("outcome_code") == 0), wall_clock(stamp))
         .alias("audit_timestamp"),
     )
     target.replace("intake_outcomes", outcomes)
