@@ -286,13 +286,14 @@ def customer_retention(data: RetailData, a: int = 2016, b: int = 2017) -> DataFr
         F.max(in_year("order_date", a)).alias("in_a"),
         F.max(in_year("order_date", b)).alias("in_b"),
     )
-    # Whether a NULL customer ordered in each year: scalar subqueries over the flags.
-    null_in = {
-        year: flags.agg(
-            F.coalesce(F.max(F.col("customer_id").isNull() & F.col(col)), F.lit(False))
-        ).scalar()
-        for year, col in ((a, "in_a"), (b, "in_b"))
-    }
+    # Whether a guest (NULL customer) ordered in each year: one scalar subquery over the orders.
+    guests = o.where(F.col("customer_id").isNull()).agg(
+        F.struct(
+            F.coalesce(F.max(in_year("order_date", a)), F.lit(False)).alias("a"),
+            F.coalesce(F.max(in_year("order_date", b)), F.lit(False)).alias("b"),
+        )
+    ).scalar()
+    null_in = {a: guests.getField("a"), b: guests.getField("b")}
     known = F.col("customer_id").isNotNull()
     status = (
         F.when(known & F.col("in_a") & F.col("in_b"), "Retained")

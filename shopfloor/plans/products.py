@@ -106,11 +106,12 @@ def products_above_average(data: RetailData) -> DataFrame:
     """Products priced above the mean list price.
 
     The mean is compared exactly: ``price * count > sum`` in decimals, so no rounding of the mean
-    can move a product across the line. Sum and count are scalar subqueries, which Spark merges
-    into one aggregate over products.
+    can move a product across the line. Sum and count come from one scalar subquery.
     """
-    total = data.products.agg(F.sum("list_price")).scalar()
-    count = data.products.agg(F.count("list_price")).scalar()
+    stats = data.products.agg(
+        F.struct(F.sum("list_price").alias("total"), F.count("list_price").alias("count"))
+    ).scalar()
+    total, count = stats.getField("total"), stats.getField("count")
     return data.products.where(
         (count > 0) & (F.col("list_price") * count > total)
     ).select("product_name", "list_price")
