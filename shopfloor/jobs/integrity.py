@@ -111,14 +111,16 @@ def _same_schema(found: T.StructType, declared: T.StructType) -> bool:
 
 
 def split_clean(table: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Drop exact repeats and mark the rows to quarantine, with the reason.
+    """Drop exact repeats (counting them in ``_copies``) and mark the rows to quarantine.
 
     A row is quarantined when a key column is NULL ('null key') or another, different row has
     the same key ('conflicting key'). Key groups are counted by aggregation and joined back, so
     a key held by very many rows is counted map-side, and the join is split by adaptive skew
     handling.
     """
-    distinct_rows = table.dropDuplicates()
+    # Each distinct row once, with the number of copies read (partial aggregation collapses
+    # repeats before the shuffle).
+    distinct_rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
     per_key = (
         distinct_rows.where(~any_null)
@@ -128,7 +130,7 @@ def split_clean(table: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     )
     marked = distinct_rows.join(per_key, list(cols), "left")
     reason = F.when(any_null, "null key").when(F.col("_variants").isNotNull(), "conflicting key")
-    return marked.select(*table.columns, reason.alias("quarantine_reason"))
+    return marked.select(*table.columns, "_copies", reason.alias("quarantine_reason"))
 
 
 def load_table(spark: SparkSession, source: str, name: str, target: TableFolder) -> dict:
@@ -143,17 +145,21 @@ def load_table(spark: SparkSession, source: str, name: str, target: TableFolder)
         raise SchemaMismatchError(
             f"{name}: found {raw.schema.simpleString()}, declared {declared.simpleString()}"
         )
-    rows_read = raw.count()
     marked = split_clean(raw, KEYS[name]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         reason = F.col("quarantine_reason")
-        target.replace(name, marked.where(reason.isNull()).drop("quarantine_reason"))
-        target.replace(f"quarantine/{name}", marked.where(reason.isNotNull()))
+        target.replace(
+            name, marked.where(reason.isNull()).drop("quarantine_reason", "_copies")
+        )
+        target.replace(f"quarantine/{name}", marked.where(reason.isNotNull()).drop("_copies"))
         counts = marked.agg(
-            F.count(F.lit(1)).alias("distinct_rows"), F.count(reason).alias("quarantined")
+            F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count(reason).alias("quarantined"),
         ).first()
     finally:
         marked.unpersist()
+    rows_read = counts["rows_read"]
     return {
         "table_name": name,
         "rows_read": rows_read,
