@@ -200,11 +200,12 @@ def global_rank(
     they fix row_number and tile. ``tiles`` adds NTILE(tiles): the first ``n mod tiles``
     tiles hold one row more than the others.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*order_by, *tie_breakers]
-    ordered = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    # Without a count, adaptive execution may merge neighbouring small ranges (order is kept).
+    ranged = df.repartitionByRange(*keys) if partitions is None else df.repartitionByRange(
+        partitions, *keys
+    )
+    ordered = ranged.sortWithinPartitions(*keys)
     ordered = ordered.checkpoint(eager=True)
 
     summary = (

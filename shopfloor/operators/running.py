@@ -146,13 +146,12 @@ def running_totals(
 
     ``order_by`` must be unique within a key. ``value`` is a whole number.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [*keys, order_by]
-    ordered = (
-        df.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
+    # Without a count, adaptive execution may merge neighbouring small ranges (order is kept).
+    ranged = df.repartitionByRange(*sort) if partitions is None else df.repartitionByRange(
+        partitions, *sort
     )
+    ordered = ranged.sortWithinPartitions(*sort).checkpoint(eager=True)
     summary = ordered.select(*keys, value).mapInPandas(_summarise(keys, value), _SUMMARY).collect()
     carries = _carries([r.asDict() for r in summary])
     schema = T.StructType(
