@@ -1,188 +1,67 @@
 """Exact global ranking without a single-partition window.
 
-``Window.orderBy(...)`` with no partition key sends every row to one task. Here the rows are
-range-partitioned on the full sort key (ranking values plus a unique tie-breaker), so even a
-value held by a third of all rows is split across partitions. The sorted partitions are
-checkpointed to the shared folder, so both passes below see identical partitions and a lost
-executor cannot re-split them differently. A first pass summarises each partition (row count,
-first and last value, number of distinct values); the driver turns those few rows (one per
-partition) into offsets; a second pass numbers the rows of each partition and adds the offsets.
+Rows are numbered within sorted ranges (see :mod:`shopfloor.operators.ranges`), so even a value
+held by a third of all rows is spread over several tasks. One row per range then says how many rows
+and different values come before it, and whether its first value continues the last one.
 
 Results equal ROW_NUMBER, RANK, DENSE_RANK, PERCENT_RANK and NTILE over the whole input.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import types as T
+from shopfloor.operators.ranges import PLACE, RANGE, sorted_ranges
 
-# The batch functions below run in Python workers; ship this module's code with them, so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("distinct", T.LongType()),
-        T.StructField("last_run_start", T.LongType()),
-        T.StructField("first_key", T.StringType()),
-        T.StructField("last_key", T.StringType()),
-    ]
-)
-
-
-def _value_arrays(pdf: pd.DataFrame, value_cols: list[str]) -> list[np.ndarray]:
-    return [pdf[c].to_numpy(dtype=object) for c in value_cols]
-
-
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Elementwise equality with NULL equal to NULL (ranking peers)."""
-    na, nb = pd.isna(a), pd.isna(b)
-    with np.errstate(invalid="ignore"):
-        eq = np.asarray(a == b, dtype=bool) if len(a) else np.zeros(0, dtype=bool)
-    return (eq & ~na & ~nb) | (na & nb)
-
-
-def _value_text(v: object) -> str:
-    """Canonical text of one ranking value.
-
-    An integer column arrives as integers in a batch without NULLs and as floats in a batch with
-    them, so whole numbers are written the same way whichever form they arrive in.
-    """
-    if pd.isna(v):
-        return "\x00"
-    if isinstance(v, (int, np.integer)):
-        return f"n{int(v)}"
-    if isinstance(v, (float, np.floating)) and float(v).is_integer():
-        return f"n{int(v)}"
-    return repr(v)
-
-
-def _key_text(values: list[object]) -> str:
-    """Exact text form of one row's ranking values, for comparing partition edges."""
-    return "\x1f".join(_value_text(v) for v in values)
-
-
-def _walk(batches: Iterator[pd.DataFrame], value_cols: list[str]):
-    """Yield (batch, local row number, local run start, local dense number) per batch.
-
-    A run is a stretch of equal ranking values; numbers are 1-based within the partition.
-    """
-    seen = 0
-    run_start = 0
-    dense = 0
-    prev: list[object] | None = None
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        vals = _value_arrays(pdf, value_cols)
-        new = np.ones(n, dtype=bool)
-        if n > 1:
-            same = np.ones(n - 1, dtype=bool)
-            for arr in vals:
-                same &= _same(arr[1:], arr[:-1])
-            new[1:] = ~same
-        if prev is not None:
-            first_same = all(
-                bool(_same(np.array([arr[0]], dtype=object), np.array([p], dtype=object))[0])
-                for arr, p in zip(vals, prev)
-            )
-            new[0] = not first_same
-        local_rn = np.arange(seen + 1, seen + n + 1, dtype=np.int64)
-        starts = np.where(new, local_rn, 0)
-        starts = np.maximum.accumulate(np.concatenate([[run_start], starts]))[1:]
-        dense_nums = dense + np.cumsum(new.astype(np.int64))
-        yield pdf, local_rn, starts, dense_nums, vals
-        seen += n
-        run_start = int(starts[-1])
-        dense = int(dense_nums[-1])
-        prev = [arr[-1] for arr in vals]
-
-
-def _summarise(value_cols: list[str]):
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        cnt = 0
-        first_key = last_key = None
-        distinct = 0
-        last_run_start = 0
-        for _pdf, local_rn, starts, dense_nums, vals in _walk(batches, value_cols):
-            if first_key is None:
-                first_key = _key_text([arr[0] for arr in vals])
-            last_key = _key_text([arr[-1] for arr in vals])
-            cnt = int(local_rn[-1])
-            distinct = int(dense_nums[-1])
-            last_run_start = int(starts[-1])
-        if cnt:
-            yield pd.DataFrame(
-                {
-                    "pid": [pid],
-                    "cnt": [cnt],
-                    "distinct": [distinct],
-                    "last_run_start": [last_run_start],
-                    "first_key": [first_key],
-                    "last_key": [last_key],
-                }
-            )
-
-    return fn
-
-
-def _offsets(summary: list) -> tuple[dict[int, tuple[int, int, int, bool]], int]:
-    """Per partition: (row offset, rank of its first run, dense base, first run continues)."""
-    plan: dict[int, tuple[int, int, int, bool]] = {}
-    offset = 0
-    dense_before = 0
-    prev_last = None
-    prev_last_rank = 0
-    prev_last_dense = 0
-    for row in sorted(summary, key=lambda r: r["pid"]):
-        continues = prev_last is not None and row["first_key"] == prev_last
-        first_rank = prev_last_rank if continues else offset + 1
-        dense_base = prev_last_dense - 1 if continues else dense_before
-        plan[row["pid"]] = (offset, first_rank, dense_base, continues)
-        prev_last_rank = first_rank if row["distinct"] == 1 else offset + row["last_run_start"]
-        prev_last_dense = dense_base + row["distinct"]
-        dense_before = prev_last_dense
-        offset += row["cnt"]
-        prev_last = row["last_key"]
-    return plan, offset
-
-
-def _finish(value_cols: list[str], plan, total: int, tiles: int | None):
-    q, r = divmod(total, tiles) if tiles else (0, 0)
+def _before_each_range(local: DataFrame, value_cols: list[str]) -> DataFrame:
+    """One row per range: what to add to the numbers counted within it."""
+    values = F.struct(*value_cols)
+    ranges = local.groupBy(RANGE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("_rank").alias("last_rank"),
+        F.max("_dense").alias("distinct"),
+        F.min_by(values, PLACE).alias("first_values"),
+        F.max_by(values, PLACE).alias("last_values"),
+    )
+    # These windows see one row per range, not the table.
+    order = Window.orderBy(RANGE)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = ranges.select(
+        "*",
+        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
+        F.sum("rows").over(everything).alias("total"),
+        (
+            (F.row_number().over(order) > 1)
+            & F.col("first_values").eqNullSafe(F.lag("last_values").over(order))
+        ).alias("continues"),
+    )
+    # The rank at which the range's last value started, if it started in this range.
+    started = F.when(
+        (F.col("last_rank") > 1) | ~F.col("continues"), F.col("rows_before") + F.col("last_rank")
+    )
+    merged = F.sum(F.col("continues").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return ranges.select(
+        RANGE,
+        "rows_before",
+        "total",
+        F.when(F.col("continues"), F.last(started, ignorenulls=True).over(earlier))
+        .otherwise(F.col("rows_before") + 1)
+        .alias("first_rank"),
+        (F.coalesce(F.sum("distinct").over(earlier), F.lit(0)) - merged).alias("dense_before"),
+    )
 
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        for pdf, local_rn, starts, dense_nums, _vals in _walk(batches, value_cols):
-            offset, first_rank, dense_base, _ = plan[pid]
-            rn = offset + local_rn
-            rank = np.where(starts == 1, first_rank, offset + starts)
-            out = pdf.copy()
-            out["row_number"] = rn
-            out["rank"] = rank.astype(np.int64)
-            out["dense_rank"] = (dense_base + dense_nums).astype(np.int64)
-            out["percent_rank"] = (
-                (rank - 1) / (total - 1) if total > 1 else np.zeros(len(rn))
-            ).astype(np.float64)
-            if tiles:
-                big = r * (q + 1)
-                if q:
-                    tile = np.where(rn <= big, (rn - 1) // (q + 1) + 1, r + (rn - big - 1) // q + 1)
-                else:
-                    tile = rn
-                out["tile"] = tile.astype(np.int32)
-            yield out
 
-    return fn
+def _tile(row_number: Column, total: Column, tiles: int) -> Column:
+    """NTILE: the first ``total mod tiles`` tiles hold one row more than the others."""
+    small = F.floor(total / tiles).cast("bigint")
+    larger = total - small * tiles
+    in_larger = larger * (small + 1)
+    return F.when(
+        row_number <= in_larger, F.floor((row_number - 1) / (small + 1)) + 1
+    ).otherwise(larger + F.floor((row_number - in_larger - 1) / F.greatest(small, F.lit(1))) + 1)
 
 
 def global_rank(
@@ -197,30 +76,23 @@ def global_rank(
 
     ``order_by`` gives the ranking order over ``value_cols``; rows equal in ``value_cols`` are
     peers for rank, dense_rank and percent_rank. ``tie_breakers`` must make the order total;
-    they fix row_number and tile. ``tiles`` adds NTILE(tiles): the first ``n mod tiles``
-    tiles hold one row more than the others.
+    they fix row_number and tile. ``tiles`` adds NTILE(tiles).
     """
-    keys = [*order_by, *tie_breakers]
-    # Without a count, adaptive execution may merge neighbouring small ranges (order is kept).
-    ranged = df.repartitionByRange(*keys) if partitions is None else df.repartitionByRange(
-        partitions, *keys
+    within = Window.partitionBy(RANGE).orderBy(*order_by)
+    local = sorted_ranges(df, [*order_by, *tie_breakers], partitions).select(
+        "*", F.rank().over(within).alias("_rank"), F.dense_rank().over(within).alias("_dense")
     )
-    ordered = ranged.sortWithinPartitions(*keys)
-    ordered = ordered.checkpoint(eager=True)
-
-    summary = (
-        ordered.select(*value_cols)
-        .mapInPandas(_summarise(value_cols), _SUMMARY_SCHEMA)
-        .collect()
+    row_number = (F.col("rows_before") + F.col(PLACE) + 1).cast("bigint")
+    rank = F.when(F.col("_rank") == 1, F.col("first_rank")).otherwise(
+        F.col("rows_before") + F.col("_rank")
     )
-    plan, total = _offsets([row.asDict() for row in summary])
-
-    fields = list(df.schema.fields) + [
-        T.StructField("row_number", T.LongType()),
-        T.StructField("rank", T.LongType()),
-        T.StructField("dense_rank", T.LongType()),
-        T.StructField("percent_rank", T.DoubleType()),
+    columns = [
+        row_number.alias("row_number"),
+        rank.cast("bigint").alias("rank"),
+        (F.col("dense_before") + F.col("_dense")).cast("bigint").alias("dense_rank"),
+        F.when(F.col("total") > 1, (rank - 1) / (F.col("total") - 1)).otherwise(0.0)
+        .cast("double").alias("percent_rank"),
     ]
     if tiles:
-        fields.append(T.StructField("tile", T.IntegerType()))
-    return ordered.mapInPandas(_finish(value_cols, plan, total, tiles), T.StructType(fields))
+        columns.append(_tile(row_number, F.col("total"), tiles).cast("int").alias("tile"))
+    return local.join(_before_each_range(local, value_cols), RANGE).select(*df.columns, *columns)

@@ -1,161 +1,55 @@
 """Exact running totals per key without sending a key's rows to one task.
 
-``Window.partitionBy(key).orderBy(o)`` processes all rows of a key in one task. Here rows are
-range-partitioned on (key, order), so a key holding a large share of the rows is spread over
-several partitions. The sorted partitions are checkpointed to the shared folder (both passes see
-the same partitions, even after a lost executor). A first pass reports, per partition, its first
-and last key and the totals of the last key's rows; the driver turns those few rows (one per
-partition) into the carry each partition's first key brings in from earlier partitions; a second
-pass adds running totals within the partition to that carry.
+``Window.partitionBy(key).orderBy(o)`` processes all rows of a key in one task. Here totals run
+within sorted ranges (see :mod:`shopfloor.operators.ranges`), so a key holding a large share of the
+rows is spread over several tasks, and each range adds what earlier ranges hold of the same key.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-from shopfloor.operators.ranking import _key_text
-
-# The batch functions below run in Python workers; ship this module's code with them, so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY = T.StructType(
-    [
-        T.StructField("pid", T.IntegerType()),
-        T.StructField("first_key", T.StringType()),
-        T.StructField("last_key", T.StringType()),
-        T.StructField("last_sum", T.LongType()),
-        T.StructField("last_nulls", T.LongType()),
-    ]
-)
-
-
-def _new_key_flags(pdf: pd.DataFrame, keys: list[str], prev_key: list | None) -> np.ndarray:
-    """Per row: True where the key differs from the previous row (across batches too)."""
-    n = len(pdf)
-    new = np.zeros(n, dtype=bool)
-    for k in keys:
-        col = pdf[k].to_numpy(dtype=object)
-        if n > 1:
-            a, b = col[1:], col[:-1]
-            na, nb = pd.isna(a), pd.isna(b)
-            same = (np.asarray(a == b, dtype=bool) & ~na & ~nb) | (na & nb)
-            new[1:] |= ~same
-    first = [pdf[k].iloc[0] for k in keys]
-    new[0] = prev_key is None or _key_text(first) != _key_text(prev_key)
-    return new
-
-
-def _walk(batches: Iterator[pd.DataFrame], keys: list[str], value: str):
-    """Yield, per batch of one sorted partition: the batch, each row's run number (1 for the
-    partition's first key), and the sum of non-NULL values and count of NULLs before each row
-    within its run. Also yields the key and totals of the run open after the batch."""
-    prev_key = None
-    runs = 0
-    open_sum = open_nulls = 0
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        new = _new_key_flags(pdf, keys, prev_key)
-        local = np.cumsum(new)
-        nulls = pdf[value].isna().to_numpy().astype(np.int64)
-        v = pdf[value].fillna(0).to_numpy().astype(np.int64)
-        before = pd.Series(v).groupby(local).cumsum().to_numpy() - v
-        before_nulls = pd.Series(nulls).groupby(local).cumsum().to_numpy() - nulls
-        continuing = local == 0
-        before = before + np.where(continuing, open_sum, 0)
-        before_nulls = before_nulls + np.where(continuing, open_nulls, 0)
-        run = runs + local
-        runs += int(new.sum())
-        open_sum = int(before[-1] + v[-1])
-        open_nulls = int(before_nulls[-1] + nulls[-1])
-        prev_key = [pdf[k].iloc[-1] for k in keys]
-        yield pdf, run, before, before_nulls, prev_key, open_sum, open_nulls
-
-
-def _summarise(keys: list[str], value: str):
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        first_key = None
-        end = None
-        for pdf, _run, _b, _n, last_key, open_sum, open_nulls in _walk(batches, keys, value):
-            if first_key is None:
-                first_key = _key_text([pdf[k].iloc[0] for k in keys])
-            end = (_key_text(last_key), open_sum, open_nulls)
-        if end is not None:
-            yield pd.DataFrame(
-                {
-                    "pid": [pid],
-                    "first_key": [first_key],
-                    "last_key": [end[0]],
-                    "last_sum": [end[1]],
-                    "last_nulls": [end[2]],
-                }
-            )
-
-    return fn
-
-
-def _carries(summary: list[dict]) -> dict[int, tuple[int, int]]:
-    """Per partition: (sum, nulls) its first key carries in from earlier partitions."""
-    carries: dict[int, tuple[int, int]] = {}
-    open_key, open_sum, open_nulls = None, 0, 0
-    for row in sorted(summary, key=lambda r: r["pid"]):
-        carry = (open_sum, open_nulls) if row["first_key"] == open_key else (0, 0)
-        carries[row["pid"]] = carry
-        if row["first_key"] == row["last_key"]:
-            # The partition holds one key only; the run stays open with the carry added.
-            open_sum, open_nulls = carry[0] + row["last_sum"], carry[1] + row["last_nulls"]
-        else:
-            open_sum, open_nulls = row["last_sum"], row["last_nulls"]
-        open_key = row["last_key"]
-    return carries
-
-
-def _finish(keys: list[str], value: str, carries: dict[int, tuple[int, int]]):
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_sum, carry_nulls = carries.get(TaskContext.get().partitionId(), (0, 0))
-        for pdf, run, before, before_nulls, *_state in _walk(batches, keys, value):
-            first_run = run == 1
-            out = pdf.copy()
-            out["prior_sum"] = (before + np.where(first_run, carry_sum, 0)).astype(np.int64)
-            out["prior_nulls"] = (before_nulls + np.where(first_run, carry_nulls, 0)).astype(
-                np.int64
-            )
-            yield out
-
-    return fn
+from shopfloor.operators.ranges import PLACE, RANGE, sorted_ranges
 
 
 def running_totals(
     df: DataFrame,
     keys: list[str],
-    order_by: str,
+    order_by: str | list[Column],
     value: str,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``prior_sum`` and ``prior_nulls``: over earlier rows of the same key in ``order_by``
     order, the sum of the non-NULL ``value``s and the number of NULL ones.
 
-    ``order_by`` must be unique within a key. ``value`` is a whole number.
+    ``order_by`` must be unique within a key. ``value`` is a whole number. NULL is a key like any
+    other.
     """
-    sort = [*keys, order_by]
-    # Without a count, adaptive execution may merge neighbouring small ranges (order is kept).
-    ranged = df.repartitionByRange(*sort) if partitions is None else df.repartitionByRange(
-        partitions, *sort
-    )
-    ordered = ranged.sortWithinPartitions(*sort).checkpoint(eager=True)
-    summary = ordered.select(*keys, value).mapInPandas(_summarise(keys, value), _SUMMARY).collect()
-    carries = _carries([r.asDict() for r in summary])
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField("prior_sum", T.LongType()), T.StructField("prior_nulls", T.LongType())]
+    order = [F.col(order_by)] if isinstance(order_by, str) else order_by
+    rows = sorted_ranges(df, [*(F.col(k) for k in keys), *order], partitions)
+    amount, missing = F.col(value).cast("bigint"), F.col(value).isNull().cast("bigint")
+
+    by_range = rows.groupBy(RANGE, *keys).agg(F.sum(amount).alias("_sum"), F.sum(missing).alias("_nulls"))
+    earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = by_range.select(
+        F.col(RANGE).alias("_r"),
+        *(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)),
+        F.sum("_sum").over(earlier).alias("_carried_sum"),
+        F.sum("_nulls").over(earlier).alias("_carried_nulls"),
+    ).where("_carried_nulls is not null")  # only keys that an earlier range holds too
+
+    before = Window.partitionBy(RANGE, *keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.select("*", F.sum(amount).over(before).alias("_before_sum"), F.sum(missing).over(before).alias("_before_nulls"))
+    same = F.col(RANGE) == F.col("_r")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
+
+    def total(*parts: str) -> Column:
+        return sum((F.coalesce(F.col(p), F.lit(0)) for p in parts), F.lit(0)).cast("bigint")
+
+    return local.join(carried, same, "left").select(
+        *df.columns,
+        total("_before_sum", "_carried_sum").alias("prior_sum"),
+        total("_before_nulls", "_carried_nulls").alias("prior_nulls"),
     )
-    return ordered.mapInPandas(_finish(keys, value, carries), schema)

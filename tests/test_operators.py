@@ -49,7 +49,45 @@ def test_global_rank_equals_window_functions(spark, values, tiles):
         assert abs(g["percent_rank"] - r["pr"]) < 1e-12
 
 
-def test_global_rank_splits_a_hot_value(spark):
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep the partitions as planned: the tables here are so small that Spark would merge them."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_ranks_do_not_depend_on_later_partitioning(spark):
+    big = 2**53
+    rows = [(big + i, i % 7 if i % 5 else None) for i in range(1, 400)] + [(None, 3)]
+    df = spark.createDataFrame(rows, "id bigint, v bigint")
+    def ranked():
+        return global_rank(df, [F.col("v").asc_nulls_last()], [F.col("id").asc_nulls_last()], ["v"], tiles=4, partitions=5)
+
+    want = sorted(map(repr, ranked().collect()))
+    assert sorted(map(repr, ranked().coalesce(1).collect())) == want
+    second = df.limit(0).select("*", *[F.lit(0).alias(c) for c in ("row_number", "rank", "dense_rank", "percent_rank", "tile")]).union(ranked())
+    assert sorted(r["row_number"] for r in second.collect()) == list(range(1, 401))
+    assert {r["id"] for r in second.collect()} == {r[0] for r in rows}
+
+
+def test_running_totals_do_not_depend_on_later_partitioning(spark):
+    df = spark.createDataFrame([(i, i % 3 or None, 1) for i in range(300)], "request_id bigint, pair bigint, quantity int")
+    want = {r["request_id"]: r["request_id"] // 3 for r in df.collect()}
+    for change in (lambda d: d, lambda d: d.coalesce(1), lambda d: d.limit(0).union(d)):
+        got = change(running_totals(df, ["pair"], "request_id", "quantity", partitions=6))
+        assert {r["request_id"]: r["prior_sum"] for r in got.collect()} == want
+
+
+def test_new_keys_do_not_depend_on_later_partitioning(spark):
+    rows = spark.createDataFrame([(i,) for i in range(200)], "request_id bigint").repartition(7)
+    existing = spark.createDataFrame([(1000,)], "order_id bigint")
+    got = assign_identity(rows, existing, "order_id", ["request_id"]).coalesce(1).collect()
+    assert sorted((r["request_id"], r["order_id"]) for r in got) == [(i, 1001 + i) for i in range(200)]
+
+
+def test_global_rank_splits_a_hot_value(spark, fixed_partitions):
     # A third of the rows share one value; ranks stay exact across partitions.
     values = [5] * 400 + [random.Random(1).randint(0, 100) for _ in range(800)]
     got = _ranked(spark, values, 5)
@@ -123,7 +161,7 @@ def test_running_totals_equal_an_ordered_window(spark, items, partitions):
     assert got == {r["request_id"]: (r["s"], r["n"]) for r in want}
 
 
-def test_running_totals_spread_a_hot_key(spark):
+def test_running_totals_spread_a_hot_key(spark, fixed_partitions):
     # Made-up requests: one key holds half of them.
     rows = [(i, 1 if i % 2 else i % 50, 1) for i in range(2000)]
     df = spark.createDataFrame(rows, "request_id bigint, pair bigint, quantity int")
