@@ -36,10 +36,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
+def encoded_array(values: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of an array of strings, one at a time; NULL gives an empty value."""
+    for value in values.cast(pa.large_binary()):
+        yield value.as_py() or b""
+
+
 def encoded(batch: pa.RecordBatch, column: str) -> Iterator[bytes]:
     """The UTF-8 bytes of a string column, one value at a time; NULL gives an empty value."""
-    for value in batch.column(column).cast(pa.large_binary()):
-        yield value.as_py() or b""
+    return encoded_array(batch.column(column))
 
 
 def unused_name(df: DataFrame, wanted: str) -> str:
