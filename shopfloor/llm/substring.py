@@ -30,9 +30,9 @@ from shopfloor.llm.common import encoded, read_table, store, unused_name
 WINDOW_WORDS = 20
 GRAM_WORDS = 5
 #: Words of the corpus per bucket; a bucket's task holds about three times as many.
-BUCKET_WORDS = 2_000_000
+BUCKET_WORDS = 1_000_000
 #: Words that a task works on at a time while cutting stretches.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 300_000
 
 _SLOTS = 1 << 16
 #: A slot of the count table is common if it holds this many times the mean.
@@ -44,7 +44,7 @@ class _Hashes(dict):
     """64-bit hash of each word, remembered."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
