@@ -1,12 +1,12 @@
 """Removal of passages that repeat across a corpus, by super-k-mer partitioning.
 
-A window is 20 consecutive words. A window's minimiser is the smallest hash among its runs of five
+A window is 20 consecutive words. A window's minimiser is the smallest hash among its runs of three
 words, so it depends on the window's words alone, and equal windows have equal minimisers wherever
 they stand. Neighbouring windows mostly share their minimiser; such a stretch travels as one packed
 string to the minimiser's bucket. There all windows are sorted, and each one that has an equal,
 earlier window is marked. Words that a marked window covers are cut.
 
-Keeping the load even: runs of five words that are common in the corpus rank behind all others, so
+Keeping the load even: runs of three words that are common in the corpus rank behind all others, so
 a stock phrase decides the bucket of a window only if the window holds nothing rarer. Stretches that
 repeat within a batch are settled there, and only the first goes to the bucket, so a passage with
 thousands of copies sends one row per batch. The number of buckets follows the number of words.
@@ -14,12 +14,11 @@ thousands of copies sends one row per batch. The number of buckets follows the n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate, compress
+from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +27,11 @@ from pyspark.sql import types as T
 from shopfloor.llm.common import encoded, read_table, store, unused_name
 
 WINDOW_WORDS = 20
-GRAM_WORDS = 5
+GRAM_WORDS = 3
 #: Words of the corpus per bucket; a bucket's task holds about three times as many.
 BUCKET_WORDS = 1_000_000
-#: Words that a task works on at a time while cutting stretches.
-CHUNK_WORDS = 300_000
+#: Text that a task works on at a time while cutting stretches.
+CHUNK_BYTES = 2 << 20
 
 _SLOTS = 1 << 16
 #: A slot of the count table is common if it holds this many times the mean.
@@ -40,22 +39,36 @@ _COMMON = 16
 _LAST_ID = (1 << 63) - 1
 
 
-class _Hashes(dict):
-    """64-bit hash of each word, remembered."""
+#: A random number per byte, and a factor with its inverse, all modulo 2^64, for hashing words.
+_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
+def _one_line(text: bytes) -> tuple[bytes, int]:
+    """The words of a text, joined by one space, and their number."""
+    words = text.split()
+    return b" ".join(words), len(words)
 
-class _Numbers(dict):
-    """A number for each different word, in order of appearance."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = len(self)
-        return value
+class _Words:
+    """Hashes, begins and ends of the words in texts whose words single spaces or newlines part."""
+
+    def __init__(self) -> None:
+        self.powers = self.inverses = np.zeros(0, dtype=np.uint64)
+
+    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes = np.frombuffer(text, dtype=np.uint8)
+        if len(codes) > len(self.powers):
+            self.powers, self.inverses = (np.multiply.accumulate(np.full(len(codes) * 5 // 4, x, dtype=np.uint64)) for x in (_FACTOR, _INVERSE))
+        # A word's hash is the part of a running sum over all bytes that lies between its ends,
+        # scaled so that it does not depend on where the word stands.
+        sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(_BYTES[codes] * self.powers[: len(codes)], out=sums[1:])
+        ends = np.append(np.flatnonzero((codes == 32) | (codes == 10)), len(codes)) if len(codes) else np.zeros(0, dtype=np.int64)
+        begins = np.append(0, ends[:-1] + 1) if len(codes) else ends
+        hashes = (sums[ends] - sums[begins]) * self.inverses[begins] if len(codes) else sums[:0]
+        return hashes ^ (hashes >> np.uint64(32)), begins, ends
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
@@ -71,35 +84,42 @@ def _grams(hashes: np.ndarray) -> np.ndarray:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of words by slot, summed over the task; slot -1 holds the number of words."""
-    counts, words, hashes = np.zeros(_SLOTS, dtype=np.int64), 0, _Hashes()
+    counts, total, hashed = np.zeros(_SLOTS, dtype=np.int64), 0, _Words()
     for batch in batches:
-        waiting = []
-        for text in encoded(batch, "text"):
-            waiting.append(np.fromiter(map(hashes.__getitem__, text.split()), dtype=np.uint64))
-            if sum(map(len, waiting[-1:])) > CHUNK_WORDS or len(waiting) == 500:
-                words += sum(map(len, waiting))
-                counts += np.bincount((_grams(np.concatenate(waiting)) >> np.uint64(48)).astype(np.int64), minlength=_SLOTS)
-                waiting = []
-        if waiting:
-            words += sum(map(len, waiting))
-            counts += np.bincount((_grams(np.concatenate(waiting)) >> np.uint64(48)).astype(np.int64), minlength=_SLOTS)
+        for texts in _chunks(zip(encoded(batch, "text"))):
+            hashes = hashed(b" ".join(line for line, size in (_one_line(text) for (text,) in texts) if size))[0]
+            total += len(hashes)
+            counts += np.bincount((_grams(hashes) >> np.uint64(48)).astype(np.int64), minlength=_SLOTS)
     slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], words))], ["slot", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], total))], ["slot", "n"])
+
 
+def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Rows, whose last field is a text, in lists of about CHUNK_BYTES."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[-1])
+        if size > CHUNK_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
-def _stretches(words: list[bytes], sizes: np.ndarray, common: np.ndarray, hashes: _Hashes):
+
+def _stretches(hashes: np.ndarray, sizes: np.ndarray, common: np.ndarray):
     """Stretches of windows that share a minimiser, over documents laid end to end.
 
     Returns the stretches' minimisers, first windows and ends, all as word positions.
     """
-    grams = _grams(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
+    grams = _grams(hashes)
     least = (grams >> np.uint64(1)) | (common[(grams >> np.uint64(48)).astype(np.int64)].astype(np.uint64) << np.uint64(63))
     span, width = 1, WINDOW_WORDS - GRAM_WORDS + 1
     while span < width:
         step = min(span, width - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    inside = np.ones(len(words) + 1, dtype=bool)
+    inside = np.ones(len(hashes) + 1, dtype=bool)
     ends, sizes = np.cumsum(sizes)[sizes > 0], sizes[sizes > 0]
     for back in range(1, WINDOW_WORDS):
         inside[np.maximum(ends - back, ends - sizes)] = False  # too few words left in the document
@@ -115,17 +135,15 @@ def _stretches(words: list[bytes], sizes: np.ndarray, common: np.ndarray, hashes
 def _pack(common: np.ndarray, buckets: int):
     """Send each stretch to its bucket; mark those that repeat an earlier one of the same chunk."""
 
-    def chunk(docs: list[tuple[int, int, bytes]], hashes: _Hashes, press) -> Iterator[tuple]:
+    def chunk(docs: list[tuple[int, int, bytes]], hashed: _Words, press) -> Iterator[tuple]:
         docs.sort(key=lambda d: d[0])
-        lists = [text.split() for _, _, text in docs]
-        sizes = np.array([len(x) for x in lists], dtype=np.int64)
-        words = [w for x in lists for w in x]
-        if len(words) < WINDOW_WORDS:
+        lines = [_one_line(text) for _, _, text in docs]
+        sizes = np.array([size for _, size in lines], dtype=np.int64)
+        if sizes.sum() < WINDOW_WORDS:
             return
-        least, first, stop = _stretches(words, sizes, common, hashes)
-        ends = np.fromiter(accumulate(len(w) + 1 for w in words), dtype=np.int64, count=len(words)) - 1
-        joined = b" ".join(words)
-        begins = np.concatenate([[0], ends[:-1] + 1])
+        joined = b" ".join(line for line, size in lines if size)
+        hashes, begins, ends = hashed(joined)
+        least, first, stop = _stretches(hashes, sizes, common)
         owner = np.searchsorted(np.cumsum(sizes), first, side="right")
         start = first - (np.cumsum(sizes) - sizes)[owner]
         ids = np.array([d[0] for d in docs], dtype=np.int64)[owner]
@@ -142,40 +160,49 @@ def _pack(common: np.ndarray, buckets: int):
                 yield int(bucket[rows[0]]), ids[rows].tobytes(), keys[rows].tobytes(), start[rows].tobytes(), (stop - first)[rows].tobytes(), packed
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, press = _Hashes(), zstandard.ZstdCompressor(level=3)
+        hashed, press = _Words(), zstandard.ZstdCompressor(level=3)
         schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("ids", "keys", "starts", "counts", "packed"))])
         for batch in batches:
-            docs, size = [], 0
-            table = zip(batch.column("id").to_pylist(), batch.column("key").to_pylist(), encoded(batch, "text"))
-            for doc in table:
-                docs.append(doc)
-                size += len(doc[2])
-                if size > 6 * CHUNK_WORDS:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*chunk(docs, hashes, press)), schema.types)] or [pa.array([], t) for t in schema.types], schema=schema)
-                    docs, size = [], 0
-            if docs:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*chunk(docs, hashes, press)), schema.types)] or [pa.array([], t) for t in schema.types], schema=schema)
+            for docs in _chunks(zip(batch.column("id").to_pylist(), batch.column("key").to_pylist(), encoded(batch, "text"))):
+                if rows := list(chunk(docs, hashed, press)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     return run
 
 
-def _later_windows(numbers: np.ndarray, at: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _later_windows(text: bytes, hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray, at: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Positions in ``at`` of windows that have an equal one with a smaller (id, start).
 
-    Windows are sorted by a hash. Neighbours with equal hashes are compared word by word; should two
-    different windows share a hash, another hash is taken, so the outcome is exact.
+    Windows are sorted by a hash, and neighbours with equal hashes are compared as text. Should two
+    different windows share a hash, words are numbered instead of hashed and the sort is repeated
+    until none do, so the outcome is exact.
     """
-    factor = np.uint64(0x9E3779B97F4A7C15)
+    factor = np.uint64(_FACTOR)
+
+    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        value = (left[: len(right)] ^ (right >> np.uint64(31))) * factor + right
+        return value ^ (value >> np.uint64(29))
+
     while True:
-        value = np.zeros(len(at), dtype=np.uint64)
-        for k in range(WINDOW_WORDS):
-            value = (value ^ numbers[at + k]) * factor
-            value ^= value >> np.uint64(29)
-        order = np.argsort(value, kind="stable")
+        # Hashes of 2, 4, 8 and 16 words from each position on, and of 16 and the 4 after them.
+        length, runs = 1, {1: hashes * factor}
+        while length * 2 <= WINDOW_WORDS:
+            runs[length * 2] = joined(runs[length], runs[length][length:])
+            length *= 2
+        value = runs[length]
+        while length < WINDOW_WORDS:
+            step = max(n for n in runs if length + n <= WINDOW_WORDS)
+            value = joined(value, runs[step][length:])
+            length += step
+        value = value[at]
+        order = np.argsort(value)
         same = np.append(value[order][1:] == value[order][:-1], False)
-        a, b = order[np.flatnonzero(same)], order[np.flatnonzero(same) + 1]
-        if all((numbers[at[a] + k] == numbers[at[b] + k]).all() for k in range(WINDOW_WORDS)):
+        pairs = (at[order[np.flatnonzero(same) + i]] for i in (0, 1))
+        spans = (x.tolist() for pair in pairs for x in (begins[pair], ends[pair + WINDOW_WORDS - 1]))
+        if all(text[a:b] == text[c:d] for a, b, c, d in zip(*spans)):
             break
+        numbers: dict[bytes, int] = {}
+        hashes = np.array([numbers.setdefault(word, len(numbers)) for word in text.split()], dtype=np.uint64)
         factor += np.uint64(2)
     shared = order[same | np.append(False, same[:-1])]
     shared = shared[np.lexsort((starts[shared], ids[shared], value[shared]))]
@@ -192,14 +219,15 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def read(value: bytes) -> np.ndarray:
         return np.frombuffer(value, dtype=np.int64)
 
-    unpack = zstandard.ZstdDecompressor()
+    unpack, hashed = zstandard.ZstdDecompressor(), _Words()
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
-        table, parts, at, size = _Numbers(), [], [], 0
-        ids, keys, starts = [], [], []
+        texts, words, at, ids, keys, starts = [], [], [], [], [], []
+        size = place = 0
         for row_ids, row_keys, row_starts, row_counts, packed in rows:
-            words = unpack.decompress(packed).split()
-            parts.append(np.fromiter(map(table.__getitem__, words), dtype=np.uint64, count=len(words)))
+            texts.append(unpack.decompress(packed))
+            hashes, begins, ends = hashed(texts[-1])
+            words.append((hashes, begins + place, ends + place))
             counts = read(row_counts)
             begin = np.cumsum(counts + WINDOW_WORDS - 1) - counts - WINDOW_WORDS + 1
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -207,9 +235,10 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(np.repeat(read(row_ids), counts))
             keys.append(np.repeat(read(row_keys), counts))
             starts.append(np.repeat(read(row_starts), counts) + within)
-            size += len(words)
-        ids, keys, starts = (np.concatenate(x) for x in (ids, keys, starts))
-        found = _later_windows(np.concatenate(parts), np.concatenate(at), ids, starts)
+            size += len(hashes)
+            place += len(texts[-1]) + 1
+        at, ids, keys, starts = (np.concatenate(x) for x in (at, ids, keys, starts))
+        found = _later_windows(b"\n".join(texts), *(np.concatenate(x) for x in zip(*words)), at, ids, starts)
         found = found[np.lexsort((starts[found], keys[found], ids[found]))]
         i, k, s = ids[found], keys[found], starts[found]
         lead = np.flatnonzero(np.append(True, (np.diff(i) != 0) | (np.diff(k) != 0) | (np.diff(s) > 1))[: len(i)])

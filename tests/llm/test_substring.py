@@ -51,14 +51,13 @@ def test_cut_equals_brute_force(spark):
 
 def test_several_buckets_and_common_phrases_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(substring, "BUCKET_WORDS", 3000)
-    monkeypatch.setattr(substring, "CHUNK_WORDS", 500)
+    monkeypatch.setattr(substring, "CHUNK_BYTES", 3000)
     test_cut_equals_brute_force(spark)
 
 
-def test_windows_that_share_a_hash_are_told_apart():
-    numbers = np.arange(60, dtype=np.uint64) % np.uint64(20)
-    found = substring._later_windows(numbers, np.arange(41), np.zeros(41, dtype=np.int64), np.arange(41))
-    assert sorted(found.tolist()) == list(range(20, 41))
+def test_words_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(substring, "_BYTES", np.ones(256, dtype=np.uint64))
+    test_cut_equals_brute_force(spark)
 
 
 def test_documents_keep_their_columns_and_untouched_texts(spark):
