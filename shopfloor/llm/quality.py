@@ -28,7 +28,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 #: What a document is judged by: words; code points in words; characters of SYMBOLS; lines equal to
-#: an earlier one; words in 3-word windows that the text holds twice or more; words in capitals;
+#: an earlier one; words in 3-word windows that the text holds twice or more; words in capitals (A-Z);
 #: exclamation marks; different words; words with an odd end.
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_exclamations", "n_different", "n_odd_ends")
 
@@ -63,8 +63,11 @@ def _repeated_words(numbers: np.ndarray) -> int:
     if len(numbers) < 4:
         return 0
     span = int(numbers.max()) + 1
-    pairs = np.unique(numbers[:-2] * span + numbers[1:-1], return_inverse=True)[1]
-    _, which, count = np.unique(pairs * span + numbers[2:], return_inverse=True, return_counts=True)
+    if span < 1 << 21:  # three numbers fit into one
+        runs = (numbers[:-2] * span + numbers[1:-1]) * span + numbers[2:]
+    else:
+        runs = np.unique(numbers[:-2] * span + numbers[1:-1], return_inverse=True)[1] * span + numbers[2:]
+    _, which, count = np.unique(runs, return_inverse=True, return_counts=True)
     covered, again = np.zeros(len(numbers), dtype=bool), count[which] > 1
     for shift in range(3):
         covered[shift : len(again) + shift] |= again
@@ -81,7 +84,7 @@ def _measure(text: bytes) -> tuple[int, ...]:
         sum(map(string.count, SYMBOLS)),
         len(lines) - len(set(lines)),
         _repeated_words(np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))),
-        sum(map(str.isupper, string.split())),
+        sum(map(bytes.isupper, words)),
         string.count("!"),
         len(numbers),
         len(bytes([word[-1] for word in words]).translate(None, _ENDS)),
