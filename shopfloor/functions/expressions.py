@@ -64,13 +64,16 @@ def is_blank(col: ColumnLike) -> Column:
 def contains_ci(col: ColumnLike, fragment: str) -> Column:
     """Case-insensitive LIKE '%fragment%'; '%' and '_' inside the fragment stay wildcards.
 
-    The pattern is handed to the ILIKE expression as a value, never spliced into SQL text.
+    The pattern is handed to the ILIKE expression as a value, never spliced into SQL text. A
+    backslash is text like any other.
     """
-    return _c(col).ilike(f"%{fragment}%")
+    escaped = fragment.replace("\\", "\\\\")
+    return _c(col).ilike(f"%{escaped}%")
 
 
 def ends_with_ci(col: ColumnLike, suffix: str) -> Column:
-    return _c(col).ilike(f"%{suffix}")
+    """Ends with ``suffix``, ignoring case; nothing in it is a wildcard."""
+    return F.lower(_c(col)).endswith(suffix.lower())
 
 
 def in_year(col: ColumnLike, year: int) -> Column:

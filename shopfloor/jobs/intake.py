@@ -36,13 +36,10 @@ NO_STOCK_ROW = 50003
 class StockGuardError(RuntimeError):
     """A batch would leave stock rows negative; nothing was written."""
 
-    def __init__(self, negative_rows: list):
-        self.negative_rows = negative_rows
-        shown = ", ".join(
-            f"(store {r['store_id']}, product {r['product_id']}: {r['quantity']})"
-            for r in negative_rows
-        )
-        super().__init__(f"batch rejected: negative stock in {shown}")
+    def __init__(self, table: str, rows: int):
+        self.table = table
+        self.rows = rows
+        super().__init__(f"batch rejected: {rows} stock rows would be negative, listed in {table}")
 
 
 @dataclass
@@ -136,15 +133,10 @@ def lower_stock(stocks: DataFrame, taken: DataFrame) -> DataFrame:
     return joined.select("store_id", "product_id", after.cast("int").alias("quantity"))
 
 
-def negative_stock(stocks: DataFrame, sample: int = 20) -> list:
-    """Up to ``sample`` stock rows below zero (a bounded collect for the error message)."""
-    return [
-        r.asDict()
-        for r in stocks.where(F.col("quantity") < 0)
-        .orderBy("store_id", "product_id")
-        .limit(sample)
-        .collect()
-    ]
+def list_negative_stock(stocks: DataFrame, target: TableFolder) -> int:
+    """Write every stock row below zero to the table ``negative_stock``; return their number."""
+    target.replace("negative_stock", stocks.where(F.col("quantity") < 0))
+    return target.read("negative_stock").count()
 
 
 def process_orders(data: RetailData, target: TableFolder, as_of: dt.date = AS_OF) -> DataFrame:
@@ -169,11 +161,11 @@ def order_intake_with_triggers(
 
     The batch is accepted only if no stock row, touched or not, would end negative; then the
     orders, lines, audit rows and lowered stock are written. Otherwise nothing is written and
-    :class:`StockGuardError` names the negative rows. The outcome rows carry
+    :class:`StockGuardError` names the table that lists the negative rows. The outcome rows carry
     ``batch_accepted`` and the audit time of accepted requests.
     """
     intake = judge_requests(data, as_of)
-    negative = negative_stock(intake.new_stocks)
+    negative = list_negative_stock(intake.new_stocks, target)
     accepted = not negative
     stamp = dt.datetime.combine(as_of, dt.time())
     outcomes = intake.outcomes.select(
@@ -184,7 +176,7 @@ def order_intake_with_triggers(
     )
     target.replace("intake_outcomes", outcomes)
     if not accepted:
-        raise StockGuardError(negative)
+        raise StockGuardError(target.path("negative_stock"), negative)
     target.append("customer_orders", intake.new_orders)
     target.append("order_items", intake.new_lines)
     target.append("order_audit", intake.audit_rows())

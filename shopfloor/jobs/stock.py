@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.jobs.intake import StockGuardError, negative_stock
+from shopfloor.jobs.intake import StockGuardError, list_negative_stock
 from shopfloor.operators.running import running_totals
 from shopfloor.plans.lines import unique_items
 from shopfloor.session import new_output_dir
@@ -105,14 +105,14 @@ def consume_stock(data: RetailData, target: TableFolder) -> DataFrame:
     """Lower stock by the lines sold, all or nothing.
 
     The report is always written. The new stock table is written only when no stock row would
-    be negative; otherwise :class:`StockGuardError` names the negative rows.
+    be negative; otherwise :class:`StockGuardError` names the table that lists them.
     """
     target.replace("consumption_report", consumption_report(data))
     report = target.spark.read.parquet(target.path("consumption_report"))
     after = report.select(*PAIR, F.col("quantity_after").alias("quantity"))
-    negative = negative_stock(after)
+    negative = list_negative_stock(after, target)
     if negative:
-        raise StockGuardError(negative)
+        raise StockGuardError(target.path("negative_stock"), negative)
     target.replace("stocks", after.select(*PAIR, F.col("quantity").cast("int")))
     return report
 

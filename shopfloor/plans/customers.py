@@ -112,8 +112,12 @@ def customer_order_dates(data: RetailData, n: int = 10) -> DataFrame:
 
 
 def customers_with_orders(data: RetailData) -> DataFrame:
-    """Customers with at least one order."""
-    return data.customers.join(data.customer_orders, "customer_id", "left_semi").select(
+    """Customers with at least one order.
+
+    Orders are reduced to their customers first, so an account with very many costs one row.
+    """
+    buyers = data.customer_orders.select("customer_id").distinct()
+    return data.customers.join(buyers, "customer_id", "left_semi").select(
         "customer_id", joined_name().alias("customer_name")
     )
 

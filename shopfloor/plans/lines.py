@@ -20,6 +20,16 @@ def unique_items(data: RetailData) -> DataFrame:
     return data.order_items.repartition("order_id").dropDuplicates()
 
 
+def lines_of(data: RetailData, orders: DataFrame) -> RetailData:
+    """``data`` with only ``orders`` and their lines, for reports on part of the orders.
+
+    The semi-join drops the other lines before anything is computed from them; with few orders
+    Spark sends these, or a filter made of them, to the scan of the lines.
+    """
+    lines = data.order_items.join(orders.select("order_id"), "order_id", "left_semi")
+    return data.with_tables(customer_orders=orders, order_items=lines.select(*data.order_items.columns))
+
+
 def item_values(data: RetailData) -> DataFrame:
     """Unique order lines with their ``net`` and ``gross`` values."""
     return unique_items(data).withColumn("net", net_amount()).withColumn("gross", gross_amount())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import rules
 from shopfloor.functions.expressions import in_year, is_blank, joined_name, money18
-from shopfloor.plans.lines import SALES_LINES_SQL, order_sales
+from shopfloor.plans.lines import SALES_LINES_SQL, lines_of, order_sales
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -52,9 +52,9 @@ def staff_levels(data: RetailData) -> DataFrame:
 
 def staff_yearly_sales(data: RetailData, year: int = 2017) -> DataFrame:
     """Each staff member's net sales in one year, in cents; NULL without sales."""
+    orders = data.customer_orders.where(in_year("order_date", year) & F.col("staff_id").isNotNull())
     sales = (
-        order_sales(data)
-        .where(in_year("order_date", year) & F.col("staff_id").isNotNull())
+        order_sales(lines_of(data, orders))
         .groupBy("staff_id")
         .agg(F.sum("net_total").alias("_net"))
     )
@@ -77,9 +77,9 @@ def staff_bonuses(
 
     Rate and amount use the unrounded total; amounts are then rounded to cents.
     """
+    orders = data.customer_orders.where(F.col("order_date").between(F.lit(start), F.lit(end)))
     sales = (
-        order_sales(data)
-        .where(F.col("order_date").between(F.lit(start), F.lit(end)))
+        order_sales(lines_of(data, orders))
         .groupBy("staff_id")
         .agg(F.sum("net_total").alias("_net"))
     )

@@ -27,7 +27,7 @@ RETAIL = (
 
 def duck_rows(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in RETAIL:
+    for name in (*RETAIL, "restock_history"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

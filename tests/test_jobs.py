@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.jobs import catalogue, changes, intake, integrity, layout, stock
-from shopfloor.sources.schemas import FOREIGN_KEYS, KEYS, RETAIL_TABLES
+from shopfloor.sources.schemas import FOREIGN_KEYS, KEYS, RETAIL_TABLES, SCHEMAS
 from shopfloor.sources.store import TableFolder
 from shopfloor.sources.tables import RetailData
 
@@ -115,6 +116,30 @@ def test_restock_products(spark, data_root, folder, scratch):
     assert written == final
 
 
+def _small_chain(spark, stock, lines):
+    """Made-up tables: ``stock`` per product in store 1, and one order with ``lines``."""
+    return RetailData.of(
+        spark,
+        stocks=spark.createDataFrame([(1, p, q) for p, q in stock], SCHEMAS["stocks"]),
+        customer_orders=spark.createDataFrame([(1, None, 1, dt.date(2020, 1, 1), None, None, 1, None)], SCHEMAS["customer_orders"]),
+        order_items=spark.createDataFrame([(1, i, p, q, Decimal(1), Decimal(0)) for i, (p, q) in enumerate(lines, 1)], SCHEMAS["order_items"]),
+    )
+
+
+def test_accepted_consumption_writes_the_lowered_stock(spark, scratch):
+    target = TableFolder(spark, scratch)
+    stock.consume_stock(_small_chain(spark, [(1, 5), (2, 7), (3, None)], [(1, 5), (2, 3)]), target)
+    assert sorted((r["product_id"], r["quantity"]) for r in target.read("stocks").collect()) == [(1, 0), (2, 4), (3, None)]
+
+
+def test_rejected_consumption_lists_every_negative_row(spark, scratch):
+    target = TableFolder(spark, scratch)
+    with pytest.raises(intake.StockGuardError, match="25 stock rows") as error:
+        stock.consume_stock(_small_chain(spark, [(p, 1) for p in range(25)], [(p, 2) for p in range(25)]), target)
+    assert {r["product_id"] for r in spark.read.parquet(error.value.table).collect()} == set(range(25))
+    assert not _exists(spark, target.path("stocks"))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_consume_stock(spark, data_root, folder, scratch):
     target = TableFolder(spark, scratch)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from shopfloor.plans import customers, inventory, products, sales, staff
+from shopfloor.plans import customers, inventory, products, requests, sales, staff
 from shopfloor.sources.tables import RetailData
 
 CASES = [
@@ -76,6 +76,9 @@ CASES = [
     (sales.shipping_cost, sales.SHIPPING_COST_SQL),
     (sales.bulk_discount, sales.BULK_DISCOUNT_SQL),
     (sales.late_shipments, sales.LATE_SHIPMENTS_SQL),
+    (requests.restock_running_totals, requests.RESTOCK_RUNNING_TOTALS_SQL),
+    (requests.allocate_stock, requests.ALLOCATE_STOCK_SQL),
+    (requests.products_bought_together, requests.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (inventory.stock_value_per_store, inventory.STOCK_VALUE_PER_STORE_SQL),
     (staff.inactive_staff, staff.INACTIVE_STAFF_SQL),
     (staff.staff_with_manager, staff.STAFF_WITH_MANAGER_SQL),

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.functions.expressions import contains_ci, ends_with_ci
 from shopfloor.functions import rules
 from shopfloor.jobs.stock import replenish
 from shopfloor.plans import customers, inventory, products
@@ -158,3 +159,14 @@ def test_scale_settings_grow_with_the_input():
     small, big = scale_conf(10 << 30), scale_conf(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_search_text_is_taken_as_text(spark):
+    """Made-up names: a backslash is text in searches; view suffixes hold no wildcards."""
+    names = spark.createDataFrame([("a\\b",), ("ab",), ("x , AA",), ("x , _A",)], "n string")
+    def found(condition):
+        return [r["n"] for r in names.where(condition).collect()]
+
+    assert found(contains_ci("n", "A\\b")) == ["a\\b"]
+    assert found(contains_ci("n", "a_b")) == ["a\\b"]
+    assert found(ends_with_ci("n", " , _a")) == ["x , _A"]
