@@ -29,7 +29,7 @@ from shopfloor.llm.common import encoded, read_table, store, unused_name
 WINDOW_WORDS = 20
 GRAM_WORDS = 3
 #: Words of the corpus per bucket; a bucket's task holds about three times as many.
-BUCKET_WORDS = 1_000_000
+BUCKET_WORDS = 300_000
 #: Text that a task works on at a time while cutting stretches.
 CHUNK_BYTES = 2 << 20
 
