@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Different stretches that a worker remembers, about 200 bytes each.
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
