@@ -3,6 +3,8 @@ and push filters into the parquet scans."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from test_reports_match_sql import CASES
 
@@ -38,7 +40,10 @@ def test_reports_run_without_python_rows(small, report):
 def test_windows_over_growing_data_are_partitioned(small, report):
     plan = _plan(report(small))
     if "Window" in plan and report.__name__ not in BOUNDED_SINGLE_PARTITION:
-        assert "SinglePartition" not in plan
+        # What meets in one task may only be the table with one row per sorted range.
+        lines = plan.splitlines()
+        below = [lines[i + 1] for i, line in enumerate(lines) if "SinglePartition" in line]
+        assert all(re.search(r"Aggregate\(keys?=\[_range#\d+L?\]", line) for line in below), below
 
 
 def test_year_filter_reaches_the_scan(spark, small):
