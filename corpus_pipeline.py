@@ -13,21 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.llm import mixing, packing, quality, simhash, substring
-from shopfloor.llm.common import read_table, store
+from shopfloor.llm.common import limit_batches, read_table, store
+
+#: Encoded words that a worker keeps while packing: the workers have served all earlier stages by
+#: then and hold memory from those.
+REMEMBERED_WORDS = 150_000
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the voting rules find good."""
+    limit_batches(spark)
     return quality.keep_good(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose fingerprints are linked."""
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that an earlier one holds."""
+    limit_batches(spark)
     return substring.drop_repeated_passages(docs)
 
 
@@ -38,7 +45,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents with their places in training sequences."""
-    return packing.pack_documents(docs)
+    limit_batches(spark)
+    return packing.pack_documents(docs, remembered=REMEMBERED_WORDS)
 
 
 STAGES = [

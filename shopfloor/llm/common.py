@@ -13,6 +13,8 @@ from shopfloor.session import new_output_dir
 # Words are runs of anything but the six ASCII white-space characters. ``bytes.split()`` cuts at
 # exactly these, so Python code splits the UTF-8 form and SQL code uses this pattern.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Rows sent to a Python worker at a time, see :func:`limit_batches`.
+BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send at most BATCH_BYTES of rows at a time to Python workers.
+
+    The default suits narrow rows; with whole texts, every task would hold tens of megabytes several
+    times over, in Spark and in its Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the cluster's shared folder and read it from there.
 

@@ -9,7 +9,7 @@ earlier tasks hold, so no length, however frequent, is gathered anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from shopfloor.llm.common import encoded, read_table, store
 from shopfloor.llm.packing_plan import plan_bins
-from shopfloor.llm.tokens import encoder, share_tokenizer, tokenizer_path
+from shopfloor.llm.tokens import REMEMBERED, encoder, share_tokenizer, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 #: Token that ends every document.
@@ -29,19 +29,19 @@ END_ID = 0
 _TEXTS = 200
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The token ids of every document, cut into pieces of at most ``sequence_tokens``.
+_PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_NUMBER_FIELDS = [T.StructField("task", T.LongType()), T.StructField("number", T.LongType())]
 
-    Reads ``doc_id`` and ``text`` (NULL: empty); ``tokenizer`` is the tokenizer's file. Returns
-    ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit numbers). Each document ends with one end token, so every row of
-    ``docs`` gives at least one piece.
-    """
-    shared = share_tokenizer(docs.sparkSession.sparkContext, tokenizer or tokenizer_path())
+Batches = Iterator[pa.RecordBatch]
+
+
+def _cutter(spark: SparkSession, tokenizer: str | None, sequence_tokens: int, remembered: int = REMEMBERED) -> Callable[[Batches], Batches]:
+    """A function from batches of documents to batches of their pieces."""
+    shared = share_tokenizer(spark.sparkContext, tokenizer or tokenizer_path())
     end, width = np.array([END_ID], dtype="<u4").tobytes(), 4 * sequence_tokens
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value)
+    def run(batches: Batches) -> Batches:
+        encode = encoder(shared.value, remembered)
         names = ["doc_id", "piece", "start", "length", "ids"]
         for whole in batches:
             for at in range(0, whole.num_rows, _TEXTS):
@@ -55,13 +55,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence_tokens:
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), types)], names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return run
 
 
-def _numbered(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` with their task and their number among the task's pieces of equal length."""
+def _counter(capacity: int) -> Callable[[Batches], Batches]:
+    """Adds to pieces their task and their number among the task's pieces of equal length."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             length = batch.column("length").to_numpy(zero_copy_only=False)
@@ -73,7 +73,28 @@ def _numbered(pieces: DataFrame, capacity: int) -> DataFrame:
             seen += np.bincount(length, minlength=capacity + 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), task)), pa.array(number)], [*batch.schema.names, "task", "number"])
 
-    return pieces.mapInArrow(run, T.StructType([*pieces.schema.fields, T.StructField("task", T.LongType()), T.StructField("number", T.LongType())]))
+    return run
+
+
+def _ids_and_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
+def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The token ids of every document, cut into pieces of at most ``sequence_tokens``.
+
+    Reads ``doc_id`` and ``text`` (NULL: empty); ``tokenizer`` is the tokenizer's file. Returns
+    ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
+    (little-endian unsigned 32-bit numbers). Each document ends with one end token, so every row of
+    ``docs`` gives at least one piece.
+    """
+    return _ids_and_texts(docs).mapInArrow(_cutter(docs.sparkSession, tokenizer, sequence_tokens), _PIECE_FIELDS)
+
+
+def _numbered_pieces(docs: DataFrame, tokenizer: str | None, sequence_tokens: int, remembered: int = REMEMBERED) -> DataFrame:
+    """:func:`token_pieces`, numbered by the same Python worker that cuts them."""
+    cut, count = _cutter(docs.sparkSession, tokenizer, sequence_tokens, remembered), _counter(sequence_tokens)
+    return _ids_and_texts(docs).mapInArrow(lambda batches: count(cut(batches)), f"{_PIECE_FIELDS}, task bigint, number bigint")
 
 
 def _places(histogram: dict[int, int], capacity: int):
@@ -101,6 +122,18 @@ def _places(histogram: dict[int, int], capacity: int):
     return place
 
 
+def _placed(numbered: DataFrame, capacity: int) -> DataFrame:
+    """Stores numbered pieces, plans their sequences, and puts places where the numbers were."""
+    numbered = store(numbered, "pieces")
+    counts = numbered.groupBy("task", "length").agg(F.count("*").alias("n"))
+    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = _places(histogram, capacity)(F.col("length"), F.col("number") + F.col("before"))
+    kept = [c for c in numbered.columns if c not in ("task", "number")]
+    return numbered.join(before, ["task", "length"]).withColumn("place", place).select(*kept, "place.*")
+
+
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a place in a sequence: adds ``sequence_id`` and ``offset``.
 
@@ -108,21 +141,20 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     ``number`` or like the two added ones. The pieces of a sequence follow each other from offset 0
     without gaps. An empty table gives an empty table.
     """
-    numbered = store(_numbered(pieces, sequence_tokens), "pieces")
-    counts = numbered.groupBy("task", "length").agg(F.count("*").alias("n"))
-    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    place = _places(histogram, sequence_tokens)(F.col("length"), F.col("number") + F.col("before"))
-    return numbered.join(before, ["task", "length"]).withColumn("place", place).select(*pieces.columns, "place.*")
+    fields = T.StructType([*pieces.schema.fields, *_NUMBER_FIELDS])
+    return _placed(pieces.mapInArrow(_counter(sequence_tokens), fields), sequence_tokens)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise ``docs`` and pack them; see :func:`token_pieces` and :func:`pack` for the columns."""
-    return pack(token_pieces(docs, tokenizer, sequence_tokens), sequence_tokens)
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
+    """Tokenise ``docs`` and pack them; see :func:`token_pieces` and :func:`pack` for the columns.
+
+    ``remembered`` is how many encoded words a worker keeps: fewer take less memory and more time.
+    """
+    return _placed(_numbered_pieces(docs, tokenizer, sequence_tokens, remembered), sequence_tokens)
 
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with a checksum of its ids and its place in a sequence."""
-    pieces = token_pieces(read_table(spark, folder, "documents"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = _numbered_pieces(read_table(spark, folder, "documents"), None, SEQUENCE_TOKENS)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "number")
+    return _placed(digests, SEQUENCE_TOKENS)

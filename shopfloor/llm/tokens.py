@@ -30,10 +30,11 @@ def share_tokenizer(context: SparkContext, path: str) -> Broadcast:
         return context.broadcast({"model": file.read()})
 
 
-def encoder(held: dict) -> Callable[[Iterable[bytes]], Iterable[bytes]]:
+def encoder(held: dict, remembered: int = REMEMBERED) -> Callable[[Iterable[bytes]], Iterable[bytes]]:
     """A function from UTF-8 texts to their token ids as little-endian unsigned 32-bit numbers.
 
     ``held`` is the value of :func:`share_tokenizer`; the encoder and what it learns stay there.
+    Beyond ``remembered`` stretches it starts to learn anew, which costs time but changes no ids.
     """
     if "encode" in held:
         return held["encode"]
@@ -42,7 +43,7 @@ def encoder(held: dict) -> Callable[[Iterable[bytes]], Iterable[bytes]]:
 
     def encode(texts: Iterable[bytes]) -> Iterable[bytes]:
         split = [text.split() for text in texts]
-        if len(known) > REMEMBERED:
+        if len(known) > remembered:
             known.clear()
         new = list(set().union(*split).difference(known))
         for at in range(0, len(new), 10_000):
