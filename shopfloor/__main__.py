@@ -2,17 +2,21 @@
 
     python -m shopfloor list
     python -m shopfloor run high_value_customers /data/retail /data/reports/high_value
+    python -m shopfloor run search_products /data/retail /data/found --set name=lamp --set max_price=80
 
 ``run`` reads the tables in the input folder (``<name>.parquet`` each), runs the named report or
-job with its default parameters and writes the result as parquet to the output folder, which
-must not exist yet. Spark settings come from ``spark-submit`` or the usual configuration files.
+job and writes the result as parquet to the output folder, which must not exist yet. ``--set``
+gives a report's parameter a value: a JSON value (``5``, ``[5, 8]``, ``null`` for no filter) or plain
+text. Other parameters keep their defaults. Spark settings come from ``spark-submit`` or the usual configuration files.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,13 +25,13 @@ Runner = Callable[[SparkSession, str], DataFrame]
 
 def runners() -> dict[str, Runner]:
     """Every ``run_<name>`` function of the report, job and stream modules, by name."""
-    from shopfloor.jobs import catalogue, changes, intake, integrity, layout, stock
+    from shopfloor.jobs import calls, catalogue, changes, intake, integrity, layout, stock
     from shopfloor.plans import customers, inventory, products, requests, sales, staff
     from shopfloor.streaming import jobs as streams
 
     found: dict[str, Runner] = {}
     modules = (customers, products, sales, staff, inventory, requests)
-    modules += (intake, stock, catalogue, changes, integrity, layout, streams)
+    modules += (calls, intake, stock, catalogue, changes, integrity, layout, streams)
     for module in modules:
         for attr in dir(module):
             if attr.startswith("run_"):
@@ -35,6 +39,17 @@ def runners() -> dict[str, Runner]:
     return found
 
 
+def parameter(setting: str) -> tuple[str, object]:
+    """Name and value of a ``name=value`` setting."""
+    name, given, value = setting.partition("=")
+    if not given:
+        raise argparse.ArgumentTypeError(f"expected name=value, found {setting!r}")
+    try:
+        return name, json.loads(value, parse_float=Decimal)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m shopfloor", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("tables", help="folder holding <table>.parquet inputs")
     run.add_argument("output", help="folder to write the result to; must not exist yet")
+    run.add_argument("--set", dest="settings", metavar="NAME=VALUE", type=parameter, action="append", default=[])
     args = parser.parse_args(argv)
 
     found = runners()
@@ -53,10 +69,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in found:
         print(f"unknown report or job: {args.name}", file=sys.stderr)
         return 2
+    settings, known = dict(args.settings), getattr(found[args.name], "parameters", [])
+    if unknown := sorted(set(settings) - set(known)):
+        print(f"{args.name} has no parameter {', '.join(unknown)}; it has: {', '.join(known) or 'none'}", file=sys.stderr)
+        return 2
     from shopfloor.session import build_session
 
-    spark = build_session(app_name=f"shopfloor-{args.name}")
-    found[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    spark = SparkSession.getActiveSession() or build_session(app_name=f"shopfloor-{args.name}")
+    found[args.name](spark, args.tables, **settings).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shopfloor.plans.customers import customer_info
+from shopfloor.plans.customers import customer_info, customer_yearly_summary
 from shopfloor.plans.products import product_list
 from shopfloor.sources.schemas import RETAIL_TABLES
 from shopfloor.sources.tables import RetailData
@@ -41,21 +41,28 @@ SQL_FUNCTIONS = (
            JOIN categories c ON p.category_id = c.category_id
            WHERE p.list_price BETWEEN low AND high
     """,
+    """
+    CREATE OR REPLACE TEMPORARY FUNCTION customer_yearly_summary(customer BIGINT)
+    RETURNS TABLE (OrderYear INT, TotalOrders INT, TotalSpent DECIMAL(18,2), AvgOrderValue DECIMAL(18,2))
+    RETURN SELECT OrderYear, TotalOrders, TotalSpent, AvgOrderValue
+           FROM customer_years WHERE customer_id = customer
+    """,
 )
 
 
 def register_views(data: RetailData) -> None:
-    """Temp views: every retail table under its name, plus ``product_list`` and
-    ``customer_info``."""
+    """Temp views: every retail table under its name, plus ``product_list``,
+    ``customer_info`` and ``customer_years`` (orders and spend per customer and year)."""
     for name in RETAIL_TABLES:
         data[name].createOrReplaceTempView(name)
     product_list(data).createOrReplaceTempView("product_list")
     customer_info(data).createOrReplaceTempView("customer_info")
+    customer_yearly_summary(data).createOrReplaceTempView("customer_years")
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Define ``calculate_shipping``, ``calculate_bulk_discount`` and the table function
-    ``products_by_price_range`` for this session. The table function reads the views
-    ``products``, ``brands`` and ``categories`` (see :func:`register_views`)."""
+    """Define ``calculate_shipping``, ``calculate_bulk_discount`` and the table functions
+    ``products_by_price_range`` and ``customer_yearly_summary`` for this session. The table functions
+    read the views that :func:`register_views` makes, so call that first."""
     for statement in SQL_FUNCTIONS:
         spark.sql(statement)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions import rules
 from shopfloor.functions.expressions import in_year, is_blank, joined_name, money18
 from shopfloor.plans.lines import SALES_LINES_SQL, lines_of, order_sales
+from shopfloor.session import new_output_dir
+from shopfloor.sources.store import TableFolder
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -97,6 +99,53 @@ def staff_bonuses(
     )
 
 
+def teams(data: RetailData) -> DataFrame:
+    """Every staff member (``lead``) with each ``member`` of the team: themselves and all below them.
+
+    Levels are covered in doubling steps, so a hierarchy of a thousand levels takes ten. Each step is
+    written to the shared folder. Managers who form a circle share one team; a manager who is not on
+    the staff leads nobody.
+    """
+    staff = data.staffs.where(F.col("staff_id").isNotNull()).select("staff_id", "manager_id").distinct()
+    known = staff.select(F.col("staff_id").alias("manager_id")).distinct()
+    steps = TableFolder(data.spark, new_output_dir(data.spark, "teams"))
+
+    def written(name: str, pairs: DataFrame) -> DataFrame:
+        steps.replace(name, pairs.distinct())
+        return steps.read(name)
+
+    # ``far`` holds the managers exactly 1, 2, 4, ... levels up, ``near`` all leads below that level.
+    far = written("far_0", staff.join(known, "manager_id").select(F.col("manager_id").alias("lead"), F.col("staff_id").alias("member")))
+    near = written("near_0", staff.select(F.col("staff_id").alias("lead"), F.col("staff_id").alias("member")))
+    size, before, step = near.count(), 0, 0
+    while size > before:
+        step += 1
+        up = far.select(F.col("lead").alias("via"), "member")
+        near = written(f"near_{step}", near.union(up.join(near.withColumnRenamed("member", "via"), "via").select("lead", "member")))
+        far = written(f"far_{step}", up.join(far.withColumnRenamed("member", "via"), "via").select("lead", "member"))
+        size, before = near.count(), size
+    return near
+
+
+def manager_team_sales(data: RetailData) -> DataFrame:
+    """Size and net sales of each staff member's team, through every level below them, in cents.
+
+    Orders are summed per seller first, so a team adds up one row per member.
+    """
+    sales = order_sales(data).where(F.col("staff_id").isNotNull()).groupBy(F.col("staff_id").alias("member")).agg(F.sum("net_total").alias("_net"))
+    per_team = (
+        teams(data)
+        .join(sales, "member", "left")
+        .groupBy(F.col("lead").alias("staff_id"))
+        .agg(F.count(F.lit(1)).alias("team_size"), F.sum("_net").alias("_net"))
+    )
+    total = F.coalesce(money18("_net"), F.lit(0).cast("decimal(18,2)"))
+    return data.staffs.select("staff_id").join(per_team, "staff_id", "left").select(
+        "staff_id", F.coalesce("team_size", F.lit(1)).alias("team_size"), total.alias("team_sales")
+    )
+
+
+run_manager_team_sales = at_folder(manager_team_sales)
 run_inactive_staff = at_folder(inactive_staff)
 run_staff_with_manager = at_folder(staff_with_manager)
 run_orders_per_staff = at_folder(orders_per_staff)
@@ -143,3 +192,16 @@ SELECT staff_id, full_name, CAST(round(s, 2) AS DECIMAL(18,2)) AS total_sales, r
        CAST(round(s * rate, 2) AS DECIMAL(18,2)) AS bonus_amount
 FROM r
 """
+
+MANAGER_TEAM_SALES_SQL = SALES_LINES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """,
+teams(lead, member) AS (
+  SELECT staff_id, staff_id FROM staffs
+  UNION
+  SELECT t.lead, s.staff_id FROM teams t JOIN staffs s ON s.manager_id = t.member),
+sold AS (SELECT staff_id, SUM(net) AS net FROM lines GROUP BY staff_id),
+totals AS (SELECT lead, COUNT(*) AS team_size, SUM(net) AS net
+           FROM teams LEFT JOIN sold ON sold.staff_id = member WHERE lead IS NOT NULL GROUP BY lead)
+SELECT s.staff_id, COALESCE(team_size, 1) AS team_size,
+       CAST(round(COALESCE(net, 0), 2) AS DECIMAL(18,2)) AS team_sales
+FROM staffs s LEFT JOIN totals ON lead = s.staff_id
+"""

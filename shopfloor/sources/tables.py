@@ -7,6 +7,7 @@ DataFrames directly.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,14 +69,16 @@ class RetailData:
 def at_folder(fn: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """Turn a report over :class:`RetailData` into a runner of ``(spark, folder)``.
 
-    The runner reads the tables in ``folder`` and applies the report with its default parameters.
+    The runner reads the tables in ``folder`` and applies the report with its default parameters,
+    or with those given by keyword; ``parameters`` on the runner names them.
     """
 
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(RetailData.from_folder(spark, folder))
+    def run(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+        return fn(RetailData.from_folder(spark, folder), **parameters)
 
     run.__name__ = f"run_{fn.__name__}"
     run.__qualname__ = run.__name__
     run.__doc__ = f"Run ``{fn.__name__}`` with default parameters over the tables in a folder."
     run.__module__ = fn.__module__
+    run.parameters = list(inspect.signature(fn).parameters)[1:]
     return run

@@ -86,6 +86,7 @@ CASES = [
     (staff.staff_in_store_or_no_phone, staff.STAFF_IN_STORE_OR_NO_PHONE_SQL),
     (staff.staff_levels, staff.STAFF_LEVELS_SQL),
     (staff.staff_yearly_sales, staff.STAFF_YEARLY_SALES_SQL),
+    (staff.manager_team_sales, staff.MANAGER_TEAM_SALES_SQL),
     (staff.staff_bonuses, staff.STAFF_BONUSES_SQL),
     (inventory.price_per_stock_unit, inventory.PRICE_PER_STOCK_UNIT_SQL),
     (inventory.product_availability, inventory.PRODUCT_AVAILABILITY_SQL),

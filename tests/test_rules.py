@@ -12,6 +12,7 @@ from shopfloor.functions.expressions import contains_ci, ends_with_ci
 from shopfloor.functions import rules
 from shopfloor.jobs.stock import replenish
 from shopfloor.plans import customers, inventory, products
+from shopfloor.plans.staff import teams
 from shopfloor.sources.tables import RetailData
 
 
@@ -170,3 +171,11 @@ def test_search_text_is_taken_as_text(spark):
     assert found(contains_ci("n", "A\\b")) == ["a\\b"]
     assert found(contains_ci("n", "a_b")) == ["a\\b"]
     assert found(ends_with_ci("n", " , _a")) == ["x , _A"]
+
+
+def test_teams_follow_chains_and_circles(spark):
+    # 1 leads 2 leads 3 ... leads 9; 20, 21 and 22 manage each other in a circle, 23 is below them.
+    chain = [(i, i - 1 if i > 1 else None) for i in range(1, 10)]
+    staff = spark.createDataFrame([*chain, (20, 22), (21, 20), (22, 21), (23, 20), (30, 99)], "staff_id bigint, manager_id bigint")
+    sizes = {r.lead: r["count"] for r in teams(RetailData.of(spark, staffs=staff)).groupBy("lead").count().collect()}
+    assert sizes == {**{i: 10 - i for i in range(1, 10)}, 20: 4, 21: 4, 22: 4, 23: 1, 30: 1}
