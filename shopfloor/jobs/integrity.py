@@ -10,7 +10,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,62 +109,61 @@ def _same_schema(found: T.StructType, declared: T.StructType) -> bool:
     ]
 
 
-def split_clean(table: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Drop exact repeats (counting them in ``_copies``) and mark the rows to quarantine.
+def conflicting_keys(table: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Keys without NULLs that two or more different rows share; exact repeats do not count.
 
-    A row is quarantined when a key column is NULL ('null key') or another, different row has
-    the same key ('conflicting key'). Key groups are counted by aggregation and joined back, so
-    a key held by very many rows is counted map-side, and the join is split by adaptive skew
-    handling.
+    Only keys and row hashes are shuffled, after a partial aggregate, so a key with very many rows
+    costs one row per task.
     """
-    # Each distinct row once, with the number of copies read (partial aggregation collapses
-    # repeats before the shuffle).
-    distinct_rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    per_key = (
-        distinct_rows.where(~any_null)
+    # A NULL leaves Spark's hash as it was, so each column goes in with whether it is NULL.
+    row = F.xxhash64(*[part for c in table.columns for part in (F.col(c), F.col(c).isNull())])
+    return (
+        table.dropna(subset=list(cols))
+        .select(*cols, row.alias("_row"))
         .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_variants"))
-        .where(F.col("_variants") > 1)
+        .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+        .where("_first <> _last")
+        .select(*cols)
     )
-    marked = distinct_rows.join(per_key, list(cols), "left")
-    reason = F.when(any_null, "null key").when(F.col("_variants").isNotNull(), "conflicting key")
-    return marked.select(*table.columns, "_copies", reason.alias("quarantine_reason"))
 
 
 def load_table(spark: SparkSession, source: str, name: str, target: TableFolder) -> dict:
     """Load one raw table: check its schema, write clean rows and quarantined rows, count them.
 
-    The marked rows are persisted (memory, then local disk) for the two writes and the count;
-    if an executor is lost, its blocks are recomputed from the same files.
+    A row is quarantined when a key column is NULL ('null key') or another, different row has the
+    same key ('conflicting key'). The conflicting keys, few as a rule, are written to the shared
+    folder first; the table is then shuffled once, to drop exact repeats. Row counts come from the
+    files' footers.
     """
     raw = spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
-    declared = SCHEMAS[name]
+    declared, cols = SCHEMAS[name], KEYS[name]
     if not _same_schema(raw.schema, declared):
         raise SchemaMismatchError(
             f"{name}: found {raw.schema.simpleString()}, declared {declared.simpleString()}"
         )
-    marked = split_clean(raw, KEYS[name]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reason = F.col("quarantine_reason")
-        target.replace(
-            name, marked.where(reason.isNull()).drop("quarantine_reason", "_copies")
-        )
-        target.replace(f"quarantine/{name}", marked.where(reason.isNotNull()).drop("_copies"))
-        counts = marked.agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count(reason).alias("quarantined"),
-        ).first()
-    finally:
-        marked.unpersist()
-    rows_read = counts["rows_read"]
+    keys = TableFolder(spark, new_output_dir(spark, f"conflicts_{name}"))
+    keys.replace("keys", conflicting_keys(raw, cols))
+    conflicts = spark.read.parquet(keys.path("keys"))
+    keyed = raw.dropna(subset=list(cols))
+    no_key = raw.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
+    target.replace(name, keyed.join(conflicts, list(cols), "left_anti").select(*raw.columns).distinct())
+    conflicting = keyed.join(conflicts, list(cols), "left_semi").select(*raw.columns)
+    target.replace(
+        f"quarantine/{name}",
+        no_key.distinct()
+        .withColumn("quarantine_reason", F.lit("null key"))
+        .unionByName(conflicting.distinct().withColumn("quarantine_reason", F.lit("conflicting key"))),
+    )
+    read, written, quarantined = (
+        table.count()
+        for table in (raw, *(spark.read.parquet(target.path(n)) for n in (name, f"quarantine/{name}")))
+    )
     return {
         "table_name": name,
-        "rows_read": rows_read,
-        "duplicates_dropped": rows_read - counts["distinct_rows"],
-        "rows_quarantined": counts["quarantined"],
-        "rows_written": counts["distinct_rows"] - counts["quarantined"],
+        "rows_read": read,
+        "duplicates_dropped": read - written - quarantined,
+        "rows_quarantined": quarantined,
+        "rows_written": written,
     }
 
 

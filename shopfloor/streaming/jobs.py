@@ -131,6 +131,48 @@ def current_stock(stocks: DataFrame, target: TableFolder) -> DataFrame:
     )
 
 
+def start_restocking(
+    spark: SparkSession,
+    source: str,
+    stocks: DataFrame,
+    target: TableFolder,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Raise stock by arriving restock requests and report each request's outcome.
+
+    ``stocks`` is the stock before the first request. Each batch writes its outcomes to
+    ``restock_outcomes/batch_id=<id>`` ('Updated', or 'Failed' if the store does not stock the
+    product) and what it adds per store and product to ``restock_ledger/batch_id=<id>``. A batch that
+    is repeated after a restart replaces both, so every request counts once. The table ``stocks``
+    below ``target`` is rewritten after each batch.
+    """
+    requests = _file_stream(spark, "restock_requests", source, files_per_batch)
+    stocked = stocks.select(*PAIR, F.lit("Updated").alias("status")).distinct()
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        outcomes = target.folder(f"restock_outcomes/batch_id={batch_id}")
+        status = F.coalesce("status", F.lit("Failed")).alias("status")
+        batch.join(stocked, PAIR, "left").select(*batch.columns, status).write.mode("overwrite").parquet(outcomes)
+        added = spark.read.parquet(outcomes).where("status = 'Updated'").groupBy(*PAIR).agg(
+            F.sum("quantity").alias("added"), F.count_if(F.col("quantity").isNull()).alias("unknown")
+        )
+        added.write.mode("overwrite").parquet(target.folder(f"restock_ledger/batch_id={batch_id}"))
+        target.replace("stocks", restocked(stocks, target))
+
+    return _run(requests.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), available_now)
+
+
+def restocked(stocks: DataFrame, target: TableFolder) -> DataFrame:
+    """Stock after every recorded restock batch; NULL if it or any requested quantity is NULL."""
+    ledger = stocks.sparkSession.read.schema("store_id bigint, product_id bigint, added bigint, unknown bigint")
+    added = ledger.parquet(target.folder("restock_ledger")).groupBy(*PAIR).agg(F.sum("added").alias("added"), F.sum("unknown").alias("unknown"))
+    total = F.col("quantity").cast("bigint") + F.coalesce("added", F.lit(0))
+    known = F.coalesce("unknown", F.lit(0)) == 0
+    return stocks.join(added, PAIR, "left").select(*PAIR, F.when(known, total).alias("quantity"))
+
+
 def single_file_source(folder: str, name: str) -> str:
     """A path pattern that matches exactly the file ``<folder>/<name>.parquet``.
 
@@ -174,3 +216,13 @@ def run_stream_stock_consumption(spark: SparkSession, folder: str) -> DataFrame:
     ).awaitTermination()
     # Quantities after consumption are bigint, wider than the stored stock column.
     return spark.read.parquet(target.path("stocks"))
+
+
+def run_stream_restock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the restock requests of ``folder`` into its stock until all are read."""
+    out = new_output_dir(spark, "restock_stream")
+    target = TableFolder(spark, out)
+    stocks = spark.read.schema(SCHEMAS["stocks"]).parquet(f"{folder.rstrip('/')}/stocks.parquet")
+    source = single_file_source(folder, "restock_requests")
+    start_restocking(spark, source, stocks, target, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(target.path("stocks"))

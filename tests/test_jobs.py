@@ -295,6 +295,23 @@ def test_load_retail_tables(spark, data_root, folder, scratch):
     assert target.read("order_items").count() == got["order_items"][3]
 
 
+def test_load_writes_clean_rows_and_quarantine_reasons(spark, scratch):
+    # Made up: an exact repeat, a key with two different rows that differ only in where a NULL stands,
+    # and two rows without a key.
+    rows = [(1, 1, 5), (1, 1, 5), (2, 7, 1), (2, 7, None), (None, 3, 4), (None, 3, 4), (3, None, 4), (4, 4, None)]
+    spark.createDataFrame(rows, SCHEMAS["stocks"]).write.parquet(f"{scratch}/raw/stocks.parquet")
+    target = TableFolder(spark, f"{scratch}/out")
+    summary = integrity.load_retail_tables(spark, f"{scratch}/raw", target, ("stocks",)).collect()
+    assert [tuple(row) for row in summary] == [("stocks", 8, 2, 4, 2)]
+    assert {tuple(row) for row in target.read("stocks").collect()} == {(1, 1, 5), (4, 4, None)}
+    assert {tuple(row) for row in spark.read.parquet(target.path("quarantine/stocks")).collect()} == {
+        (2, 7, 1, "conflicting key"),
+        (2, 7, None, "conflicting key"),
+        (None, 3, 4, "null key"),
+        (3, None, 4, "null key"),
+    }
+
+
 def test_load_refuses_a_file_with_other_types(spark, scratch):
     # Made-up file for the test: category ids stored as text.
     path = f"{scratch}/in"

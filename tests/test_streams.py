@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import brute
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.sources.schemas import SCHEMAS
@@ -31,8 +34,6 @@ def _stage(paths_dir, source_dir, names):
 
 
 def test_customer_log_resumes(spark, data_root, scratch):
-    import os
-
     staged, source = f"{scratch}/staged", f"{scratch}/source"
     os.makedirs(staged)
     os.makedirs(source)
@@ -53,8 +54,6 @@ def test_customer_log_resumes(spark, data_root, scratch):
 
 
 def test_order_audit_resumes(spark, data_root, scratch):
-    import os
-
     staged, source = f"{scratch}/staged", f"{scratch}/source"
     os.makedirs(staged)
     os.makedirs(source)
@@ -73,8 +72,6 @@ def test_order_audit_resumes(spark, data_root, scratch):
 
 
 def test_stock_consumption_resumes_and_counts_repeats_once(spark, data_root, scratch):
-    import os
-
     staged, source = f"{scratch}/staged", f"{scratch}/source"
     os.makedirs(staged)
     os.makedirs(source)
@@ -105,3 +102,28 @@ def test_stock_consumption_resumes_and_counts_repeats_once(spark, data_root, scr
     # The stock table rewritten after the last batch holds the same quantities.
     table = {(r["store_id"], r["product_id"]): r["quantity"] for r in spark.read.parquet(target.path("stocks")).collect()}
     assert table == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restocking_resumes_and_counts_each_request_once(spark, data_root, scratch, folder):
+    requests = pq.read_table(data_root / folder / "restock_requests.parquet")
+    os.makedirs(f"{scratch}/source")
+    stocks = spark.read.schema(SCHEMAS["stocks"]).parquet(f"{data_root}/{folder}/stocks.parquet")
+    target, third = TableFolder(spark, f"{scratch}/out"), requests.num_rows // 3 + 1
+    for part in range(3):  # the job stops after each file and starts again
+        pq.write_table(requests.slice(part * third, third), f"{scratch}/source/part-{part}.parquet")
+        jobs.start_restocking(spark, f"{scratch}/source", stocks, target, f"{scratch}/checkpoint").awaitTermination()
+    asked = {}
+    for row in requests.to_pylist():
+        asked.setdefault((row["store_id"], row["product_id"]), []).append(row["quantity"])
+    expected = []
+    for row in stocks.collect():
+        parts = [row.quantity, *asked.get((row.store_id, row.product_id), [])]
+        if None in (row.store_id, row.product_id):
+            parts = [row.quantity]
+        expected.append((row.store_id, row.product_id, None if None in parts else sum(parts)))
+    got = [tuple(row) for row in spark.read.parquet(target.path("stocks")).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    outcomes = spark.read.parquet(target.folder("restock_outcomes"))
+    assert outcomes.count() == requests.num_rows
+    assert {row.status for row in outcomes.select("status").distinct().collect()} == {"Updated", "Failed"}
