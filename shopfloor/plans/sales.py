@@ -256,41 +256,27 @@ def category_performance(data: RetailData) -> DataFrame:
     ).orderBy(F.col("_net").desc_nulls_last(), "category_name").drop("_net")
 
 
-# Grouping ids of the dashboard's grouping sets over (_month, staff_id, order_id, product_id):
-# a bit is set for each column the set does not group by.
-_BY_MONTH, _BY_STAFF_ORDER, _BY_PRODUCT = 0b0111, 0b1001, 0b1110
-
-
 def sales_dashboard(data: RetailData, status: int = 4) -> DataFrame:
     """Completed-order figures in three sections: months, staff and categories.
 
-    Section, Info1 (label), Info2 and Info3 (figures in cents). The completed lines are read,
-    de-duplicated and aggregated once, with grouping sets by month, by (staff, order) and by
-    product; the three sections are cut from that one aggregate, whose exchange Spark reuses.
+    Section, Info1 (label), Info2 and Info3 (figures in cents). Months and staff add up totals per
+    order, categories totals per product; both start from the same shuffle of the order lines.
     """
-    done = data.customer_orders.where(F.col("order_status") == status).select(
-        "order_id", month_label("order_date").alias("_month"), "staff_id"
-    )
-    lines = item_values(data).join(done, "order_id", "inner")
-    sets = lines.groupingSets(
-        [["_month"], ["staff_id", "order_id"], ["product_id"]],
-        "_month",
-        "staff_id",
-        "order_id",
-        "product_id",
-    ).agg(
-        F.sum("net").alias("_net"),
-        F.sum("quantity").alias("_units"),
-        F.grouping_id().alias("_set"),
-    )
-    monthly = sets.where(F.col("_set") == _BY_MONTH).select(
-        F.lit("Monthly Trends").alias("Section"),
-        F.col("_month").alias("Info1"),
-        money18("_net").alias("Info2"),
-        F.lit(None).cast("decimal(18,2)").alias("Info3"),
+    done = data.customer_orders.where(F.col("order_status") == status)
+    sold = order_sales(data.with_tables(customer_orders=done.select("order_id", "order_date", "staff_id")))
+    monthly = (
+        sold.groupBy(month_label("order_date").alias("Info1"))
+        .agg(F.sum("net_total").alias("_net"))
+        .select(
+            F.lit("Monthly Trends").alias("Section"),
+            "Info1",
+            money18("_net").alias("Info2"),
+            F.lit(None).cast("decimal(18,2)").alias("Info3"),
+        )
     )
     staff = (
-        sets.where(F.col("_set") == _BY_STAFF_ORDER)
+        sold.groupBy("staff_id", "order_id")
+        .agg(F.sum("net_total").alias("_net"))
         .groupBy("staff_id")
         .agg(F.count(F.lit(1)).alias("_orders"), F.sum("_net").alias("_net"))
         .join(data.staffs, "staff_id", "inner")
@@ -302,7 +288,10 @@ def sales_dashboard(data: RetailData, status: int = 4) -> DataFrame:
         )
     )
     category = (
-        sets.where(F.col("_set") == _BY_PRODUCT)
+        item_values(data)
+        .join(done.select("order_id"), "order_id", "inner")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("_units"), F.sum("net").alias("_net"))
         .join(data.products.select("product_id", "category_id"), "product_id", "inner")
         .join(data.categories, "category_id", "inner")
         .groupBy("category_name")
