@@ -5,8 +5,9 @@ linear scan finds the contiguous stretch with the highest sum: the article, wher
 tags few. How much a tag costs is learned from labelled pages: those that mark their article
 themselves. Tags that stand outside articles cost many words, tags common within cost almost nothing.
 
-Elements that are never article text wherever they stand (menus, forms, adverts, reader comments and
-the like, told by tag or by class, id and role) score nothing and are left out of the result.
+Elements that are not article text wherever they stand (menus, forms, adverts, reader comments and
+the like, told by tag or by class, id and role) score nothing and are left out of the result. A name
+can mislead, so an element stays if it holds an article or most of the page's words.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,16 +31,20 @@ WORDS_PER_UNIT = 6.0
 LEAST_COST = 0.02
 #: Log odds of tags that no labelled page holds.
 UNKNOWN_TAG = 0.3
+#: Open elements that are searched for the one that a tag closes; browsers nest no deeper either.
+DEEPEST = 512
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _RAW = "script|style|noscript|template|textarea|svg|iframe|object|math"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|</?[a-z][^<>]*\Z|[^<]+|<", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 _ARTICLE = {"article", "main"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LEFT_OUT = set("head title nav footer aside form button select menu dialog".split())
+#: Left out however many words they hold.
+_NEVER_TEXT = set("head title button select".split())
 #: Parts of class names, ids and roles that mark what is not article text.
 _LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -46,42 +52,125 @@ _LEFT_OUT_NAMES = set(
     "notice notices popup promo promoted promotion recommended related replies reply share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of readers' comments, which may well be longer than the article above them.
+_COMMENTS = set("comment comments replies reply".split())
+#: First parts of names that tell what an element has beside or within it, as in "has-sidebar".
+_HAVING = set("has no not with without".split())
 #: Left out too, but only outside the article, where they hold the site's name and not a heading.
 _PAGE_HEADER = {"header", "masthead"}
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def _open_element(tags: list[str], tag: str) -> int | None:
+    """Place of the innermost open element that an end tag closes."""
+    for at in range(len(tags) - 1, max(-1, len(tags) - 1 - DEEPEST), -1):
+        if tags[at] == tag:
+            return at
+        if tag in _INLINE and tags[at] not in _INLINE:
+            return None
+    return None
+
+
+def _left_out(tag: str, attributes: str, in_article: bool, in_main: bool) -> str:
+    """Why an element is to be left out: by its "tag", a "whole" name, a "part" of one, or as "comments"; else empty.
+
+    Names within articles are matched whole, as an article may have a section on related work. Ids
+    there are anchors made from headings, and say nothing.
+    """
     if tag in _ARTICLE or tag in ("html", "body"):
+        return ""
+    inside = in_article or in_main
+    if tag in _LEFT_OUT or (tag in _PAGE_HEADER and not inside):
+        return "tag"
+    if "=" not in attributes:
+        return ""
+    listed = _LEFT_OUT_NAMES if inside else _LEFT_OUT_NAMES | _PAGE_HEADER
+    names = {name for kind, *found in _NAMES.findall(attributes) if not in_article or kind.lower() != "id" for name in "".join(found).lower().split()}
+    if names & listed:
+        return "comments" if names & _COMMENTS else "whole"
+    parts = (re.split(r"[_\-]+", name) for name in names)
+    return "part" if not inside and any(x[0] not in _HAVING and not listed.isdisjoint(x) for x in parts) else ""
+
+
+class _Seen(NamedTuple):
+    """What a page held up to some place."""
+
+    parts: int = 0
+    #: Words outside links, so that a long menu does not pass for the text of the page.
+    words: int = 0
+    articles: int = 0
+    headings: int = 0
+
+
+def _stays(why: str, tag: str, around: int, begin: _Seen, end: _Seen, page: _Seen) -> bool:
+    """Whether an element holds the article after all; ``around`` counts articles that it stands in."""
+    articles = end.articles - begin.articles
+    if articles and not around:
+        return True
+    if tag in _NEVER_TEXT or 2 * (end.words - begin.words) <= page.words:
         return False
-    if tag in _LEFT_OUT or (tag in _PAGE_HEADER and not in_article):
+    if why == "part":
         return True
-    names = {part for found in _NAMES.findall(attributes) for part in re.split(r"[\s_\-]+", "".join(found).lower())} if "=" in attributes else set()
-    return bool(names & _LEFT_OUT_NAMES) or (not in_article and bool(names & _PAGE_HEADER))
+    titled = page.headings > end.headings - begin.headings
+    return page.articles == articles + around and not (why == "comments" and titled)
 
 
-def _parts(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Tags and texts in page order: (tag or "", text, whether inside an article).
+def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
+    """Tags and texts in page order: (tag or "", text, its number of words, whether inside an article).
 
     Left-out elements give their tags without their texts.
     """
-    skipping, depth, article = "", 0, 0
+    parts: list[tuple[str, str, int, bool]] = []
+    # Tags of open elements, and for those to be left out: why, articles around them, what was seen before.
+    tags: list[str] = []
+    marks: list[tuple[str, int, _Seen] | None] = []
+    marked: list[tuple[str, str, int, _Seen, _Seen]] = []
+    opened = dict.fromkeys(_ARTICLE, 0)
+    words = articles = headings = 0
+    in_link = inside = False
+
+    def end(at: int) -> None:
+        """End all open elements from the one at ``at``."""
+        for tag, mark in zip(tags[at:], marks[at:]):
+            if mark:
+                marked.append((mark[0], tag, *mark[1:], _Seen(len(parts), words, articles, headings)))
+        del tags[at:], marks[at:]
+
     for found in _TOKEN.finditer(html):
         tag = found["tag"]
         if tag is None:
-            if not skipping and (found[0][0] != "<" or len(found[0]) == 1):
-                yield "", found[0], article > 0
+            text = found[0]
+            if text[0] != "<" or len(text) == 1:
+                text = unescape(text) if "&" in text else text
+                count = len(text.split())
+                parts.append(("", text, count, inside))
+                if not in_link and "title" not in tags[-1:]:
+                    words += count
             continue
         tag, closing = tag.lower(), bool(found["close"])
+        if tag == "a" or tag not in _INLINE:
+            in_link = tag == "a" and not closing
+        if closing:
+            at = _open_element(tags, tag)
+            if at is not None:
+                end(at)
+        elif tag not in _VOID:
+            why = _left_out(tag, found["attributes"], opened["article"] > 0, opened["main"] > 0)
+            tags.append(tag)
+            marks.append((why, opened["article"], _Seen(len(parts), words, articles, headings)) if why else None)
+            headings += tag == "h1"
         if tag in _ARTICLE:
-            article = max(0, article + (-1 if closing else 1))
-        if skipping:
-            if tag == skipping:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipping = ""
-        elif not closing and tag not in _VOID and _left_out(tag, found["attributes"], article > 0):
-            skipping, depth = tag, 1
-        yield tag, "", article > 0 and tag not in _ARTICLE
+            opened[tag] = max(0, opened[tag] + (-1 if closing else 1))
+            articles += not closing
+            inside = any(opened.values())
+        parts.append((tag, "", 0, inside and tag not in _ARTICLE))
+    end(0)
+    page = _Seen(len(parts), words, articles, headings)
+    ends = {begin.parts: after.parts for why, tag, around, begin, after in marked if not _stays(why, tag, around, begin, after, page)}
+    until = 0
+    for i, part in enumerate(parts):
+        until = max(until, ends.get(i, 0))
+        if part[0] or i >= until:
+            yield part
 
 
 def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +178,7 @@ def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, list[int]] = {}
     for batch in batches:
         for html in encoded(batch, "html"):
-            for tag, _, inside in _parts(html.decode()):
+            for tag, _, _, inside in _parts(html.decode()):
                 if tag:
                     counts.setdefault(tag, [0, 0])[inside] += 1
     outside, inside = zip(*counts.values()) if counts else ((), ())
@@ -110,15 +199,14 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     score = best = 0.0
     texts: list[str] = []
     begin = best_begin = best_end = 0
-    for tag, text, _ in _parts(html):
+    for tag, text, count, _ in _parts(html):
         if tag:
             score -= costs.get(tag, unknown)
             if tag not in _INLINE:
                 texts.append(" ")
         else:
-            text = unescape(text) if "&" in text else text
             texts.append(text)
-            score += len(text.split())
+            score += count
             if score > best:
                 best, best_begin, best_end = score, begin, len(texts)
         if score <= 0:

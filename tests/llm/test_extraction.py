@@ -42,3 +42,21 @@ def test_odd_pages(spark):
     got = extraction.extract_pages(spark.createDataFrame(rows, SCHEMA), "main")
     assert sorted(r.main for r in got.collect()) == ["", "", "deep", "just words"]
     assert extraction.extract_pages(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_wrappers_with_misleading_names_keep_their_text():
+    rng = random.Random(5)
+    costs = dict.fromkeys("article section div h1 h2 p".split(), 0.1)
+    text, more = words(rng, 80), words(rng, 30)
+    menu = f"<nav>{''.join(f'<a>{words(rng, 3)}</a>' for _ in range(90))}</nav>"
+    for begin, end in [
+        ('<div id="page" class="no-sidebar"><article>', "</article></div>"),
+        ('<div class="sidebar"><article>', "</article></div>"),
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<div class="page-widget">', "</div>"),
+        ('<div class="widget">', "</div>"),
+    ]:
+        html = f'{menu}{begin}<p>{text}</p><div class="ad">Buy</div><p>{more}</p>{end}<div class="ad-box">Buy now</div>'
+        assert extraction.main_text(html, costs) == f"{text} {more}"
+    html = f'<article><p>{text}</p><section id="related-work"><h2>Related</h2><p>{more}</p></section><div class="related">Next</div></article>'
+    assert extraction.main_text(html, costs) == f"{text} Related {more}"
