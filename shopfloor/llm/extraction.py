@@ -42,6 +42,20 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _ARTICLE = {"article", "main"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_CELLS = set("td th".split())
+_ROWS = _CELLS | set("tr caption colgroup".split())
+_GROUPS = _ROWS | set("thead tbody tfoot".split())
+_LISTS = set("ul ol menu dir dl table".split()) | _CELLS
+#: Open elements that a start tag ends, as HTML lets their end tags be missing.
+_ENDS = dict.fromkeys(
+    "address article aside blockquote body center details dialog dir div dl fieldset figcaption figure footer form "
+    "header hr main menu nav ol p pre search section summary table ul".split(),
+    {"p", "head", "title"},
+)
+_ENDS |= dict.fromkeys(_HEADINGS, {"p", "head", "title"} | _HEADINGS) | dict.fromkeys(_CELLS, _CELLS) | dict.fromkeys(("tr", "caption", "colgroup"), _ROWS)
+_ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), _GROUPS) | dict.fromkeys(("dt", "dd"), {"dt", "dd", "p"})
+_ENDS |= {"li": {"li", "p"}, "option": {"option"}, "optgroup": {"option", "optgroup"}, "button": {"button"}, "a": {"a"}}
 _LEFT_OUT = set("head title nav footer aside form button select menu dialog".split())
 #: Left out however many words they hold.
 _NEVER_TEXT = set("head title button select".split())
@@ -60,16 +74,29 @@ _HAVING = set("has no not with without".split())
 _PAGE_HEADER = {"header", "masthead"}
 
 
-def _open_element(tags: list[str], tag: str) -> int | None:
-    """Place of the innermost open element that an end tag closes."""
+def _closed_by(tags: list[str], tag: str) -> int | None:
+    """Place of the innermost open element that an end tag closes; what is open within it ends too."""
+    bounds = _LISTS if tag in ("li", "dt", "dd") else {"table"} if tag in _GROUPS or tag == "table" else _CELLS
     for at in range(len(tags) - 1, max(-1, len(tags) - 1 - DEEPEST), -1):
         if tags[at] == tag:
             return at
-        if tag in _INLINE and tags[at] not in _INLINE:
+        if tags[at] in bounds or (tag in _INLINE and tags[at] not in _INLINE):
             return None
     return None
 
 
+def _ended_by(tags: list[str], tag: str) -> int | None:
+    """Place of the outermost open element that a start tag ends."""
+    ends, place = _ENDS[tag], None
+    for at in range(len(tags) - 1, max(-1, len(tags) - 1 - DEEPEST), -1):
+        over = tags[at]
+        if over in ends:
+            place = at
+        elif over == "table" or not (over in _INLINE or tag in _GROUPS or (tag in ("li", "dt", "dd") and over in ("div", "address"))):
+            break
+    return place
+
+
 def _left_out(tag: str, attributes: str, in_article: bool, in_main: bool) -> str:
     """Why an element is to be left out: by its "tag", a "whole" name, a "part" of one, or as "comments"; else empty.
 
@@ -131,6 +158,8 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
     def end(at: int) -> None:
         """End all open elements from the one at ``at``."""
         for tag, mark in zip(tags[at:], marks[at:]):
+            if tag in _ARTICLE:
+                opened[tag] -= 1
             if mark:
                 marked.append((mark[0], tag, *mark[1:], _Seen(len(parts), words, articles, headings)))
         del tags[at:], marks[at:]
@@ -150,18 +179,20 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
         if tag == "a" or tag not in _INLINE:
             in_link = tag == "a" and not closing
         if closing:
-            at = _open_element(tags, tag)
-            if at is not None:
-                end(at)
-        elif tag not in _VOID:
+            at = _closed_by(tags, tag) if tags else None
+        else:
+            at = _ended_by(tags, tag) if tags and tag in _ENDS else None
+        if at is not None:
+            end(at)
+        if not closing and tag not in _VOID:
             why = _left_out(tag, found["attributes"], opened["article"] > 0, opened["main"] > 0)
             tags.append(tag)
             marks.append((why, opened["article"], _Seen(len(parts), words, articles, headings)) if why else None)
             headings += tag == "h1"
-        if tag in _ARTICLE:
-            opened[tag] = max(0, opened[tag] + (-1 if closing else 1))
-            articles += not closing
-            inside = any(opened.values())
+            if tag in _ARTICLE:
+                opened[tag] += 1
+                articles += 1
+        inside = opened["article"] > 0 or opened["main"] > 0
         parts.append((tag, "", 0, inside and tag not in _ARTICLE))
     end(0)
     page = _Seen(len(parts), words, articles, headings)

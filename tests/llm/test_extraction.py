@@ -60,3 +60,22 @@ def test_wrappers_with_misleading_names_keep_their_text():
         assert extraction.main_text(html, costs) == f"{text} {more}"
     html = f'<article><p>{text}</p><section id="related-work"><h2>Related</h2><p>{more}</p></section><div class="related">Next</div></article>'
     assert extraction.main_text(html, costs) == f"{text} Related {more}"
+
+
+def test_left_out_elements_without_end_tags_end_where_browsers_end_them():
+    rng = random.Random(6)
+    costs = dict.fromkeys("article section div h1 h2 p ul li table tr td span".split(), 0.1)
+    text, long_menu = words(rng, 40), words(rng, 90)
+    for before in [
+        '<p class="ad">Buy',
+        '<p class="ad"><span>Buy',
+        '<ul><li class="menu">Home</ul>',
+        f'<ul><li class="menu"><a>{long_menu}</a><ul><li>One<li>Two</ul></ul>',
+        '<table><tr><td class="menu">Home<tr><td class="ad"><p>Buy</table>',
+        '<div><span class="ad">Buy</div>',
+    ]:
+        for rest in (f"<p>{text}", f"<p>{text}<p class=ad>Buy now<h1>Other</h1>"):
+            got = extraction.main_text(f"<article>{before}{rest}</article>", costs)
+            assert got == text + (" Other" if "Other" in rest else "")
+    assert extraction.main_text(f'<ul><li class="menu">Home<li>{text}</ul>', costs) == text
+    assert extraction.main_text(f"<head><title>Name</title><p>{text}", costs) == text
