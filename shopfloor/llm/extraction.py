@@ -7,7 +7,8 @@ themselves. Tags that stand outside articles cost many words, tags common within
 
 Elements that are not article text wherever they stand (menus, forms, adverts, reader comments and
 the like, told by tag or by class, id and role) score nothing and are left out of the result. A name
-can mislead, so an element stays if it holds an article or most of the page's words.
+can mislead, so an element stays if it holds an article or most of the page's words. A form also stays
+if it holds prose, without its controls and labels.
 """
 
 from __future__ import annotations
@@ -31,17 +32,24 @@ WORDS_PER_UNIT = 6.0
 LEAST_COST = 0.02
 #: Log odds of tags that no labelled page holds.
 UNKNOWN_TAG = 0.3
+#: Words without a break that are prose and not a form's instructions.
+PROSE = 25
 #: Open elements that are searched for the one that a tag closes; browsers nest no deeper either.
 DEEPEST = 512
 
 _ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-_RAW = "script|style|noscript|template|textarea|svg|iframe|object|math"
+_RAW = "script|style|noscript|template|textarea|svg|iframe"
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|</?[a-z][^<>]*\Z|[^<]+|<", re.I | re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 _ARTICLE = {"article", "main"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags of formulas: each symbol stands in its own, so they only part words and cost nothing.
+_FORMULA = set(
+    "annotation annotation-xml maction math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CELLS = set("td th".split())
 _ROWS = _CELLS | set("tr caption colgroup".split())
@@ -58,7 +66,9 @@ _ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), _GROUPS) | dict.fromkeys(("d
 _ENDS |= {"li": {"li", "p"}, "option": {"option"}, "optgroup": {"option", "optgroup"}, "button": {"button"}, "a": {"a"}}
 _LEFT_OUT = set("head title nav footer aside form button select menu dialog".split())
 #: Left out however many words they hold.
-_NEVER_TEXT = set("head title button select".split())
+_NEVER_TEXT = set("head title button select datalist label legend".split())
+#: Left out of forms.
+_FORM_PARTS = set("datalist label legend".split())
 #: Parts of class names, ids and roles that mark what is not article text.
 _LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -97,7 +107,7 @@ def _ended_by(tags: list[str], tag: str) -> int | None:
     return place
 
 
-def _left_out(tag: str, attributes: str, in_article: bool, in_main: bool) -> str:
+def _left_out(tag: str, attributes: str, in_article: bool, in_main: bool, in_form: bool) -> str:
     """Why an element is to be left out: by its "tag", a "whole" name, a "part" of one, or as "comments"; else empty.
 
     Names within articles are matched whole, as an article may have a section on related work. Ids
@@ -106,7 +116,7 @@ def _left_out(tag: str, attributes: str, in_article: bool, in_main: bool) -> str
     if tag in _ARTICLE or tag in ("html", "body"):
         return ""
     inside = in_article or in_main
-    if tag in _LEFT_OUT or (tag in _PAGE_HEADER and not inside):
+    if tag in _LEFT_OUT or (tag in _PAGE_HEADER and not inside) or (tag in _FORM_PARTS and in_form):
         return "tag"
     if "=" not in attributes:
         return ""
@@ -126,16 +136,20 @@ class _Seen(NamedTuple):
     words: int = 0
     articles: int = 0
     headings: int = 0
+    #: Blocks of at least PROSE words, outside of what is left out.
+    prose: int = 0
 
 
 def _stays(why: str, tag: str, around: int, begin: _Seen, end: _Seen, page: _Seen) -> bool:
     """Whether an element holds the article after all; ``around`` counts articles that it stands in."""
     articles = end.articles - begin.articles
-    if articles and not around:
+    if articles and (not around or tag == "form"):
+        return True
+    if tag == "form" and end.prose > begin.prose:
         return True
     if tag in _NEVER_TEXT or 2 * (end.words - begin.words) <= page.words:
         return False
-    if why == "part":
+    if why == "part" or tag == "form":
         return True
     titled = page.headings > end.headings - begin.headings
     return page.articles == articles + around and not (why == "comments" and titled)
@@ -151,17 +165,21 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
     tags: list[str] = []
     marks: list[tuple[str, int, _Seen] | None] = []
     marked: list[tuple[str, str, int, _Seen, _Seen]] = []
-    opened = dict.fromkeys(_ARTICLE, 0)
-    words = articles = headings = 0
+    opened = dict.fromkeys((*_ARTICLE, "form"), 0)
+    words = articles = headings = prose = block = 0
     in_link = inside = False
 
     def end(at: int) -> None:
         """End all open elements from the one at ``at``."""
-        for tag, mark in zip(tags[at:], marks[at:]):
-            if tag in _ARTICLE:
+        nonlocal words, prose
+        for tag, mark in zip(reversed(tags[at:]), reversed(marks[at:])):
+            if tag in opened:
                 opened[tag] -= 1
             if mark:
-                marked.append((mark[0], tag, *mark[1:], _Seen(len(parts), words, articles, headings)))
+                begin = mark[2]
+                marked.append((mark[0], tag, *mark[1:], _Seen(len(parts), words, articles, headings, prose)))
+                words = begin.words if tag in _NEVER_TEXT else words
+                prose = prose if tag == "form" else begin.prose
         del tags[at:], marks[at:]
 
     for found in _TOKEN.finditer(html):
@@ -172,12 +190,19 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
                 text = unescape(text) if "&" in text else text
                 count = len(text.split())
                 parts.append(("", text, count, inside))
-                if not in_link and "title" not in tags[-1:]:
+                if not in_link:
                     words += count
+                    prose += block < PROSE <= block + count
+                    block += count
             continue
         tag, closing = tag.lower(), bool(found["close"])
-        if tag == "a" or tag not in _INLINE:
-            in_link = tag == "a" and not closing
+        if tag in _FORMULA:
+            parts.append(("", " ", 0, inside))
+            continue
+        if tag not in _INLINE:
+            in_link, block = False, 0
+        elif tag == "a":
+            in_link = not closing
         if closing:
             at = _closed_by(tags, tag) if tags else None
         else:
@@ -185,13 +210,13 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
         if at is not None:
             end(at)
         if not closing and tag not in _VOID:
-            why = _left_out(tag, found["attributes"], opened["article"] > 0, opened["main"] > 0)
+            why = _left_out(tag, found["attributes"], opened["article"] > 0, opened["main"] > 0, opened["form"] > 0)
             tags.append(tag)
-            marks.append((why, opened["article"], _Seen(len(parts), words, articles, headings)) if why else None)
+            marks.append((why, opened["article"], _Seen(len(parts), words, articles, headings, prose)) if why else None)
             headings += tag == "h1"
-            if tag in _ARTICLE:
+            if tag in opened:
                 opened[tag] += 1
-                articles += 1
+                articles += tag in _ARTICLE
         inside = opened["article"] > 0 or opened["main"] > 0
         parts.append((tag, "", 0, inside and tag not in _ARTICLE))
     end(0)

@@ -79,3 +79,19 @@ def test_left_out_elements_without_end_tags_end_where_browsers_end_them():
             assert got == text + (" Other" if "Other" in rest else "")
     assert extraction.main_text(f'<ul><li class="menu">Home<li>{text}</ul>', costs) == text
     assert extraction.main_text(f"<head><title>Name</title><p>{text}", costs) == text
+
+
+def test_forms_lose_controls_but_not_prose():
+    rng = random.Random(7)
+    costs = dict.fromkeys("article form div h1 p label input select option".split(), 0.1)
+    text, more = words(rng, 60), words(rng, 30)
+    controls = f"<label>Your name <input></label><select>{'<option>Land' * 200}</select><button>Send</button>"
+    for begin, end in [("<article>", "</article>"), ("<div>", "</div>")]:
+        assert extraction.main_text(f"<form>{controls}{begin}<p>{text}</p><p>Yes.</p>{end}</form>", costs) == f"{text} Yes."
+    assert extraction.main_text(f"<article><p>{text}</p><form><p>{more}</p>{controls}</form></article>", costs) == f"{text} {more}"
+    assert extraction.main_text(f"<article><p>{text}</p><form><p>Get our letter</p>{controls}</form><p>{more}</p></article>", costs) == f"{text} {more}"
+
+
+def test_formulas_and_objects_are_text():
+    html = "<article><p>So <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math> holds.</p><object data=a.svg><p>A drawing</p></object></article>"
+    assert extraction.main_text(html, dict.fromkeys("article p object".split(), 0.1)) == "So x = 1 2 holds. A drawing"
