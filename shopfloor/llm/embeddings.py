@@ -8,7 +8,11 @@ are sums of table entries. The table is computed for the query itself (asymmetri
 off by no more than the coded vector's own error, which the list holds too. What may lie within reach
 is compared by exact cosine.
 
-Equal vectors are merged first. A list hands on link counts and a spanning forest, never all pairs.
+Where many vectors lie close together, few centroids are kept among them, and their long list is split:
+its queries and its own vectors are dealt into blocks, and each pair of blocks is searched by itself, so
+that no task holds more than two blocks.
+
+Equal vectors are merged first. A search hands on link counts and a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ SAMPLE = 20_000
 #: Different vectors per inverted list, and the most lists there are.
 LIST_SIZE = 500
 MAX_LISTS = 2048
+#: Queries, and vectors of a list, that are searched at a time, on average.
+BLOCK_ROWS = 8192
 #: Dimensions per code.
 GROUP = 8
 CODES = 256
@@ -53,11 +59,20 @@ def _k_means(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _apart(centres: np.ndarray, least: float) -> np.ndarray:
+    """The centres without those that lie within ``least`` of one kept before."""
+    left, kept = np.arange(len(centres)), []
+    while len(left):
+        kept.append(left[0])
+        left = left[1:][np.linalg.norm(centres[left[1:]] - centres[left[0]], axis=1) > least]
+    return centres[kept]
+
+
 class Quantiser:
-    """Centroids of the inverted lists and codebooks for what they leave over."""
+    """Centroids of the inverted lists, more than ``apart`` from each other, and codebooks for what they leave over."""
 
-    def __init__(self, sample: np.ndarray, lists: int) -> None:
-        self.centres = _k_means(sample, lists)
+    def __init__(self, sample: np.ndarray, lists: int, apart: float) -> None:
+        self.centres = _apart(_k_means(sample, lists), apart)
         rest = sample - self.centres[_nearest(sample, self.centres)]
         self.books = [_k_means(rest[:, at : at + GROUP], CODES, 5) for at in range(0, sample.shape[1], GROUP)]
 
@@ -112,7 +127,7 @@ def _unit(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1)[:, None]
 
 
-def _to_lists(quantiser: Quantiser, size: int, reach: float):
+def _to_lists(quantiser: Quantiser, size: int, reach: float, columns: list[str]):
     def run(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, _BLOCK):
@@ -120,26 +135,53 @@ def _to_lists(quantiser: Quantiser, size: int, reach: float):
                 points = _unit(batch.column("embedding"), size)
                 row, list_ = quantiser.lists_in_reach(points, reach)
                 owner = _nearest(points, quantiser.centres)
-                taken = batch.take(pa.array(row))
+                taken = batch.select(columns).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(list_), pa.array(owner[row] == list_), *taken.columns], ["list", "own", *taken.schema.names])
 
     return run
 
 
+def searches(vectors: DataFrame, quantiser: Quantiser, size: int, reach: float) -> DataFrame:
+    """The vectors that each search compares: those that ask and those that are held.
+
+    A search is told by ``label``, ``list``, ``asking`` and ``holding``, the numbers of its two blocks.
+    Every query of a list meets each of the list's own vectors in exactly one search.
+    """
+    placed = vectors.mapInArrow(_to_lists(quantiser, size, reach, ["label"]), "list bigint, own boolean, label string")
+    blocks = [F.ceil(n / BLOCK_ROWS).cast("int") for n in (F.count("*"), F.greatest(F.count_if("own"), F.lit(1)))]
+    long = placed.groupBy("label", "list").agg(blocks[0].alias("askings"), blocks[1].alias("holdings")).where("askings > 1")
+    rows = vectors.mapInArrow(
+        _to_lists(quantiser, size, reach, ["label", "embedding", "node", "copies"]), "list bigint, own boolean, label string, embedding array<double>, node bigint, copies bigint"
+    )
+    askings, holdings = F.coalesce("askings", F.lit(1)), F.coalesce("holdings", F.lit(1))
+    dealt = rows.join(F.broadcast(long), ["label", "list"], "left").select(
+        *rows.columns, askings.alias("askings"), holdings.alias("holdings"), F.pmod(F.xxhash64("node"), askings).cast("int").alias("a"), F.pmod(F.xxhash64("node", F.lit(1)), holdings).cast("int").alias("h")
+    )
+    asks = F.transform(F.sequence(F.lit(0), F.col("holdings") - 1), lambda h: F.struct(F.col("a").alias("asking"), h.alias("holding")))
+    others = F.filter(F.sequence(F.lit(0), F.col("askings") - 1), lambda a: F.col("own") & (a != F.col("a")))
+    holds = F.transform(others, lambda a: F.struct(a.alias("asking"), F.col("h").alias("holding")))
+    met = dealt.select("*", F.inline(F.concat(asks, holds)))
+    return met.select(
+        "label", "list", "asking", "holding", (F.col("asking") == F.col("a")).alias("asks"), (F.col("own") & (F.col("holding") == F.col("h"))).alias("held"), "embedding", "node", "copies"
+    )
+
+
 def _search(quantiser: Quantiser, size: int, min_cosine: float, reach: float):
-    """Links of one list: per query how many vectors it is linked with there, and whom it joins."""
+    """Links of one search: per query how many vectors it is linked with there, and whom it joins."""
 
     def run(table: pa.Table) -> pa.Table:
-        points, own = _unit(table["embedding"], size), table["own"].to_numpy(zero_copy_only=False)
+        points = _unit(table["embedding"], size)
         node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-        held, centre = np.flatnonzero(own), quantiser.centres[table["list"][0].as_py()]
+        asks, held = (np.flatnonzero(table[x].to_numpy(zero_copy_only=False)) for x in ("asks", "held"))
+        centre = quantiser.centres[table["list"][0].as_py()]
         links, edges_a, edges_b = np.zeros(len(node), dtype=np.int64), [], []
         if len(held):
             codes, error = quantiser.encode(points[held] - centre)
-            for at in range(0, len(node), _BLOCK):
-                near = quantiser.distances(points[at : at + _BLOCK] - centre, codes) <= reach + error + 1e-6
+            for at in range(0, len(asks), _BLOCK):
+                asking = asks[at : at + _BLOCK]
+                near = quantiser.distances(points[asking] - centre, codes) <= reach + error + 1e-6
                 a, b = np.nonzero(near)
-                a, b = a + at, held[b]
+                a, b = asking[a], held[b]
                 close = np.concatenate([np.einsum("ij,ij->i", points[a[i : i + 65536]], points[b[i : i + 65536]]) >= min_cosine for i in range(0, len(a), 65536)] or [np.zeros(0, dtype=bool)])
                 a, b = a[close & (a != b)], b[close & (a != b)]
                 np.add.at(links, a, copies[b])
@@ -149,7 +191,8 @@ def _search(quantiser: Quantiser, size: int, min_cosine: float, reach: float):
                 edges_b.append(least[joined])
         a, b = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (edges_a, edges_b))
         least = _stars(len(node), a, b)
-        return pa.table({"node": node, "links": links, "joins": node[least]})
+        linked = (links > 0) | (least != np.arange(len(node)))
+        return pa.table({"node": node[linked], "links": links[linked], "joins": node[least][linked]})
 
     return run
 
@@ -173,16 +216,15 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, sample: i
     for size, count in sizes.items():
         of_size = distinct.where(F.size("embedding") == size)
         drawn = of_size.orderBy(F.xxhash64("embedding"), "node").limit(sample).select("embedding").toArrow()
-        quantiser = Quantiser(_unit(drawn["embedding"], size), min(MAX_LISTS, count // LIST_SIZE + 1))
-        lists = of_size.mapInArrow(_to_lists(quantiser, size, reach), "list bigint, own boolean, label string, embedding array<double>, node bigint, copies bigint")
-        links = lists.groupBy("label", "list").applyInArrow(_search(quantiser, size, min_cosine, reach), "node bigint, links bigint, joins bigint")
+        quantiser = Quantiser(_unit(drawn["embedding"], size), min(MAX_LISTS, count // LIST_SIZE + 1), reach)
+        links = searches(of_size, quantiser, size, reach).groupBy("label", "list", "asking", "holding").applyInArrow(_search(quantiser, size, min_cosine, reach), "node bigint, links bigint, joins bigint")
         found = links if found is None else found.union(links)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     found = store(found, "links")
     groups = connected_components(found.where("node <> joins").select("node", "joins"))
     counted = found.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node", "left")
-    merged = distinct.join(counted, "node").select(F.col("label").alias("l"), F.col("embedding").alias("e"), (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
+    merged = distinct.join(counted, "node", "left").select(F.col("label").alias("l"), F.col("embedding").alias("e"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
     same = usable & (F.col("label") == F.col("l")) & (F.col("embedding") == F.col("e"))
     return rows.join(merged, same, "left").select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
 

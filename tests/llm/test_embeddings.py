@@ -52,6 +52,26 @@ def test_links_equal_all_pairs(spark, monkeypatch, list_size):
     assert max(n for n, _ in got.values()) > 3
 
 
+def test_many_close_vectors_are_searched_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(embeddings, "LIST_SIZE", 15)
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=24) + rng.normal(size=(400, 24)) * 0.12, rng.normal(size=(200, 24))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(points)]
+    table = spark.createDataFrame([(*r, 0, "") for r in rows], SCHEMA)
+    sizes, searches = [], embeddings.searches
+
+    def watched(*args):
+        found = searches(*args)
+        sizes.extend(r["count"] for r in found.groupBy("label", "list", "asking", "holding").count().collect())
+        return found
+
+    monkeypatch.setattr(embeddings, "searches", watched)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.linked_vectors(table).collect()}
+    assert got == slow_links(rows)
+    assert len(sizes) > 20 and max(sizes) < 200
+
+
 def test_quantised_search_finds_all_that_brute_force_finds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = [(r.vec_id, r.embedding, r.label) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
