@@ -10,6 +10,7 @@ over the whole corpus; a page's own share is taken out of its host's before it i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +68,17 @@ def fit_text_model(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE)
     return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
+def _decoded(text: bytes) -> bytes:
+    """``text`` with the characters that its references stand for."""
+    return unescape(text.decode()).replace("\xa0", " ").encode() if b"&" in text else text
+
+
 def _text_odds(text: Column, model: np.ndarray) -> Column:
     """Weighted log likelihood of the text in each language."""
 
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
-        found = [model[_slots(text)].sum(axis=0, dtype=np.float64) * TEXT_WEIGHT if len(text) > 2 else np.zeros(model.shape[1]) for text in encoded_array(texts)]
+        found = [model[_slots(text)].sum(axis=0, dtype=np.float64) * TEXT_WEIGHT if len(text) > 2 else np.zeros(model.shape[1]) for text in map(_decoded, encoded_array(texts))]
         return pa.array([x.tolist() for x in found], pa.list_(pa.float64()))
 
     return score(text)
@@ -108,7 +114,7 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
     """
     size = len(languages)
     html, url = F.coalesce(F.col("html"), F.lit("")), F.lower("url")
-    plain = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[#\w]+;", " ")
+    plain = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
     host = F.nullif(F.regexp_extract(url, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit(""))
     declared = F.nullif(F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-zA-Z]+)""", 1)), F.lit(""))
     scored = store(

@@ -34,6 +34,16 @@ def test_evidence_is_fused(spark):
     assert all(1 / 3 <= r.probability <= 1 for r in got)
 
 
+def test_text_written_in_character_references(spark):
+    rng = random.Random(2)
+    sounds = {"ru": "ст но то на ен", "el": "και του της στο ει"}
+    docs = [(i, lang, " ".join(rng.choices(sounds[lang].split(), k=60))) for i, lang in enumerate(["ru", "el"] * 30)]
+    languages, model = language.fit_text_model(spark.createDataFrame(docs, "doc_id bigint, lang string, text string"))
+    rows = [(i, None, f"<p>{''.join(f'&#{ord(c)};' for c in text)}&nbsp;</p>") for i, _, text in docs]
+    got = language.identify_languages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), languages, model)
+    assert {r.page_id: r.text_lang for r in got.collect()} == {i: lang for i, lang, _ in docs}
+
+
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     languages, model = language.fit_text_model(spark.read.parquet(f"{folder}/documents.parquet").where("doc_id % 2 = 0"))
