@@ -19,49 +19,54 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.common import encoded, encoded_array, read_table, store
 
-#: Documents per language that the text model is fitted on, and languages it tells apart at most.
+#: Documents per language that the text model is fitted on.
 DOCUMENTS_PER_LANGUAGE = 1000
-LANGUAGES = 200
 #: Sequences of a text overlap and depend on each other, so each counts for less than one.
 TEXT_WEIGHT = 0.2
 #: Pages that the next wider level counts for when a host's or suffix's languages are smoothed.
 SMOOTHING = 5.0
 
-_SLOTS = 1 << 16
+#: Slots of sequences per language are 2 to the power of this: fewer for many languages, so that the
+#: model keeps to about MODEL_SIZE numbers.
+_MOST_BITS, _LEAST_BITS = 16, 10
+MODEL_SIZE = 1 << 23
 
 
-def _slots(text: bytes) -> np.ndarray:
+def _slots(text: bytes, bits: int) -> np.ndarray:
     """Slot of each three-byte sequence; ASCII letters in lower case."""
     codes = np.frombuffer(text.lower(), dtype=np.uint8).astype(np.uint32)
-    return ((codes[:-2] * 65_599 + codes[1:-1]) * 65_599 + codes[2:]) * np.uint32(2_654_435_761) >> 16
+    return ((codes[:-2] * 65_599 + codes[1:-1]) * 65_599 + codes[2:]) * np.uint32(2_654_435_761) >> (32 - bits)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
-    for batch in batches:
-        for language, text in zip(batch.column("lang").to_pylist(), encoded(batch, "text")):
-            counts.setdefault(language, np.zeros(_SLOTS, dtype=np.int64))
-            counts[language] += np.bincount(_slots(text), minlength=_SLOTS)
-    for language, found in counts.items():
-        slots = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array([language] * len(slots), pa.string()), pa.array(slots), pa.array(found[slots])], ["lang", "slot", "n"])
+def _count(bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for language, text in zip(batch.column("lang").to_pylist(), encoded(batch, "text")):
+                counts.setdefault(language, np.zeros(1 << bits, dtype=np.int64))
+                counts[language] += np.bincount(_slots(text, bits), minlength=1 << bits)
+        for language, found in counts.items():
+            slots = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(slots), pa.string()), pa.array(slots), pa.array(found[slots])], ["lang", "slot", "n"])
+
+    return run
 
 
 def fit_text_model(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each slot in each, from documents with a ``lang``.
 
-    Uses the ``LANGUAGES`` most frequent languages and about ``per_language`` documents of each,
-    drawn by a hash of ``doc_id``; fewer where there are fewer.
+    Uses every language and about ``per_language`` documents of each, drawn by a hash of ``doc_id``;
+    all where there are fewer.
     """
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()}
-    if not sizes:
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).toArrow()
+    if not sizes.num_rows:
         raise ValueError("no document has a language")
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.try_element_at(shares, F.col("lang"))
-    counts = known.where(drawn).mapInArrow(_count, "lang string, slot bigint, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(sizes)
-    table = np.full((_SLOTS, len(languages)), 0.5)
+    languages = sorted(sizes["lang"].to_pylist())
+    bits = max(_LEAST_BITS, min(_MOST_BITS, (MODEL_SIZE // len(languages)).bit_length() - 1))
+    drawn = known.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n") < 1_000_000 * per_language)
+    counts = drawn.select("lang", "text").mapInArrow(_count(bits), "lang string, slot bigint, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.full((1 << bits, len(languages)), 0.5)
     place = {language: i for i, language in enumerate(languages)}
     which = np.array([place[x] for x in counts["lang"].to_pylist()], dtype=np.int64)
     table[counts["slot"].to_numpy(), which] += counts["n"].to_numpy()
@@ -75,20 +80,35 @@ def _decoded(text: bytes) -> bytes:
 
 def _text_odds(text: Column, model: np.ndarray) -> Column:
     """Weighted log likelihood of the text in each language."""
+    bits = len(model).bit_length() - 1
 
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
-        found = [model[_slots(text)].sum(axis=0, dtype=np.float64) * TEXT_WEIGHT if len(text) > 2 else np.zeros(model.shape[1]) for text in map(_decoded, encoded_array(texts))]
+        found = [model[_slots(text, bits)].sum(axis=0, dtype=np.float64) * TEXT_WEIGHT if len(text) > 2 else np.zeros(model.shape[1]) for text in map(_decoded, encoded_array(texts))]
         return pa.array([x.tolist() for x in found], pa.list_(pa.float64()))
 
     return score(text)
 
 
+def _rows(arrays: pa.Array) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1) if len(arrays) else np.zeros((0, 1))
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.array(list(rows), pa.list_(pa.float64()))
+
+
 def _normal(logs: Column) -> Column:
     """Probabilities in proportion to the exponentials of an array."""
-    high = F.array_max(logs)
-    powers = F.transform(logs, lambda x: F.exp(x - high))
-    return F.transform(powers, lambda x: x / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
+
+    @F.arrow_udf("array<double>")
+    def normal(values: pa.Array) -> pa.Array:
+        rows = _rows(values)
+        powers = np.exp(rows - rows.max(axis=1, keepdims=True))
+        return _lists(powers / powers.sum(axis=1, keepdims=True))
+
+    return normal(logs)
 
 
 def _plus(left: Column, right: Column) -> Column:
@@ -101,8 +121,12 @@ def _sums(pages: DataFrame, keys: list[str], size: int) -> DataFrame:
 
 
 def _smoothed(counts: Column, wider: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(counts, wider, lambda n, p: (n + SMOOTHING * p) / (total + SMOOTHING))
+    @F.arrow_udf("array<double>")
+    def smooth(found: pa.Array, expected: pa.Array) -> pa.Array:
+        rows = _rows(found)
+        return _lists((rows + SMOOTHING * _rows(expected)) / (rows.sum(axis=1, keepdims=True) + SMOOTHING))
+
+    return smooth(counts, wider)
 
 
 def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:

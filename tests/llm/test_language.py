@@ -34,6 +34,17 @@ def test_evidence_is_fused(spark):
     assert all(1 / 3 <= r.probability <= 1 for r in got)
 
 
+def test_rare_languages_among_many(spark):
+    rng = random.Random(3)
+    sounds = {f"x{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(5)] for i in range(230)}
+    docs = [(i, lang, " ".join(rng.choices(sounds[lang], k=50))) for i, lang in enumerate([*sounds, *list(sounds)[:210]])]
+    languages, model = language.fit_text_model(spark.createDataFrame(docs, "doc_id bigint, lang string, text string"))
+    assert languages == sorted(sounds) and model.size <= language.MODEL_SIZE
+    rows = [(i, None, f"<p>{text}</p>") for i, _, text in docs[200:230]]
+    got = language.identify_languages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), languages, model)
+    assert {r.page_id: r.lang for r in got.collect()} == {i: lang for i, lang, _ in docs[200:230]}
+
+
 def test_text_written_in_character_references(spark):
     rng = random.Random(2)
     sounds = {"ru": "ст но то на ен", "el": "και του της στο ει"}
