@@ -25,13 +25,13 @@ Runner = Callable[[SparkSession, str], DataFrame]
 
 def runners() -> dict[str, Runner]:
     """Every ``run_<name>`` function of the report, job and stream modules, by name."""
-    from shopfloor.jobs import calls, catalogue, changes, intake, integrity, layout, stock
+    from shopfloor.jobs import calls, catalogue, changes, daily, facts, intake, integrity, layout, stock
     from shopfloor.plans import customers, inventory, products, requests, sales, staff
     from shopfloor.streaming import jobs as streams
 
     found: dict[str, Runner] = {}
     modules = (customers, products, sales, staff, inventory, requests)
-    modules += (calls, intake, stock, catalogue, changes, integrity, layout, streams)
+    modules += (calls, daily, facts, intake, stock, catalogue, changes, integrity, layout, streams)
     for module in modules:
         for attr in dir(module):
             if attr.startswith("run_"):

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.jobs.changes import price_changes
 from shopfloor.operators.mutations import Mutation, delete_matching, update_join, update_where
-from shopfloor.plans.lines import unique_items
 from shopfloor.session import new_output_dir
-from shopfloor.sources.store import TableFolder
+from shopfloor.sources.store import TableFolder, stored
 from shopfloor.sources.tables import RetailData
 
 # Messages of product discontinuation, one per outcome.
@@ -24,35 +23,41 @@ PENDING_NO_REPLACEMENT = (
 NO_PENDING = "No pending orders. Product discontinued and inventory cleared."
 
 PENDING_STATUS = 1
+LINE = ["order_id", "item_id", "product_id"]
 
 
 @dataclass
 class Discontinuation:
+    """Messages, the tables after the batch, and the lines that got another product."""
+
     messages: DataFrame
     products: DataFrame
     stocks: DataFrame
     order_items: DataFrame
+    repointed: DataFrame
 
 
 def discontinue(data: RetailData) -> Discontinuation:
     """Judge discontinue requests against the tables before the batch and build the new tables.
 
-    pending = distinct pending (status 1) orders holding a line of the product. Pending lines of
-    a product replaced by a valid replacement are repointed (prices kept).
+    A product's lines in pending (status 1) orders are repointed to its replacement, with their prices
+    kept. Of several requests for a product, the lowest request_id with a replacement that exists
+    decides which. A replacement may itself be discontinued by the same batch.
     """
     req = data.discontinue_requests
     product_ids = data.products.select("product_id").distinct()
-    asked = req.select("product_id").distinct()
-    pending_orders = data.customer_orders.where(F.col("order_status") == PENDING_STATUS).select(
-        "order_id"
-    )
-    lines = unique_items(data)
-    pending = (
-        lines.join(asked, "product_id", "left_semi")
+    pending_orders = data.customer_orders.where(F.col("order_status") == PENDING_STATUS).select("order_id")
+    # The few lines that can change are written first: joins with them then know their size, and
+    # need not shuffle the order lines.
+    held = stored(
+        data.order_items.select(*LINE)
+        .join(req.select("product_id").distinct(), "product_id", "left_semi")
         .join(pending_orders, "order_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.count_distinct("order_id").alias("_pending"))
+        .select(*LINE)
+        .distinct(),
+        "held_lines",
     )
+    pending = held.select("product_id", F.lit(True).alias("_pending")).distinct()
     judged = (
         req.join(product_ids.withColumn("_known", F.lit(True)), "product_id", "left")
         .join(pending, "product_id", "left")
@@ -65,7 +70,7 @@ def discontinue(data: RetailData) -> Discontinuation:
             "left",
         )
     )
-    has_pending = F.coalesce(F.col("_pending"), F.lit(0)) > 0
+    has_pending = F.col("_pending").isNotNull()
     has_repl = F.col("replacement_product_id").isNotNull()
     message = (
         F.when(F.col("_known").isNull(), NOT_FOUND)
@@ -74,42 +79,18 @@ def discontinue(data: RetailData) -> Discontinuation:
         .when(has_pending, PENDING_NO_REPLACEMENT)
         .otherwise(NO_PENDING)
     )
-    judged = judged.withColumn("message", message)
-    messages = judged.select("request_id", "message")
-    dropped = judged.where(
-        F.col("message").isin(REPLACED, PENDING_NO_REPLACEMENT, NO_PENDING)
-    ).select("product_id").distinct()
-    # A product requested more than once follows its lowest request_id among the requests that
-    # go ahead; its lines are repointed only if that request names a valid replacement.
-    first = (
-        judged.where(F.col("message").isin(REPLACED, PENDING_NO_REPLACEMENT, NO_PENDING))
+    judged = stored(judged.select(*req.columns, message.alias("message")), "discontinue_judged")
+    dropped = judged.where(~F.col("message").isin(NOT_FOUND, REPLACEMENT_NOT_FOUND)).select("product_id").distinct()
+    replacement = (
+        judged.where(F.col("message") == REPLACED)
         .groupBy("product_id")
-        .agg(
-            F.min_by(F.struct("message", "replacement_product_id"), "request_id").alias("_first")
-        )
-    )
-    replacement = first.where(F.col("_first.message") == REPLACED).select(
-        "product_id", F.col("_first.replacement_product_id").alias("_new_product")
-    )
-    # Only lines of replaced products can change: find those in pending orders first (a small
-    # set), then apply it to the order lines by key, so the whole line table is not shuffled
-    # against every pending order.
-    repointed = (
-        data.order_items.select("order_id", "item_id", "product_id")
-        .join(replacement, "product_id", "inner")
-        .join(pending_orders, "order_id", "left_semi")
-        .select("order_id", "item_id", "product_id", F.col("_new_product"))
-        .dropDuplicates(["order_id", "item_id", "product_id"])
+        .agg(F.min_by("replacement_product_id", "request_id").alias("_new_product"))
     )
-    new_items = update_join(
-        data.order_items,
-        repointed,
-        ["order_id", "item_id", "product_id"],
-        {"product_id": F.col("_new_product")},
-    ).table
+    repointed = stored(held.join(replacement, "product_id"), "repointed_lines")
+    new_items = update_join(data.order_items, repointed, LINE, {"product_id": F.col("_new_product")}).table
     new_products = delete_matching(data.products, dropped, ["product_id"]).table
     new_stocks = delete_matching(data.stocks, dropped, ["product_id"]).table
-    return Discontinuation(messages, new_products, new_stocks, new_items)
+    return Discontinuation(judged.select("request_id", "message"), new_products, new_stocks, new_items, repointed)
 
 
 def discontinue_products(data: RetailData, target: TableFolder) -> DataFrame:

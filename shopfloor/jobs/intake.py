@@ -22,7 +22,7 @@ from shopfloor.jobs.changes import audit_new_orders, wall_clock
 from shopfloor.operators.mutations import assign_identity
 from shopfloor.session import new_output_dir
 from shopfloor.sources.schemas import SCHEMAS
-from shopfloor.sources.store import TableFolder
+from shopfloor.sources.store import TableFolder, stored
 from shopfloor.sources.tables import RetailData
 
 AS_OF = dt.date(2021, 8, 2)
@@ -56,8 +56,11 @@ class Intake:
         return audit_new_orders(self.new_orders, dt.datetime.combine(self.as_of, dt.time()))
 
 
-def judge_requests(data: RetailData, as_of: dt.date = AS_OF) -> Intake:
-    """Judge every order request and build the orders, lines and stock the batch would write."""
+def judge_requests(data: RetailData, as_of: dt.date = AS_OF, taken_ids: DataFrame | None = None) -> Intake:
+    """Judge every order request and build the orders, lines and stock the batch would write.
+
+    New order ids follow the largest in ``taken_ids`` (default: those of the orders).
+    """
     staff = (
         data.staffs.where(F.col("active") == 1)
         .groupBy("store_id")
@@ -79,12 +82,15 @@ def judge_requests(data: RetailData, as_of: dt.date = AS_OF) -> Intake:
         .otherwise(0)
     )
     judged = judged.withColumn("outcome_code", code.cast("int"))
-    accepted = assign_identity(
-        judged.where(F.col("outcome_code") == 0).drop("_stocked"),
-        data.customer_orders,
-        "order_id",
-        ["request_id"],
-    ).cache()
+    accepted = stored(
+        assign_identity(
+            judged.where(F.col("outcome_code") == 0).drop("_stocked"),
+            data.customer_orders if taken_ids is None else taken_ids,
+            "order_id",
+            ["request_id"],
+        ),
+        "accepted_requests",
+    )
     outcomes = judged.select("request_id", "outcome_code").join(
         accepted.select("request_id", "order_id", "staff_id", "unit_price"), "request_id", "left"
     )

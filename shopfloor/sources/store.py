@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopfloor.session import new_output_dir
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import table_path
 
@@ -43,3 +44,14 @@ class TableFolder:
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder below the shared folder and read from there.
+
+    For results that several later steps need: they are computed once, outlive lost executors, and
+    joins know their size from the files.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

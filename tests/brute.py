@@ -168,3 +168,41 @@ def close(a, b) -> bool:
     if a is None or b is None:
         return a is b
     return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def daily(folder: Path) -> tuple[dict, dict, dict, dict]:
+    """The day's requests one by one: products, stock, orders and lines afterwards."""
+    tables = {n: rows(folder, n) for n in ("products", "staffs", "customer_orders")}
+    products = {p["product_id"]: p for p in tables["products"]}
+    stock = restock(folder)[1]
+    orders = {o["order_id"]: (o["order_status"], o["store_id"]) for o in tables["customer_orders"]}
+    lines = {(r["order_id"], r["item_id"]): [r["product_id"], r["quantity"]] for r in unique_lines(folder)}
+    open_stores = {s["store_id"] for s in tables["staffs"] if s["active"] == 1}
+    next_id = max([*orders, *(order for order, _ in lines)])
+    for r in sorted(rows(folder, "order_requests"), key=lambda r: r["request_id"]):
+        pair, quantity = (r["store_id"], r["product_id"]), r["quantity"]
+        priced = products.get(r["product_id"], {}).get("list_price") is not None
+        if r["store_id"] in open_stores and priced and pair in stock:
+            next_id += 1
+            orders[next_id], lines[next_id, 1] = (1, r["store_id"]), [r["product_id"], quantity]
+            stock[pair] = None if None in (stock[pair], quantity) else stock[pair] - quantity
+    pending = defaultdict(list)
+    for (order, _), line in lines.items():
+        if orders.get(order, (0,))[0] == 1:
+            pending[line[0]].append(line)
+    gone, new = set(), {}
+    for r in sorted(rows(folder, "discontinue_requests"), key=lambda r: r["request_id"]):
+        old, replacement = r["product_id"], r["replacement_product_id"]
+        if old in products and not (pending.get(old) and replacement is not None and replacement not in products):
+            gone.add(old)
+            if replacement is not None:
+                new.setdefault(old, replacement)
+    for old, replacement in new.items():
+        for line in pending.get(old, ()):
+            line[0] = replacement
+    return (
+        {p: products[p] for p in products if p not in gone},
+        {pair: q for pair, q in stock.items() if pair[1] not in gone},
+        orders,
+        lines,
+    )

@@ -190,12 +190,8 @@ def test_discontinue_products(spark, data_root, folder, scratch):
     messages = brute.discontinue(data_root / folder)
     replaced = {}
     for r in sorted(brute.rows(data_root / folder, "discontinue_requests"), key=lambda r: r["request_id"]):
-        msg = messages[r["request_id"]]
-        if msg.endswith("inventory cleared.") and r["product_id"] not in replaced:
-            replaced[r["product_id"]] = (
-                r["replacement_product_id"] if msg.startswith("Product replaced") else None
-            )
-    replaced = {k: v for k, v in replaced.items() if v is not None}
+        if messages[r["request_id"]].startswith("Product replaced"):
+            replaced.setdefault(r["product_id"], r["replacement_product_id"])
     pending = {o["order_id"] for o in brute.rows(data_root / folder, "customer_orders") if o["order_status"] == 1}
     expected = sorted(
         (
