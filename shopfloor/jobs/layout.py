@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.expressions import fold_key, in_year
+from shopfloor.plans.sales import monthly_sales_growth
 from shopfloor.session import new_output_dir
+from shopfloor.sources.buckets import write_buckets
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.store import TableFolder
 from shopfloor.sources.tables import RetailData
@@ -151,3 +153,9 @@ def run_layout_covering(spark: SparkSession, folder: str) -> DataFrame:
     target = TableFolder(spark, new_output_dir(spark, "date_layout"))
     return layout_covering(RetailData.from_folder(spark, folder), target)
 
+
+
+def run_layout_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Store orders and lines in matching buckets; monthly sales from there, without shuffling lines."""
+    target = TableFolder(spark, new_output_dir(spark, "order_buckets"))
+    return monthly_sales_growth(write_buckets(RetailData.from_folder(spark, folder), target))

@@ -25,7 +25,7 @@ from shopfloor.functions.expressions import (
     narrow_sum,
 )
 from shopfloor.operators.ranking import global_rank
-from shopfloor.plans.lines import SALES_LINES_SQL, order_sales
+from shopfloor.plans.lines import SALES_LINES_SQL, lines_of, order_sales
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -364,10 +364,11 @@ def customer_yearly_summary(data: RetailData, customer_ids: list[int] | None = N
 
     ``customer_ids`` limits the summary to some customers; by default every customer is listed.
     """
-    sales = order_sales(data).where(F.col("customer_id").isNotNull())
+    orders = data.customer_orders.where(F.col("customer_id").isNotNull())
     if customer_ids is not None:
-        sales = sales.where(F.col("customer_id").isin(customer_ids))
-    per_year = sales.groupBy("customer_id", F.year("order_date").alias("OrderYear")).agg(
+        orders = orders.where(F.col("customer_id").isin(customer_ids))
+        data = lines_of(data, orders)
+    per_year = order_sales(data.with_tables(customer_orders=orders)).groupBy("customer_id", F.year("order_date").alias("OrderYear")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("net_total").alias("spent"),
         F.sum("net_lines").alias("lines"),
@@ -391,13 +392,16 @@ def customer_order_history(
 
     ``start`` and ``end`` bound order_date inclusively when given; unset bounds do not filter.
     """
-    sales = order_sales(data).where(F.col("customer_id").isNotNull())
+    orders = data.customer_orders.where(F.col("customer_id").isNotNull())
     if customer_ids is not None:
-        sales = sales.where(F.col("customer_id").isin(customer_ids))
+        orders = orders.where(F.col("customer_id").isin(customer_ids))
     if start is not None:
-        sales = sales.where(F.col("order_date") >= F.lit(start).cast("date"))
+        orders = orders.where(F.col("order_date") >= F.lit(start).cast("date"))
     if end is not None:
-        sales = sales.where(F.col("order_date") <= F.lit(end).cast("date"))
+        orders = orders.where(F.col("order_date") <= F.lit(end).cast("date"))
+    if customer_ids is not None or start is not None or end is not None:
+        data = lines_of(data, orders)  # the lines of other orders need not be summed
+    sales = order_sales(data.with_tables(customer_orders=orders))
     staff = data.staffs.select(
         "staff_id", joined_name().alias("staff_name")
     )

@@ -16,8 +16,12 @@ from shopfloor.sources.tables import RetailData
 
 
 def unique_items(data: RetailData) -> DataFrame:
-    """Order lines with exact repeated rows kept once, hash-partitioned by order_id."""
-    return data.order_items.repartition("order_id").dropDuplicates()
+    """Order lines with exact repeated rows kept once, hash-partitioned by order_id.
+
+    Lines stored in buckets of order_id are partitioned already.
+    """
+    lines = data.order_items
+    return (lines if "order_items" in data.by_order else lines.repartition("order_id")).dropDuplicates()
 
 
 def lines_of(data: RetailData, orders: DataFrame) -> RetailData:

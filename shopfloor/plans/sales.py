@@ -24,7 +24,7 @@ from shopfloor.functions.expressions import (
     month_label,
     ratio,
 )
-from shopfloor.plans.lines import SALES_LINES_SQL, item_values, order_sales, order_totals
+from shopfloor.plans.lines import SALES_LINES_SQL, item_values, lines_of, order_sales, order_totals
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -201,7 +201,7 @@ def product_year_sales(data: RetailData, years: tuple[int, ...]) -> DataFrame:
         "order_id", F.year("order_date").alias("_year")
     )
     return (
-        item_values(data)
+        item_values(lines_of(data, orders))
         .join(orders, "order_id", "inner")
         .groupBy("product_id", "_year")
         .agg(F.sum("net").alias("_net"))

@@ -32,6 +32,8 @@ class RetailData:
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        #: Tables stored in buckets of ``order_id``, which need no shuffle to be grouped or joined by it.
+        self.by_order: frozenset[str] = frozenset()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> RetailData:
@@ -43,7 +45,15 @@ class RetailData:
 
     def with_tables(self, **frames: DataFrame) -> RetailData:
         """A copy in which the given tables replace the current ones."""
-        return RetailData(self.spark, self.folder, {**self._frames, **frames})
+        copy = RetailData(self.spark, self.folder, {**self._frames, **frames})
+        copy.by_order = self.by_order - set(frames)
+        return copy
+
+    def stored_by_order(self, *names: str) -> RetailData:
+        """A copy that notes that the given tables are stored in buckets of ``order_id``."""
+        copy = self.with_tables()
+        copy.by_order = self.by_order | set(names)
+        return copy
 
     def __getitem__(self, name: str) -> DataFrame:
         frame = self._frames.get(name)

@@ -15,9 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor.jobs.changes import audit_new_orders, log_new_customers
 from shopfloor.session import new_output_dir
 from shopfloor.sources.schemas import SCHEMAS
-from shopfloor.sources.store import TableFolder
+from shopfloor.sources.store import TableFolder, stored
 
 PAIR = ["store_id", "product_id"]
+LINE_KEY = ["order_id", "item_id"]
+#: Lines already seen are kept in folders of so many orders each.
+SEEN_RANGE = "order_range"
+SEEN_RANGE_ORDERS = 10_000_000
 
 
 def _file_stream(spark: SparkSession, name: str, source: str, files_per_batch: int | None):
@@ -85,22 +89,28 @@ def start_stock_consumption(
 ) -> StreamingQuery:
     """Record the stock each batch of arriving order lines consumes, per store and product.
 
-    Exact repeats of a line are consumed once, also across batches: the stream de-duplicates on
-    the line key (order_id, item_id), whose state lives in the state store (RocksDB at scale).
-    Each batch's consumption is written to ``stock_ledger/batch_id=<id>``, replacing any earlier
-    attempt at the same batch. When ``stocks`` (the stored quantities) is given, the stock table
-    ``stocks`` below ``target`` is rewritten after every batch as well; without it, readers fold
-    the ledger on demand with :func:`current_stock`, which avoids rewriting the whole table per
-    batch.
+    Repeats of a line are consumed once, however far apart they arrive. The keys of lines already seen
+    are kept in the table ``seen_lines`` below ``target``, in folders per range of orders, so a batch reads
+    only the ranges that it holds and the stream itself carries no state. Each batch's consumption is
+    written to ``stock_ledger/batch_id=<id>``. A batch that is repeated after a restart ignores what it
+    wrote before and replaces it.
+
+    Readers fold the ledger with :func:`current_stock`. When ``stocks`` (the stored quantities) is given,
+    the table ``stocks`` below ``target`` is rewritten after every batch as well.
     """
     lines = _file_stream(spark, "order_items", source, files_per_batch)
-    unique = lines.dropDuplicates(["order_id", "item_id"])
     heads = orders.select("order_id", "store_id")
 
     def record(batch: DataFrame, batch_id: int) -> None:
+        new = stored(_unseen(batch, target, batch_id), "new_lines")
+        new.select(*LINE_KEY, SEEN_RANGE, F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(SEEN_RANGE, "batch_id").parquet(target.folder("seen_lines"))
+        # Order ids mostly follow the date, so these bounds let the scan of the orders skip old files.
+        first, last = new.agg(F.min("order_id"), F.max("order_id")).first()
         consumed = (
-            batch.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-            .join(heads, "order_id", "inner")
+            new.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+            .join(heads.where(F.col("order_id").between(first, last)), "order_id", "inner")
             .groupBy(*PAIR)
             .agg(F.sum("quantity").cast("bigint").alias("consumed"))
         )
@@ -108,12 +118,19 @@ def start_stock_consumption(
         if stocks is not None:
             target.replace("stocks", current_stock(stocks, target))
 
-    writer = (
-        unique.writeStream.foreachBatch(record)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+    return _run(lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), available_now)
+
+
+def _unseen(batch: DataFrame, target: TableFolder, batch_id: int) -> DataFrame:
+    """One row per line of ``batch`` that no earlier batch held, with its range of orders."""
+    in_range = (F.col("order_id") - F.pmod("order_id", F.lit(SEEN_RANGE_ORDERS))).alias(SEEN_RANGE)
+    new = batch.select("*", in_range).dropDuplicates(LINE_KEY)
+    if batch_id == 0:
+        return new
+    ranges = [r[0] for r in batch.select(in_range).distinct().collect()]
+    seen = batch.sparkSession.read.schema(f"order_id bigint, item_id int, {SEEN_RANGE} bigint, batch_id bigint").parquet(target.folder("seen_lines"))
+    seen = seen.where(F.col(SEEN_RANGE).isin(ranges) & (F.col("batch_id") < batch_id))
+    return new.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
 def current_stock(stocks: DataFrame, target: TableFolder) -> DataFrame:

@@ -127,3 +127,29 @@ def test_restocking_resumes_and_counts_each_request_once(spark, data_root, scrat
     outcomes = spark.read.parquet(target.folder("restock_outcomes"))
     assert outcomes.count() == requests.num_rows
     assert {row.status for row in outcomes.select("status").distinct().collect()} == {"Updated", "Failed"}
+
+
+def test_a_repeated_batch_of_lines_counts_once_and_leaves_no_state(spark, data_root, scratch):
+    os.makedirs(f"{scratch}/source")
+    folder = data_root / "odd"
+    table = pq.read_table(folder / "order_items.parquet")
+    orders = spark.read.schema(SCHEMAS["customer_orders"]).parquet(f"{folder}/customer_orders.parquet")
+    stocks = spark.read.schema(SCHEMAS["stocks"]).parquet(f"{folder}/stocks.parquet")
+    target, half = TableFolder(spark, f"{scratch}/out"), table.num_rows // 2
+    # An empty file first, then the lines, with the second half overlapping the first.
+    for part, rows in enumerate((table.slice(0, 0), table.slice(0, half), table.slice(half - 40))):
+        pq.write_table(rows, f"{scratch}/source/part-{part}.parquet")
+        jobs.start_stock_consumption(spark, f"{scratch}/source", orders, target, f"{scratch}/checkpoint").awaitTermination()
+    before = sorted(map(tuple, jobs.current_stock(stocks, target).collect()), key=str)
+    # Without its commit, the last batch counts as interrupted and is run again.
+    for name in ("2", ".2.crc"):
+        if os.path.exists(f"{scratch}/checkpoint/commits/{name}"):
+            os.remove(f"{scratch}/checkpoint/commits/{name}")
+    jobs.start_stock_consumption(spark, f"{scratch}/source", orders, target, f"{scratch}/checkpoint").awaitTermination()
+    assert os.path.exists(f"{scratch}/checkpoint/commits/2")
+    assert sorted(map(tuple, jobs.current_stock(stocks, target).collect()), key=str) == before
+    expected = {pair: after for pair, (_, _, after) in brute.consumption(folder).items()}
+    assert {(store, product): quantity for store, product, quantity in before} == expected
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+    seen = spark.read.parquet(target.folder("seen_lines"))
+    assert seen.count() == len({(r["order_id"], r["item_id"]) for r in table.to_pylist()})
