@@ -8,7 +8,9 @@ same filter on the source table; only the amount of data read changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,7 +157,53 @@ def run_layout_covering(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def interleaved(first: str, second: str, bits: int = 16) -> Column:
+    """The lowest ``bits`` bits of two whole numbers in turn, as one number; NULL counts as 0.
+
+    Rows that are close in this order are close in both columns, so that sorting by it narrows the
+    range of either column in every file.
+    """
+    parts = []
+    for place, name in ((1, first), (0, second)):
+        value = F.coalesce(F.col(name).cast("bigint"), F.lit(0))
+        parts += [F.shiftleft(F.shiftright(value, i).bitwiseAND(F.lit(1).cast("bigint")), 2 * i + place) for i in range(bits)]
+    return reduce(Column.bitwiseOR, parts)
+
+
+def write_either_key_layout(products: DataFrame, target: TableFolder, files: int | None = None) -> None:
+    """Products sorted along a curve over category and brand, for lookups by either one alone.
+
+    Sorting by category and then brand helps only lookups that name the category. Brand ids are few
+    and so are categories; their common curve is cut into ``files`` ranges (default: the session's
+    shuffle partitions), with product_id splitting any pair that is larger than a range.
+    """
+    files = files or int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = products.withColumn("_curve", interleaved("category_id", "brand_id"))
+    ordered = keyed.repartitionByRange(files, "_curve", "product_id").sortWithinPartitions("_curve", "product_id")
+    target.replace("products_by_either_key", ordered.drop("_curve"))
+
+
+def lookup_either_key(target: TableFolder, category_id: int | None = None, brand_id: int | None = None) -> DataFrame:
+    """Products of a category, a brand, or both; other files are skipped by their column ranges."""
+    found = target.read("products_by_either_key")
+    for name, value in (("category_id", category_id), ("brand_id", brand_id)):
+        if value is not None:
+            found = found.where(F.col(name) == value)
+    return found
+
+
 def run_layout_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Store orders and lines in matching buckets; monthly sales from there, without shuffling lines."""
     target = TableFolder(spark, new_output_dir(spark, "order_buckets"))
     return monthly_sales_growth(write_buckets(RetailData.from_folder(spark, folder), target))
+
+
+def run_layout_either_key(spark: SparkSession, folder: str, brand_id: int = 2) -> DataFrame:
+    """Lay products out along the curve and list one brand's from there."""
+    target = TableFolder(spark, new_output_dir(spark, "either_key_layout"))
+    write_either_key_layout(RetailData.from_folder(spark, folder).products, target)
+    return lookup_either_key(target, brand_id=brand_id)
+
+
+# Reference SQL (DuckDB dialect) for the products of one brand.
+EITHER_KEY_SQL = "SELECT * FROM products WHERE brand_id = 2"
