@@ -25,7 +25,9 @@ from shopfloor.functions.expressions import (
     narrow_sum,
 )
 from shopfloor.operators.ranking import global_rank
+from shopfloor.operators.tiles import with_tiles
 from shopfloor.plans.lines import SALES_LINES_SQL, lines_of, order_sales
+from shopfloor.sources.store import stored
 from shopfloor.sources.tables import RetailData, at_folder
 
 
@@ -435,8 +437,8 @@ def customer_rfm(data: RetailData, as_of: dt.date = RFM_AS_OF, tiles: int = 5) -
     For every customer in customers with at least one order: recency_days from the last order
     date to ``as_of``, frequency = number of orders, monetary = net spend of their lines (NULL
     without lines). Scores are tiles over all such customers: most recent, most orders and
-    highest spend first (NULL spend last), ties by lower customer_id. Each score is an exact
-    distributed NTILE, so no step sends all customers to one task.
+    highest spend first (NULL spend last), ties by lower customer_id. The limits between
+    groups are found by counting, so customers are neither sorted nor sent to one task.
     """
     orders = data.customer_orders.where(F.col("customer_id").isNotNull())
     per_customer = (
@@ -446,20 +448,19 @@ def customer_rfm(data: RetailData, as_of: dt.date = RFM_AS_OF, tiles: int = 5) -
         .join(customer_spend(data).select("customer_id", "net_spent"), "customer_id", "left")
         .withColumn("recency_days", F.datediff(F.lit(as_of), F.col("_last")).cast("int"))
     )
-    scored = per_customer
-    for score, value, order in (
-        ("r_score", "recency_days", F.col("recency_days").asc()),
-        ("f_score", "frequency", F.col("frequency").desc()),
-        ("m_score", "net_spent", F.col("net_spent").desc_nulls_last()),
-    ):
-        scored = global_rank(
-            scored,
-            order_by=[order],
-            tie_breakers=[F.col("customer_id").asc()],
-            value_cols=[value],
-            tiles=tiles,
-        ).select(*scored.columns, F.col("tile").alias(score))
-    # Names join last, so the ranking passes carry only ids and figures.
+    figures = stored(
+        per_customer.select(
+            "customer_id",
+            "recency_days",
+            "frequency",
+            "net_spent",
+            (-F.col("frequency")).alias("_fewer"),
+            (F.col("net_spent") * -10_000).cast("bigint").alias("_less"),
+        ),
+        "customer_figures",
+    )
+    scored = with_tiles(figures, {"r_score": "recency_days", "f_score": "_fewer", "m_score": "_less"}, "customer_id", tiles)
+    # Names join last, so the counting passes read only ids and figures.
     names = data.customers.select("customer_id", "first_name", "last_name")
     return scored.join(names, "customer_id", "inner").select(
         "customer_id",
