@@ -1,105 +1,95 @@
 """How many bins of which contents: the configuration linear program over a length histogram.
 
-A configuration says how often each length occurs in one bin. The linear program takes each
-configuration a (fractional) number of times, so that every length is covered as often as it occurs,
-with the fewest bins in total. It has far too many configurations to list, but multiplicative
-weights need only the best one at current prices, and that is a knapsack problem over the capacity,
-solved by dynamic programming. Lengths that are covered well get cheaper, others dearer.
+A configuration says how often each length occurs in one bin. The linear program takes configurations so
+that every length is covered as often as it occurs, with the fewest bins in total. It has far too many
+configurations to list, but multiplicative weights need only the best ones at current prices, and those are
+solutions of one knapsack problem over the capacity, solved by dynamic programming: the best way to fill a
+bin around each length. Lengths that are covered well get cheaper, others dearer.
 
-Rounding down leaves a remainder, which goes into bins by best fit, again as configurations with a
-count. All work is on the histogram, whose size the capacity bounds, whatever the number of pieces.
+The solution is rounded as it is built: a configuration is taken a whole number of times, as often as its
+scarcest length allows, and the program goes on with what is left. Each time uses up a length, so there are
+few configurations. All work is on the histogram, whose size the capacity bounds, whatever the number of
+pieces.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+#: How fast a length gets cheaper as it is covered.
+RATE = 0.1
+#: Prices grow a little faster than lengths: long pieces go first, and short ones fill gaps later.
+LONG_FIRST = 1.2
 
-def _best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """Counts per length of the bin with the highest total price."""
-    value = np.zeros(capacity + 1)
-    choice = np.full(capacity + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
-    for room in range(int(lengths[0]), capacity + 1):
-        worth = value[room - lengths[: fitting[room]]]
-        worth += prices[: fitting[room]]
-        best = worth.argmax()
-        if worth[best] > value[room - 1]:
-            value[room], choice[room] = worth[best], best
-        else:
-            value[room] = value[room - 1]
-    counts, room = np.zeros(len(lengths), dtype=np.int64), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            counts[choice[room]] += 1
-            room -= int(lengths[choice[room]])
-    return counts
 
+def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best total price for each amount of room, and a length to put there (0: leave one place free).
 
-def _fractional_cover(
-    lengths: np.ndarray, wanted: np.ndarray, capacity: int, rounds: int
-) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to take each, so that no length is covered more than once."""
-    fair = lengths / capacity  # prices at which every full bin is worth the same
-    covered, taken = np.zeros(len(lengths)), {}
-    rate = np.log(len(lengths) + 1) + 1
-    for _ in range(rounds):
-        share = covered / wanted
-        counts = _best_configuration(lengths, fair * np.exp(-rate * (share - share.min())), capacity)
-        used = counts > 0
-        # As often as its scarcest length allows.
-        times = float((wanted[used] / counts[used]).min())
-        covered += times * counts
-        taken[counts.tobytes()] = taken.get(counts.tobytes(), 0.0) + times
-    scale = (covered / wanted).max()
-    return [(np.frombuffer(c, dtype=np.int64), times / scale) for c, times in taken.items()]
+    ``prices`` has an entry per length from 0 on, negative for lengths that there are none of.
+    """
+    capacity = len(prices) - 1
+    value, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
+    behind = np.zeros(capacity + 1)  # value from the end, so that each step adds two plain slices
+    for room in range(1, capacity + 1):
+        worth = behind[capacity - room + 1 :] + prices[1 : room + 1]
+        best = int(worth.argmax())
+        value[room] = value[room - 1]
+        if worth[best] > value[room]:
+            value[room], choice[room] = worth[best], best + 1
+        behind[capacity - room] = value[room]
+    return value, choice
 
 
-def _best_fit(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
-    """Bins for ``left``: the longest piece first, then whatever fills the room best."""
-    bins = []
-    while left.any():
-        counts, room = np.zeros(len(lengths), dtype=np.int64), capacity
-        while len(fits := np.flatnonzero((left > counts) & (lengths <= room))):
-            best = fits[-1]
-            more = min(room // int(lengths[best]), int(left[best] - counts[best]))
-            counts[best] += more
-            room -= more * int(lengths[best])
-        used = counts > 0
-        times = int((left[used] // counts[used]).min())
-        left = left - times * counts
-        bins.append((counts, times))
-    return bins
+def _filled(length: int, choice: np.ndarray) -> dict[int, int]:
+    """The best configuration that holds ``length``."""
+    counts, room = {length: 1}, len(choice) - 1 - length
+    while room > 0:
+        if chosen := int(choice[room]):
+            counts[chosen] = counts.get(chosen, 0) + 1
+        room -= chosen or 1
+    return counts
 
 
-def _rounded(lengths: np.ndarray, left: np.ndarray, capacity: int, cover: list[tuple[np.ndarray, float]]) -> list[tuple[np.ndarray, int]]:
-    """Whole bins for a fractional cover, and bins for the remainder."""
-    bins = []
-    for counts, times in cover:
-        used = counts > 0
-        whole = min(int(times + 1e-9), int((left[used] // counts[used]).min()))
-        if whole:
-            left = left - whole * counts
-            bins.append((counts, whole))
-    return bins + _best_fit(lengths, left, capacity)
+def _from_left(counts: dict[int, int], left: np.ndarray) -> dict[int, int]:
+    """``counts`` without pieces that are used up, with the longest that fit in their place."""
+    found, room = {}, len(left) - 1
+    for length in sorted(counts, reverse=True):
+        found[length] = min(counts[length], int(left[length]))
+        room -= found[length] * length
+    for length in np.flatnonzero(left[: room + 1])[::-1].tolist():
+        more = min(room // length, int(left[length]) - found.get(length, 0))
+        found[length] = found.get(length, 0) + more
+        room -= more * length
+    return {length: n for length, n in found.items() if n}
 
 
-def plan_bins(histogram: dict[int, int], capacity: int, rounds: int = 100) -> list[tuple[dict[int, int], int]]:
+def plan_bins(histogram: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Bins for all pieces of a histogram ``{length: number}``: contents and how many such bins.
 
-    Every piece is placed exactly once. Lengths run from 1 to ``capacity``. More ``rounds`` bring the
-    linear program closer to its optimum. The cover is rounded as it is and shrunk by a few shares,
-    which leaves more short pieces to fill gaps with, and the fewest bins win.
+    Every piece is placed exactly once. Lengths run from 1 to ``capacity``.
     """
-    lengths = np.array(sorted(n for n, count in histogram.items() if count), dtype=np.int64)
-    if not len(lengths):
-        return []
-    if lengths[0] < 1 or lengths[-1] > capacity:
-        raise ValueError("lengths must lie between 1 and the capacity")
-    wanted = np.array([histogram[int(n)] for n in lengths], dtype=np.int64)
-    cover = _fractional_cover(lengths, wanted.astype(float), capacity, rounds)
-    plans = [_rounded(lengths, wanted, capacity, [(c, times * share) for c, times in cover]) for share in (1.0, 0.9, 0.7, 0.5)]
-    bins = min(plans, key=lambda plan: sum(times for _, times in plan))
-    return [({int(n): int(c) for n, c in zip(lengths, counts) if c}, times) for counts, times in bins]
+    wanted = np.zeros(capacity + 1, dtype=np.int64)
+    for length, count in histogram.items():
+        if count:
+            if not 1 <= length <= capacity:
+                raise ValueError("lengths must lie between 1 and the capacity")
+            wanted[length] = count
+    left, bins = wanted.copy(), []
+    fair = (np.arange(capacity + 1) / capacity) ** LONG_FIRST
+    while len(lengths := np.flatnonzero(left)):
+        covered = 1 - left[lengths] / wanted[lengths]
+        prices = np.full(capacity + 1, -1.0)
+        prices[lengths] = fair[lengths] * np.exp(-RATE * (covered - covered.min()))
+        value, choice = _knapsack(prices)
+        best_first = lengths[np.argsort(-(prices[lengths] + value[capacity - lengths]), kind="stable")]
+        for place, length in enumerate(best_first.tolist()):
+            counts = _filled(length, choice)
+            if any(left[n] < count for n, count in counts.items()):
+                if place:
+                    continue  # other prices will find a better one
+                counts = _from_left(counts, left)
+            times = min(int(left[n]) // count for n, count in counts.items())
+            for n, count in counts.items():
+                left[n] -= times * count
+            bins.append((counts, times))
+    return bins

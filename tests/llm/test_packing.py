@@ -26,7 +26,7 @@ def contents(bins):
 @settings(max_examples=40, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(0, 300), max_size=12))
 def test_plan_places_every_piece_once(histogram):
-    bins = packing_plan.plan_bins(histogram, 50, rounds=20)
+    bins = packing_plan.plan_bins(histogram, 50)
     assert contents(bins) == {n: c for n, c in histogram.items() if c}
     assert all(sum(n * c for n, c in counts.items()) <= 50 and times > 0 for counts, times in bins)
 
@@ -36,6 +36,33 @@ def test_plan_finds_mixtures_that_greedy_filling_misses():
     assert sum(times for _, times in packing_plan.plan_bins(histogram, 2048)) == 900
 
 
+def plain_best_fit(histogram, capacity):
+    """Bins needed when the longest piece that fits always comes next."""
+    left, bins = np.zeros(capacity + 1, dtype=np.int64), 0
+    for length, count in histogram.items():
+        left[length] = count
+    while left.any():
+        counts, room = np.zeros_like(left), capacity
+        while len(fits := np.flatnonzero((left > counts)[: room + 1])):
+            more = min(room // int(fits[-1]), int((left - counts)[fits[-1]]))
+            counts[fits[-1]] += more
+            room -= more * int(fits[-1])
+        times = int((left[counts > 0] // counts[counts > 0]).min())
+        left, bins = left - times * counts, bins + times
+    return bins
+
+
+def test_plan_needs_no_more_bins_than_best_fit():
+    rng = np.random.default_rng(4)
+    skewed = np.minimum((rng.pareto(1.2, 30_000) * 150).astype(int) + 1, 2048)
+    histograms = [dict.fromkeys(range(1, 2049), 1000), dict(zip(*(x.tolist() for x in np.unique(skewed, return_counts=True))))]
+    histograms.append({n: int(c) for n, c in zip(range(1, 2049), rng.integers(0, 40, 2048)) if c})
+    for histogram in histograms:
+        bins = packing_plan.plan_bins(histogram, 2048)
+        assert contents(bins) == histogram
+        assert sum(times for _, times in bins) <= plain_best_fit(histogram, 2048)
+
+
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices(["über", "The", "don't", "x1", "&&&", "　a", "ﬁ", "\n", "İΣ", "<|endoftext|>"], k=rng.choice([0, 1, 30, 500, 2047, 6000]))) for _ in range(60)]
