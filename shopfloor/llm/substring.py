@@ -9,7 +9,8 @@ earlier window is marked. Words that a marked window covers are cut.
 Keeping the load even: runs of three words that are common in the corpus rank behind all others, so
 a stock phrase decides the bucket of a window only if the window holds nothing rarer. Stretches that
 repeat within a batch are settled there, and only the first goes to the bucket, so a passage with
-thousands of copies sends one row per batch. The number of buckets follows the number of words.
+thousands of copies sends one row per batch. The number of buckets follows the number of words; a task
+takes many buckets and settles one at a time.
 """
 
 from __future__ import annotations
@@ -132,6 +133,21 @@ def _stretches(hashes: np.ndarray, sizes: np.ndarray, common: np.ndarray):
     return least[first], first, stop
 
 
+def _thin(numbers: np.ndarray, press: zstandard.ZstdCompressor) -> bytes:
+    """Rows of whole numbers, compressed; the first row grows as a rule, so its steps are stored."""
+    numbers[0, 1:] = np.diff(numbers[0])
+    # The first bytes of all numbers together, then the second, and so on: most of these are alike.
+    return press.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T))
+
+
+def _full(packed: bytes, unpack: zstandard.ZstdDecompressor) -> np.ndarray:
+    """The four rows given to :func:`_thin`."""
+    planes = np.frombuffer(unpack.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    numbers = np.ascontiguousarray(planes.T).view(np.int64).reshape(4, -1)
+    np.cumsum(numbers[0], out=numbers[0])
+    return numbers
+
+
 def _pack(common: np.ndarray, buckets: int):
     """Send each stretch to its bucket; mark those that repeat an earlier one of the same chunk."""
 
@@ -157,11 +173,11 @@ def _pack(common: np.ndarray, buckets: int):
         for rows in np.split(order, edges[1:]):
             if len(rows):
                 packed = None if repeats[rows[0]] else press.compress(b"\n".join([cut[r] for r in rows]))
-                yield int(bucket[rows[0]]), ids[rows].tobytes(), keys[rows].tobytes(), start[rows].tobytes(), (stop - first)[rows].tobytes(), packed
+                yield int(bucket[rows[0]]), _thin(np.stack([x[rows] for x in (ids, keys, start, stop - first)]), press), packed
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, press = _Words(), zstandard.ZstdCompressor(level=3)
-        schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("ids", "keys", "starts", "counts", "packed"))])
+        schema = pa.schema([("bucket", pa.int32()), ("numbers", pa.binary()), ("packed", pa.binary())])
         for batch in batches:
             for docs in _chunks(zip(batch.column("id").to_pylist(), batch.column("key").to_pylist(), encoded(batch, "text"))):
                 if rows := list(chunk(docs, hashed, press)):
@@ -216,25 +232,22 @@ def _later_windows(text: bytes, hashes: np.ndarray, begins: np.ndarray, ends: np
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marked stretches of windows of each bucket; rows come sorted by bucket."""
     names = ["id", "key", "start", "count"]
-    def read(value: bytes) -> np.ndarray:
-        return np.frombuffer(value, dtype=np.int64)
-
     unpack, hashed = zstandard.ZstdDecompressor(), _Words()
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
         texts, words, at, ids, keys, starts = [], [], [], [], [], []
         size = place = 0
-        for row_ids, row_keys, row_starts, row_counts, packed in rows:
+        for numbers, packed in rows:
+            row_ids, row_keys, row_starts, counts = _full(numbers, unpack)
             texts.append(unpack.decompress(packed))
             hashes, begins, ends = hashed(texts[-1])
             words.append((hashes, begins + place, ends + place))
-            counts = read(row_counts)
             begin = np.cumsum(counts + WINDOW_WORDS - 1) - counts - WINDOW_WORDS + 1
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             at.append(size + np.repeat(begin, counts) + within)
-            ids.append(np.repeat(read(row_ids), counts))
-            keys.append(np.repeat(read(row_keys), counts))
-            starts.append(np.repeat(read(row_starts), counts) + within)
+            ids.append(np.repeat(row_ids, counts))
+            keys.append(np.repeat(row_keys, counts))
+            starts.append(np.repeat(row_starts, counts) + within)
             size += len(hashes)
             place += len(texts[-1]) + 1
         at, ids, keys, starts = (np.concatenate(x) for x in (at, ids, keys, starts))
@@ -247,13 +260,13 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     waiting, bucket = [], None
     for batch in batches:
-        for now, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "ids", "keys", "starts", "counts", "packed"))):
+        for now, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "numbers", "packed"))):
             if now != bucket and waiting:
                 yield settle(waiting)
                 waiting = []
             bucket = now
             if row[-1] is None:
-                yield pa.RecordBatch.from_arrays([pa.array(read(x)) for x in row[:-1]], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _full(row[0], unpack)], names)
             else:
                 waiting.append(row)
     if waiting:
@@ -284,8 +297,8 @@ def _marked(docs: DataFrame) -> DataFrame:
     common = np.zeros(_SLOTS, dtype=bool)
     common[[slot for slot, n in counts.items() if n > _COMMON * words / _SLOTS]] = True
     buckets = words // BUCKET_WORDS + 1
-    packed = docs.mapInArrow(_pack(common, buckets), "bucket int, ids binary, keys binary, starts binary, counts binary, packed binary")
-    found = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_mark, "id bigint, key bigint, start bigint, count bigint")
+    packed = docs.mapInArrow(_pack(common, buckets), "bucket int, numbers binary, packed binary")
+    found = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_mark, "id bigint, key bigint, start bigint, count bigint")
     return store(found, "repeats").groupBy("id", "key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
 
