@@ -27,11 +27,11 @@ def runners() -> dict[str, Runner]:
     """Every ``run_<name>`` function of the report, job and stream modules, by name."""
     from shopfloor.jobs import calls, catalogue, changes, daily, facts, intake, integrity, layout, rollups
     from shopfloor.jobs import search, stock
-    from shopfloor.plans import customers, inventory, products, requests, sales, staff
+    from shopfloor.plans import customers, inventory, links, movements, products, requests, sales, staff
     from shopfloor.streaming import jobs as streams
 
     found: dict[str, Runner] = {}
-    modules = (customers, products, sales, staff, inventory, requests)
+    modules = (customers, links, products, sales, staff, inventory, movements, requests)
     modules += (calls, daily, facts, rollups, search, intake, stock, catalogue, changes, integrity, layout, streams)
     for module in modules:
         for attr in dir(module):
