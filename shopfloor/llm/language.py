@@ -52,6 +52,10 @@ def _count(bits: int):
     return run
 
 
+class NoLanguage(ValueError):
+    """There are no documents with a language to learn from."""
+
+
 def fit_text_model(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of each slot in each, from documents with a ``lang``.
 
@@ -61,7 +65,7 @@ def fit_text_model(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE)
     known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n")).toArrow()
     if not sizes.num_rows:
-        raise ValueError("no document has a language")
+        raise NoLanguage("no document has a language")
     languages = sorted(sizes["lang"].to_pylist())
     bits = max(_LEAST_BITS, min(_MOST_BITS, (MODEL_SIZE // len(languages)).bit_length() - 1))
     drawn = known.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n") < 1_000_000 * per_language)
@@ -170,6 +174,14 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
 
 
 def run_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every page, with a text model learned from the documents."""
-    languages, model = fit_text_model(read_table(spark, folder, "documents"))
-    return identify_languages(read_table(spark, folder, "pages"), languages, model)
+    """The language of every page, with a text model learned from the documents.
+
+    Where no document has a language, all columns but ``page_id`` are NULL.
+    """
+    pages = read_table(spark, folder, "pages")
+    try:
+        languages, model = fit_text_model(read_table(spark, folder, "documents"))
+    except NoLanguage:
+        kinds = {"host": "string", "declared": "string", "lang": "string", "probability": "double", "text_lang": "string"}
+        return pages.select("page_id", *(F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()))
+    return identify_languages(pages, languages, model)

@@ -81,11 +81,15 @@ def _fit(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return weights
 
 
+class NothingLabelled(ValueError):
+    """There are no labelled documents to learn from."""
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = SAMPLE) -> tuple[list[str], list[Link]]:
     """The known words and a model per category, in the order of ``categories``.
 
     ``labels`` holds ``doc_id`` and a 0/1 column per category; rows with a NULL among them are not
-    used. Raises ``ValueError`` if no labelled document is found.
+    used. Raises :class:`NothingLabelled` if no labelled document is found.
     """
     drawn = labels.dropna(subset=["doc_id", *categories]).select("doc_id", F.array(*(F.col(c).cast("int") for c in categories)).alias("labels")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     # The sample's size is a parameter, so it may be sent to every task.
@@ -94,7 +98,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     sums = [F.sum(F.col("labels")[i]).alias(f"with_{i}") for i in range(len(categories))]
     total = seen.agg(F.count("*").alias("n"), *sums).first()
     if not total.n:
-        raise ValueError("no labelled document is among the documents")
+        raise NothingLabelled("no labelled document is among the documents")
     words = seen.select("labels", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("documents"), *sums)
     # How far a word's share of documents in a category is from what chance would give.
     surprise = [F.abs(F.col(f"with_{i}") - F.col("documents") * (total[i + 1] / total.n)) / F.sqrt("documents") for i in range(len(categories))]
@@ -144,11 +148,16 @@ def predicted(text: Column, known: list[str], chain: list[Link]) -> Column:
 def flag_toxic(docs: DataFrame, labels: DataFrame, into: str = "toxic", threshold: float = 0.5) -> DataFrame:
     """``docs`` with the probability of poor quality and of toxicity, and the verdict ``into``.
 
-    The chain goes from ``poor`` to ``toxic``, in the struct column ``<into>_scores``.
+    The chain goes from ``poor`` to ``toxic``, in the struct column ``<into>_scores``. Where no labelled
+    document is among ``docs``, there is nothing to learn from, and both columns are NULL.
     """
     targets = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), F.col("toxic"))
     scores = unused_name(docs, f"{into}_scores")
-    scored = docs.withColumn(scores, predicted(F.col("text"), *fit_chain(docs, targets, ["poor", "toxic"])))
+    try:
+        chances = predicted(F.col("text"), *fit_chain(docs, targets, ["poor", "toxic"]))
+    except NothingLabelled:
+        chances = F.lit(None).cast("struct<poor: double, toxic: double>")
+    scored = docs.withColumn(scores, chances)
     return scored.withColumn(into, F.col(f"{scores}.toxic") >= threshold)
 
 

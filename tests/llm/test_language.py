@@ -67,3 +67,14 @@ def test_held_out_documents(spark, data_root):
 def test_empty_table(spark):
     _, (languages, model) = setting(spark)
     assert language.identify_languages(spark.createDataFrame([], "page_id bigint, url string, html string"), languages, model).collect() == []
+
+
+def test_registered_job_with_and_without_languages(spark, data_root, scratch):
+    found = language.run_languages(spark, f"{data_root}/odd")
+    pages = spark.read.parquet(f"{data_root}/odd/pages.parquet").select("page_id", "url", "html")
+    assert found.count() == pages.count()
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame([], "doc_id bigint, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    unknown = language.run_languages(spark, scratch)
+    assert unknown.dtypes == found.dtypes
+    assert unknown.count() == pages.count() and unknown.where("lang is not null").count() == 0

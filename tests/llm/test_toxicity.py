@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm import toxicity
@@ -38,5 +37,7 @@ def test_odd_rows(spark):
     got = toxicity.flag_toxic(docs, labels, "flag")
     assert [r.flag for r in got.collect()] == [False] * 5
     assert toxicity.flag_toxic(docs, labels, "flag").limit(0).collect() == []
-    with pytest.raises(ValueError):
-        toxicity.flag_toxic(docs.limit(0), labels)
+    assert toxicity.flag_toxic(docs.limit(0), labels).collect() == []
+    unknown = toxicity.flag_toxic(docs, labels.limit(0), "flag")
+    assert unknown.dtypes == toxicity.flag_toxic(docs, labels, "flag").dtypes
+    assert [r.flag for r in unknown.collect()] == [None] * 5
