@@ -24,14 +24,14 @@ SEEN_RANGE = "order_range"
 SEEN_RANGE_ORDERS = 10_000_000
 
 
-def _file_stream(spark: SparkSession, name: str, source: str, files_per_batch: int | None):
+def file_stream(spark: SparkSession, name: str, source: str, files_per_batch: int | None):
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -46,7 +46,7 @@ def start_order_audit(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append an audit row, stamped with the batch's processing time, per arriving order."""
-    orders = _file_stream(spark, "customer_orders", source, files_per_batch)
+    orders = file_stream(spark, "customer_orders", source, files_per_batch)
     writer = (
         audit_new_orders(orders)
         .writeStream.format("parquet")
@@ -54,7 +54,7 @@ def start_order_audit(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return start(writer, available_now)
 
 
 def start_customer_log(
@@ -66,7 +66,7 @@ def start_customer_log(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append a welcome row per arriving customer."""
-    customers = _file_stream(spark, "customers", source, files_per_batch)
+    customers = file_stream(spark, "customers", source, files_per_batch)
     writer = (
         log_new_customers(customers)
         .writeStream.format("parquet")
@@ -74,7 +74,7 @@ def start_customer_log(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, available_now)
+    return start(writer, available_now)
 
 
 def start_stock_consumption(
@@ -98,7 +98,7 @@ def start_stock_consumption(
     Readers fold the ledger with :func:`current_stock`. When ``stocks`` (the stored quantities) is given,
     the table ``stocks`` below ``target`` is rewritten after every batch as well.
     """
-    lines = _file_stream(spark, "order_items", source, files_per_batch)
+    lines = file_stream(spark, "order_items", source, files_per_batch)
     heads = orders.select("order_id", "store_id")
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +118,7 @@ def start_stock_consumption(
         if stocks is not None:
             target.replace("stocks", current_stock(stocks, target))
 
-    return _run(lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), available_now)
+    return start(lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), available_now)
 
 
 def _unseen(batch: DataFrame, target: TableFolder, batch_id: int) -> DataFrame:
@@ -165,7 +165,7 @@ def start_restocking(
     is repeated after a restart replaces both, so every request counts once. The table ``stocks``
     below ``target`` is rewritten after each batch.
     """
-    requests = _file_stream(spark, "restock_requests", source, files_per_batch)
+    requests = file_stream(spark, "restock_requests", source, files_per_batch)
     stocked = stocks.select(*PAIR, F.lit("Updated").alias("status")).distinct()
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -178,7 +178,7 @@ def start_restocking(
         added.write.mode("overwrite").parquet(target.folder(f"restock_ledger/batch_id={batch_id}"))
         target.replace("stocks", restocked(stocks, target))
 
-    return _run(requests.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), available_now)
+    return start(requests.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint), available_now)
 
 
 def restocked(stocks: DataFrame, target: TableFolder) -> DataFrame:

@@ -7,11 +7,12 @@ import os
 import brute
 import pyarrow.parquet as pq
 import pytest
+from compare import assert_same
 from pyspark.sql import functions as F
 
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.store import TableFolder
-from shopfloor.streaming import jobs
+from shopfloor.streaming import jobs, store_sales
 
 
 def _split(data_root, name, into, parts):
@@ -153,3 +154,40 @@ def test_a_repeated_batch_of_lines_counts_once_and_leaves_no_state(spark, data_r
     assert not os.path.exists(f"{scratch}/checkpoint/state")
     seen = spark.read.parquet(target.folder("seen_lines"))
     assert seen.count() == len({(r["order_id"], r["item_id"]) for r in table.to_pylist()})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_store_sales_do_not_depend_on_the_order_of_arrival(spark, data_root, scratch, folder):
+    orders, lines = (pq.read_table(data_root / folder / f"{name}.parquet") for name in ("customer_orders", "order_items"))
+    third, half = orders.num_rows // 3 + 1, lines.num_rows // 2
+    # The last orders come first and their lines last; some lines are sent again.
+    arriving = [
+        (orders.slice(2 * third), lines.slice(0, half)),
+        (orders.slice(0, third), lines.slice(half // 2, 90)),
+        (orders.slice(third, third), lines.slice(half)),
+    ]
+    target = TableFolder(spark, f"{scratch}/out")
+
+    def run():
+        store_sales.start_store_sales(spark, f"{scratch}/orders", f"{scratch}/lines", target, f"{scratch}/checkpoint").awaitTermination()
+
+    for name in ("orders", "lines"):
+        os.makedirs(f"{scratch}/{name}")
+    for part, tables in enumerate(arriving):  # the job stops after each pair of files and starts again
+        for name, rows in zip(("orders", "lines"), tables):
+            pq.write_table(rows, f"{scratch}/{name}/part-{part}.parquet")
+        run()
+    assert_same(target.read("store_sales"), data_root / folder, store_sales.STORE_SALES_SQL)
+    # Without its commit, the last batch counts as interrupted and is run again.
+    for name in ("2", ".2.crc"):
+        if os.path.exists(f"{scratch}/checkpoint/commits/{name}"):
+            os.remove(f"{scratch}/checkpoint/commits/{name}")
+    run()
+    assert os.path.exists(f"{scratch}/checkpoint/commits/2")
+    assert_same(target.read("store_sales"), data_root / folder, store_sales.STORE_SALES_SQL)
+
+
+def test_store_sales_of_whole_tables(spark, data_root):
+    found = store_sales.run_stream_store_sales(spark, str(data_root / "odd"))
+    assert found.dtypes == [("store_id", "bigint"), ("order_date", "date"), ("order_count", "bigint"), ("units", "bigint"), ("revenue", "decimal(18,2)")]
+    assert_same(found, data_root / "odd", store_sales.STORE_SALES_SQL)
