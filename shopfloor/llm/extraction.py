@@ -14,9 +14,10 @@ if it holds prose, without its controls and labels.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
-from math import log
+from math import inf, log
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ from shopfloor.llm.common import encoded, encoded_array, read_table
 
 #: Pages that the tag costs are learned from.
 LABELLED_PAGES = 2000
+#: Tags that get a cost of their own, most frequent first; all others cost what unknown tags do.
+LEARNED_TAGS = 1000
 #: Words that a tag costs per unit of log odds of standing outside an article, and the least it costs.
 WORDS_PER_UNIT = 6.0
 LEAST_COST = 0.02
@@ -37,9 +40,24 @@ PROSE = 25
 #: Open elements that are searched for the one that a tag closes; browsers nest no deeper either.
 DEEPEST = 512
 
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _RAW = "script|style|noscript|template|textarea|svg|iframe"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>|</?[a-z][^<>]*\Z|[^<]+|<", re.I | re.S)
+
+
+def _tokens_with(name: str, attributes: str, otherwise: str) -> re.Pattern[str]:
+    """Comments, elements without text, declarations, tags, a cut-off tag at the end, and ``otherwise``.
+
+    What has no end runs to the end of the page. Names and attributes are never tried again in part.
+    """
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b{attributes}>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+        rf"|<(?P<close>/?)(?P<tag>[a-z]{name})(?P<attributes>{attributes})>|</?[a-z][^<>]*+\Z|{otherwise}",
+        re.I | re.S,
+    )
+
+
+_TOKEN = _tokens_with(r"[^\s/>]*+", r"""(?:[^>"']|"[^"]*"|'[^']*')*+""", r"(?P<broken><(?=/?[a-z]))|(?P<text>[^<]+|<+(?=<)|<)")
+#: For the rest of a page from a tag on that never ends: tags end before the next "<", whatever the quotes.
+_TOKEN_OF_REST = _tokens_with(r"[^\s/<>]*+", r"[^<>]*+", r"(?P<text><+(?=<)|<?[^<]+|<)")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
 _ARTICLE = {"article", "main"}
@@ -78,12 +96,25 @@ _LEFT_OUT_NAMES = set(
 )
 #: Names of readers' comments, which may well be longer than the article above them.
 _COMMENTS = set("comment comments replies reply".split())
+#: Names of what stands beside an article. Its teasers, like comments, are often marked up as articles.
+_BESIDE = _COMMENTS | set("sidebar related recommended".split())
+#: Parts of names that tell whether comments are allowed or how many there are, as in "comments-open".
+_STATES = set("open closed enabled disabled on off count".split())
 #: First parts of names that tell what an element has beside or within it, as in "has-sidebar".
 _HAVING = set("has no not with without".split())
 #: Left out too, but only outside the article, where they hold the site's name and not a heading.
 _PAGE_HEADER = {"header", "masthead"}
 
 
+def _tokens(html: str) -> Iterator[re.Match[str]]:
+    """The tokens of a page, in time that grows with its length also where its markup is broken."""
+    for found in _TOKEN.finditer(html):
+        if found.lastgroup == "broken":
+            yield from _TOKEN_OF_REST.finditer(html, found.start())
+            return
+        yield found
+
+
 def _closed_by(tags: list[str], tag: str) -> int | None:
     """Place of the innermost open element that an end tag closes; what is open within it ends too."""
     bounds = _LISTS if tag in ("li", "dt", "dd") else {"table"} if tag in _GROUPS or tag == "table" else _CELLS
@@ -108,24 +139,32 @@ def _ended_by(tags: list[str], tag: str) -> int | None:
 
 
 def _left_out(tag: str, attributes: str, in_article: bool, in_main: bool, in_form: bool) -> str:
-    """Why an element is to be left out: by its "tag", a "whole" name, a "part" of one, or as "comments"; else empty.
+    """Why an element is to be left out: by its "tag", a "whole" name, a "part" of one, as what stands "beside" the
+    article, or as "comments"; else empty.
 
     Names within articles are matched whole, as an article may have a section on related work. Ids
-    there are anchors made from headings, and say nothing.
+    there are anchors made from headings, and say nothing. Comments are told by parts of names
+    everywhere, but not within a line, where the comments are those of program code.
     """
     if tag in _ARTICLE or tag in ("html", "body"):
         return ""
     inside = in_article or in_main
     if tag in _LEFT_OUT or (tag in _PAGE_HEADER and not inside) or (tag in _FORM_PARTS and in_form):
-        return "tag"
+        return "beside" if tag == "aside" else "tag"
     if "=" not in attributes:
         return ""
     listed = _LEFT_OUT_NAMES if inside else _LEFT_OUT_NAMES | _PAGE_HEADER
-    names = {name for kind, *found in _NAMES.findall(attributes) if not in_article or kind.lower() != "id" for name in "".join(found).lower().split()}
+    found = [(kind.lower() == "id", name) for kind, *values in _NAMES.findall(attributes) for name in "".join(values).lower().split()]
+    names = {name for is_id, name in found if not (in_article and is_id)}
+    parts = [set(re.split(r"[_\-]+", name)) for name in names]
+    if tag in _INLINE:
+        listed = listed - _COMMENTS
+    elif tag not in _HEADINGS and (any(name in _COMMENTS for _, name in found) or any(x & _COMMENTS and not x & (_HAVING | _STATES) for x in parts)):
+        return "comments"
     if names & listed:
-        return "comments" if names & _COMMENTS else "whole"
-    parts = (re.split(r"[_\-]+", name) for name in names)
-    return "part" if not inside and any(x[0] not in _HAVING and not listed.isdisjoint(x) for x in parts) else ""
+        return "beside" if names & _BESIDE else "whole"
+    first = (re.split(r"[_\-]+", name) for name in names)
+    return "part" if not inside and any(x[0] not in _HAVING and not (listed - _COMMENTS).isdisjoint(x) for x in first) else ""
 
 
 class _Seen(NamedTuple):
@@ -140,10 +179,13 @@ class _Seen(NamedTuple):
     prose: int = 0
 
 
-def _stays(why: str, tag: str, around: int, begin: _Seen, end: _Seen, page: _Seen) -> bool:
-    """Whether an element holds the article after all; ``around`` counts articles that it stands in."""
+def _stays(why: str, tag: str, around: int, begin: _Seen, end: _Seen, page: _Seen, holds_main: bool) -> bool:
+    """Whether an element holds the article after all; ``around`` counts articles that it stands in.
+
+    ``holds_main`` tells whether it holds the page's article rather than comments or teasers marked up as such.
+    """
     articles = end.articles - begin.articles
-    if articles and (not around or tag == "form"):
+    if articles and (holds_main and not around or tag == "form"):
         return True
     if tag == "form" and end.prose > begin.prose:
         return True
@@ -151,8 +193,8 @@ def _stays(why: str, tag: str, around: int, begin: _Seen, end: _Seen, page: _See
         return False
     if why == "part" or tag == "form":
         return True
-    titled = page.headings > end.headings - begin.headings
-    return page.articles == articles + around and not (why == "comments" and titled)
+    elsewhere = page.headings > end.headings - begin.headings or page.prose > 0
+    return page.articles == articles + around and not (why == "comments" and elsewhere)
 
 
 def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
@@ -166,27 +208,32 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
     marks: list[tuple[str, int, _Seen] | None] = []
     marked: list[tuple[str, str, int, _Seen, _Seen]] = []
     opened = dict.fromkeys((*_ARTICLE, "form"), 0)
+    # Per article: how deep it stands in comments and the like, then in other left-out elements, and its place.
+    depths: list[tuple[int, float, int]] = []
+    beside = within = 0
     words = articles = headings = prose = block = 0
     in_link = inside = False
 
     def end(at: int) -> None:
         """End all open elements from the one at ``at``."""
-        nonlocal words, prose
+        nonlocal words, prose, beside, within
         for tag, mark in zip(reversed(tags[at:]), reversed(marks[at:])):
             if tag in opened:
                 opened[tag] -= 1
             if mark:
                 begin = mark[2]
+                beside -= mark[0] in ("beside", "comments")
+                within -= tag != "form"
                 marked.append((mark[0], tag, *mark[1:], _Seen(len(parts), words, articles, headings, prose)))
                 words = begin.words if tag in _NEVER_TEXT else words
                 prose = prose if tag == "form" else begin.prose
         del tags[at:], marks[at:]
 
-    for found in _TOKEN.finditer(html):
+    for found in _tokens(html):
         tag = found["tag"]
         if tag is None:
-            text = found[0]
-            if text[0] != "<" or len(text) == 1:
+            text = found["text"]
+            if text:
                 text = unescape(text) if "&" in text else text
                 count = len(text.split())
                 parts.append(("", text, count, inside))
@@ -213,15 +260,27 @@ def _parts(html: str) -> Iterator[tuple[str, str, int, bool]]:
             why = _left_out(tag, found["attributes"], opened["article"] > 0, opened["main"] > 0, opened["form"] > 0)
             tags.append(tag)
             marks.append((why, opened["article"], _Seen(len(parts), words, articles, headings, prose)) if why else None)
+            if why:
+                beside += why in ("beside", "comments")
+                within += tag != "form"
             headings += tag == "h1"
             if tag in opened:
                 opened[tag] += 1
-                articles += tag in _ARTICLE
+                if tag in _ARTICLE:
+                    # A main element counts where no article stands in the open.
+                    depths.append((beside, within if tag == "article" else inf, len(parts)))
+                    articles += 1
         inside = opened["article"] > 0 or opened["main"] > 0
         parts.append((tag, "", 0, inside and tag not in _ARTICLE))
     end(0)
-    page = _Seen(len(parts), words, articles, headings)
-    ends = {begin.parts: after.parts for why, tag, around, begin, after in marked if not _stays(why, tag, around, begin, after, page)}
+    page = _Seen(len(parts), words, articles, headings, prose)
+    least = min(depths)[:2] if depths else None
+    places = [place for *depth, place in depths if tuple(depth) == least]
+    ends = {}
+    for why, tag, around, begin, after in marked:
+        at = bisect_left(places, begin.parts)
+        if not _stays(why, tag, around, begin, after, page, at < len(places) and places[at] < after.parts):
+            ends[begin.parts] = after.parts
     until = 0
     for i, part in enumerate(parts):
         until = max(until, ends.get(i, 0))
@@ -242,10 +301,15 @@ def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_costs(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:
-    """Cost in words of each tag, from at most ``labelled_pages`` pages that mark their article."""
-    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)\b")).limit(labelled_pages)
+    """Cost in words of each tag, from ``labelled_pages`` pages that mark their article, and all copies of these.
+
+    The pages with the lowest hashes are taken, so that every run learns the same. Only hashes are sorted.
+    """
+    marked = pages.select("html", F.xxhash64("html").alias("hash")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
+    last = marked.select("hash").orderBy("hash").limit(labelled_pages).agg(F.max("hash")).first()[0]
+    marked = marked.where(F.col("hash") <= F.lit(last)).select("html")
     counts = marked.mapInArrow(_count_tags, "tag string, inside bigint, outside bigint").groupBy("tag").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    frequent = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(1000).collect()
+    frequent = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(LEARNED_TAGS).collect()
     return {r.tag: max(LEAST_COST, WORDS_PER_UNIT * log((r.outside + 0.5) / (r.inside + 0.5))) for r in frequent}
 
 
@@ -281,7 +345,10 @@ def extracted(html: Column, costs: dict[str, float]) -> Column:
 
 
 def extract_pages(pages: DataFrame, into: str = "text") -> DataFrame:
-    """``pages`` with the main text of ``html`` in column ``into``, one row per input row."""
+    """``pages`` with the main text of ``html`` in column ``into``, one row per input row.
+
+    An existing column of that name is replaced.
+    """
     return pages.withColumn(into, extracted(F.col("html"), learn_costs(pages)))
 
 

@@ -1,6 +1,7 @@
 """Main text of pages of known make; all pages are made up for the test."""
 
 import random
+import time
 
 from shopfloor.llm import extraction
 
@@ -95,3 +96,46 @@ def test_forms_lose_controls_but_not_prose():
 def test_formulas_and_objects_are_text():
     html = "<article><p>So <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math> holds.</p><object data=a.svg><p>A drawing</p></object></article>"
     assert extraction.main_text(html, dict.fromkeys("article p object".split(), 0.1)) == "So x = 1 2 holds. A drawing"
+
+
+def test_comments_and_teasers_marked_up_as_articles_are_left_out():
+    rng = random.Random(8)
+    costs = dict.fromkeys("article main section div aside h1 h2 p ol li".split(), 0.1)
+    text, other = words(rng, 60), words(rng, 150)
+    post, nested = f"<h1>Title</h1><p>{text}</p>", f"<article><p>{other}</p></article>" * 3
+    for html in [
+        f'<article>{post}</article><section id="comments">{nested}</section>',
+        f'<article>{post}<section id="comments">{nested}</section></article>',
+        f'<article>{post}<div class="comments-area">{nested}</div></article>',
+        f'<main>{post}<section id="comments">{nested}</section></main>',
+        f'<main><article>{post}</article><section class="comments">{nested}</section></main>',
+        f'<div class="page-widget"><article>{post}</article><div id="comments">{nested}</div></div>',
+        f"<aside>{nested}</aside><article>{post}</article>",
+        f"<aside>{nested}</aside><main>{post}</main>",
+        f'<main><div class="content-widget"><article>{post}</article></div></main><div class="related">{nested}</div>',
+        f'<div>{post}</div><div class="comment-list"><p>{other}</p><p>{other}</p></div>',
+        f'<div><h2>Title</h2><p>{text}</p></div><ol class="comment-list"><li>{other}<li>{other}</ol>',
+        f'<div class="post comments-open">{post}</div><div class="comment-list"><p>{other}</p></div>',
+    ]:
+        assert extraction.main_text(html, costs) == f"Title {text}", html[:80]
+
+
+def test_comments_of_program_code_are_text():
+    html = '<article><p>Run this:</p><pre>x = 1 <span class="token comment"># one</span></pre></article>'
+    assert extraction.main_text(html, dict.fromkeys("article p pre span".split(), 0.1)) == "Run this: x = 1 # one"
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    # Made-up pages of a megabyte each, whose tags, quotes, comments or elements never end.
+    for part in ['<a "', "<svg ", "<", "<!", "<a", "<script>", "<!--", '<a ">" ', "<a '\"", "</a '"]:
+        begin = time.process_time()
+        extraction.main_text("<p>Words first</p>" + part * (1_000_000 // len(part)), {})
+        assert time.process_time() - begin < 10, part
+    assert extraction.main_text('<p>One</p><a title="x>two</a><p>three', dict.fromkeys("pa", 0.1)) == "One two three"
+
+
+def test_tag_costs_do_not_depend_on_the_order_of_pages(spark):
+    rng = random.Random(9)
+    rows = [(i, "u", page(rng, marked=True)[0], "x") for i in range(60)]
+    learned = [extraction.learn_costs(spark.createDataFrame(part, SCHEMA).repartition(n), 20) for part, n in ((rows, 3), (rows[::-1], 7))]
+    assert learned[0] == learned[1] and learned[0]["p"] < learned[0]["nav"]
