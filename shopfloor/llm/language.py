@@ -142,9 +142,10 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
     """
     size = len(languages)
     html, url = F.coalesce(F.col("html"), F.lit("")), F.lower("url")
-    plain = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    # What has no end runs to the end of the page, and no tag past the next "<": each character is read once.
+    plain = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>", " ")
     host = F.nullif(F.regexp_extract(url, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit(""))
-    declared = F.nullif(F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-zA-Z]+)""", 1)), F.lit(""))
+    declared = F.nullif(F.lower(F.regexp_extract(html, r"""(?i)<html\b[^<>]*\blang\s*=\s*["']?([a-zA-Z]+)""", 1)), F.lit(""))
     scored = store(
         pages.select("page_id", host.alias("host"), F.regexp_extract(host, r"([^.]*)$", 1).alias("suffix"), declared.alias("declared"), _text_odds(plain, model).alias("odds")).withColumn("by_text", _normal(F.col("odds"))),
         "languages",
