@@ -18,7 +18,7 @@ from shopfloor.plans.lines import unique_items
 from shopfloor.session import new_output_dir
 from shopfloor.sources.partitioned import PartitionedTable
 from shopfloor.sources.schemas import SCHEMAS
-from shopfloor.sources.store import TableFolder
+from shopfloor.sources.store import TableFolder, stored
 from shopfloor.sources.tables import RetailData
 
 ORDERS_PER_RANGE = 10_000_000
@@ -72,13 +72,23 @@ def sales_facts(data: RetailData) -> DataFrame:
     return facts.select(*FACT_COLUMNS.fieldNames(), month.alias(MONTH))
 
 
+def lines_without_order(data: RetailData) -> DataFrame:
+    """Unique order lines whose order does not exist or is unknown.
+
+    The missing orders are found from ids alone. They are few as a rule, so only their lines are moved.
+    """
+    ids = data.order_items.select("order_id").distinct()
+    missing = stored(ids.join(data.customer_orders, "order_id", "left_anti").select(F.col("order_id").alias("_missing")), "missing_orders")
+    lines = data.order_items.join(missing, F.col("order_id").eqNullSafe(F.col("_missing")), "left_semi")
+    return unique_items(data.with_tables(order_items=lines))
+
+
 def publish_sales_facts(data: RetailData, target: TableFolder) -> list[str]:
     """Bring the sales table up to date; returns the months written anew or dropped.
 
     Lines without an order are set aside in a table of their own, ``lines_without_order``.
     """
-    orphans = unique_items(data).join(data.customer_orders, "order_id", "left_anti")
-    lines_table(target, "lines_without_order").refresh(with_range(orphans))
+    lines_table(target, "lines_without_order").refresh(with_range(lines_without_order(data)))
     return facts_table(target).refresh(sales_facts(data))
 
 

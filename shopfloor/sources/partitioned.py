@@ -61,22 +61,33 @@ class PartitionedTable:
         )
         return {part: tuple(values) for part, *values in found.collect()}
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, which: str = "dynamic") -> None:
         # Rebalancing puts a partition into few files, and splits it over tasks where it is large.
         rows = rows.select(*self.columns, self.by).hint("rebalance", self.by)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.by).parquet(self.folder.path(self.name))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", which).partitionBy(self.by).parquet(self.folder.path(self.name))
+
+    def _files(self) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path(self.name))
 
     def refresh(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the table's contents; returns the partitions that were written anew or dropped.
 
-        A run that stops halfway is repeated: checksums are recorded last.
+        ``rows`` are computed once: the first run writes them in place, later ones set them aside to be
+        compared. A run that stops halfway is repeated: checksums are recorded last.
         """
-        (run, before), after = self._last_run(), self._checksums(rows)
+        run, before = self._last_run()
+        if run < 0:
+            self._overwrite(rows, "static")  # with whatever a first run that stopped halfway has left
+            after = self._checksums(self._files())
+            self._record(after)
+            return sorted(after)
+        rows = stored(rows.select(*self.columns, self.by), self.name)
+        after = self._checksums(rows)
         changed = sorted(part for part in after if after[part] != before.get(part))
         if changed:
             self._overwrite(rows.where(F.col(self.by).isin(changed)))
         gone = sorted(set(before) - set(after))
-        if changed or gone or run < 0:
+        if changed or gone:
             self._record(after)
         return sorted([*changed, *gone])
 
@@ -95,8 +106,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The table's rows with the partition column last."""
-        spark = self.folder.spark
         parts = sorted(self._last_run()[1])
         if not parts:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.folder.path(self.name)).where(F.col(self.by).isin(parts))
+            return self.folder.spark.createDataFrame([], self.schema)
+        return self._files().where(F.col(self.by).isin(parts))

@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.jobs import catalogue, facts
+from shopfloor.sources.partitioned import PartitionedTable
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.store import TableFolder
 from shopfloor.sources.tables import RetailData
@@ -53,6 +55,34 @@ def test_only_changed_months_are_rewritten(spark, data_root, scratch):
     assert table.count() + facts.lines_table(target, "lines_without_order").read().count() == lines
 
 
+def test_a_refresh_computes_its_rows_once(spark, scratch):
+    table = PartitionedTable(TableFolder(spark, scratch), "numbers", T.StructType().add("id", "long"), "part")
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def part(number):
+        computed.add(1)
+        return str(number % 5)
+
+    def rows(count):
+        return spark.range(count).withColumn("part", part.asNondeterministic()("id"))
+
+    assert table.refresh(rows(1000)) == list("01234") and computed.value == 1000
+    assert table.refresh(rows(1001)) == ["0"] and computed.value == 2001
+    assert table.read().count() == 1001
+
+
+def test_lines_without_order_are_set_aside(spark, data_root, scratch):
+    data = RetailData.from_folder(spark, str(data_root / "odd"))
+    # Made up: every third order is missing, and some lines name no order.
+    lines = data.order_items.withColumn("order_id", F.when(F.col("order_id") % 7 != 0, F.col("order_id")))
+    data = data.with_tables(customer_orders=data.customer_orders.where("order_id % 3 <> 0"), order_items=lines)
+    found = facts.lines_without_order(data)
+    expected = lines.distinct().join(data.customer_orders, "order_id", "left_anti")
+    assert found.where("order_id is null").count() > 0 < found.where("order_id % 3 = 0").count()
+    assert found.exceptAll(expected).count() == 0 == expected.exceptAll(found).count()
+
+
 def test_a_month_is_read_alone(spark, data_root, scratch):
     target = TableFolder(spark, scratch)
     facts.publish_sales_facts(RetailData.from_folder(spark, str(data_root / "sf0.001")), target)
