@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.expressions import joined_name_lenient, money18, month_label
@@ -35,19 +35,19 @@ def totals(data: RetailData, sign: int = 1) -> DataFrame:
         item_values(data)
         .groupBy("order_id", "product_id")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.count("quantity").alias("counted"), F.sum("net").alias("net"), F.count("net").alias("valued"))
-        .join(done, "order_id"),
+        .join(done, "order_id")
+        # An order counts once per month and staff member, with the first of its products.
+        .withColumn("orders", (F.row_number().over(Window.partitionBy("order_id", "order_date", "staff_id").orderBy("product_id")) == 1).cast("int")),
         "dashboard_lines",
     )
-    per_order = sold.groupBy("order_id", "order_date", "staff_id").agg(*(F.sum(m).alias(m) for m in MEASURES[1:]))
-    per_order = per_order.withColumn("orders", F.lit(1))
 
     def part(section: str, rows: DataFrame, label: Column, number: Column) -> DataFrame:
         sums = [(F.coalesce(F.sum(m), F.lit(0)) * sign).alias(m) for m in MEASURES]
         return rows.groupBy(F.lit(section).alias("section"), label.cast("string").alias("label"), number.cast("bigint").alias("id")).agg(*sums)
 
     none = F.lit(None)
-    months = part("months", per_order, month_label("order_date"), none)
-    staff = part("staff", per_order, none, F.col("staff_id"))
+    months = part("months", sold, month_label("order_date"), none)
+    staff = part("staff", sold, none, F.col("staff_id"))
     products = part("products", sold.withColumn("orders", F.lit(1)), none, F.col("product_id"))
     return months.unionByName(staff).unionByName(products)
 

@@ -7,7 +7,7 @@ from compare import assert_same, normalised
 from pyspark.sql import functions as F
 
 from shopfloor.jobs import rollups
-from shopfloor.plans import sales
+from shopfloor.plans import lines, sales
 from shopfloor.sources.store import TableFolder
 from shopfloor.sources.tables import RetailData
 
@@ -21,6 +21,14 @@ def test_batch_of_new_orders_matches_sql(spark, data_root, folder):
     assert_same(rollups.run_sales_dashboard_updates(spark, str(data_root / folder)), data_root / folder, sales.SALES_DASHBOARD_SQL)
 
 
+def test_more_lines_are_spread_over_more_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 200)
+    data = RetailData.from_folder(spark, str(data_root / "sf0.001"))
+    per_task = lines.unique_items(data).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 400
+    assert lines.unique_items(data).count() == data.order_items.distinct().count()
+
+
 def test_corrections_deletions_and_status_changes(spark, data_root, scratch):
     before = RetailData.from_folder(spark, str(data_root / "odd"))
     target = TableFolder(spark, scratch)
