@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.jobs.changes import audit_new_orders, log_new_customers
+from shopfloor.plans.lines import LINES_PER_TASK, spread
 from shopfloor.session import new_output_dir
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.store import TableFolder, stored
@@ -103,13 +104,15 @@ def start_stock_consumption(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         new = stored(_unseen(batch, target, batch_id), "new_lines")
-        new.select(*LINE_KEY, SEEN_RANGE, F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
+        # Order ids mostly follow the date, so these bounds let the scan of the orders skip old files.
+        first, last, count = new.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
+        # Neighbouring orders share a task, so each sorts few lines and writes to few folders.
+        keys = new.select(*LINE_KEY, SEEN_RANGE, F.lit(batch_id).alias("batch_id"))
+        keys.repartitionByRange(count // LINES_PER_TASK + 1, "order_id").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(SEEN_RANGE, "batch_id").parquet(target.folder("seen_lines"))
-        # Order ids mostly follow the date, so these bounds let the scan of the orders skip old files.
-        first, last = new.agg(F.min("order_id"), F.max("order_id")).first()
         consumed = (
-            new.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+            spread(new.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()), count, "order_id")
             .join(heads.where(F.col("order_id").between(first, last)), "order_id", "inner")
             .groupBy(*PAIR)
             .agg(F.sum("quantity").cast("bigint").alias("consumed"))
@@ -124,7 +127,8 @@ def start_stock_consumption(
 def _unseen(batch: DataFrame, target: TableFolder, batch_id: int) -> DataFrame:
     """One row per line of ``batch`` that no earlier batch held, with its range of orders."""
     in_range = (F.col("order_id") - F.pmod("order_id", F.lit(SEEN_RANGE_ORDERS))).alias(SEEN_RANGE)
-    new = batch.select("*", in_range).dropDuplicates(LINE_KEY)
+    # Spread out first: a task that reads a large file would otherwise look for repeats in all of it.
+    new = spread(batch.select("*", in_range), batch.count(), *LINE_KEY).dropDuplicates(LINE_KEY)
     if batch_id == 0:
         return new
     ranges = [r[0] for r in batch.select(in_range).distinct().collect()]

@@ -10,6 +10,7 @@ import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 
+from shopfloor.plans import lines
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.store import TableFolder
 from shopfloor.streaming import jobs, store_sales
@@ -156,6 +157,14 @@ def test_a_repeated_batch_of_lines_counts_once_and_leaves_no_state(spark, data_r
     assert seen.count() == len({(r["order_id"], r["item_id"]) for r in table.to_pylist()})
 
 
+def test_a_large_batch_of_lines_is_spread_over_more_tasks(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 200)
+    batch = spark.read.schema(SCHEMAS["order_items"]).parquet(f"{data_root}/sf0.001/order_items.parquet")
+    new = jobs._unseen(batch, TableFolder(spark, scratch), 0)
+    assert new.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+    assert new.count() == batch.select("order_id", "item_id").distinct().count()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_store_sales_do_not_depend_on_the_order_of_arrival(spark, data_root, scratch, folder):
     orders, lines = (pq.read_table(data_root / folder / f"{name}.parquet") for name in ("customer_orders", "order_items"))
