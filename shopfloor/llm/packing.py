@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.llm.common import encoded, read_table, store
+from shopfloor.llm.common import read_table, store
 from shopfloor.llm.packing_plan import plan_bins
 from shopfloor.llm.tokens import REMEMBERED, encoder, share_tokenizer, tokenizer_path
 
@@ -26,8 +26,8 @@ SEQUENCE_TOKENS = 2048
 #: Token that ends every document.
 END_ID = 0
 
-_TEXTS = 200
-
+#: Documents that are encoded at a time: more share more words, and take more memory.
+_TEXTS = 300
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _NUMBER_FIELDS = [T.StructField("task", T.LongType()), T.StructField("number", T.LongType())]
@@ -47,7 +47,7 @@ def _cutter(spark: SparkSession, tokenizer: str | None, sequence_tokens: int, re
             for at in range(0, whole.num_rows, _TEXTS):
                 batch = whole.slice(at, _TEXTS)
                 pieces = []
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(encoded(batch, "text"))):
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")).to_pylist()):
                     ids += end
                     for number, begin in enumerate(range(0, len(ids), width)):
                         part = ids[begin : begin + width]

@@ -1,11 +1,14 @@
 """Packing: exact tokens, gapless sequences, and how many of them."""
 
+import json
 import os
 import random
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -98,3 +101,60 @@ def test_checksum_empty_table_and_repeated_rows(spark):
     got = packing.pack(packing.token_pieces(rows).selectExpr("doc_id", "length", "crc32(ids) as ids_crc32")).collect()
     assert sorted(r.offset for r in got) in ([0, 1, 3, 5], [0, 2, 4, 6], [0, 2, 3, 5], [0, 2, 4, 5])
     assert {r.ids_crc32 for r in got if r.doc_id is None} == {zlib.crc32(bytes(4))}
+
+
+@cache
+def encoders():
+    path = tokens.tokenizer_path(os.environ["TOKENIZER_DIR"])
+    with open(path, encoding="utf-8") as file:
+        return Tokenizer.from_file(path), tokens.encoder({"model": file.read()}, 500)
+
+
+LATIN = "aAbsStTrEvmlLdzZ019'&.,-_<|>\x7f\xa0ªµ²¼×÷ßÀéÿÖøŸſK\u0301\u0331 \n"
+WORD = st.sampled_from(["don't", "WE'LL", "'S", "it''s", "<|endoftext|>", "x<|EndOfText|>", "H\u0331", "<\u0338", "Straße9²"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(LATIN, max_size=12) | WORD, max_size=40))
+def test_ids_put_together_from_parts_are_the_tokenizers(texts):
+    tokenizer, encode = encoders()
+    got = encode(pa.array([" ".join(texts), None, *texts], pa.string())).to_pylist()
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in [" ".join(texts), "", *texts]]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == expected
+
+
+def test_other_tokenizers_encode_whole_stretches():
+    with open(tokens.tokenizer_path(os.environ["TOKENIZER_DIR"]), encoding="utf-8") as file:
+        model = json.load(file)
+    model["normalizer"] = None  # capitals stay
+    encode, tokenizer = tokens.encoder({"model": json.dumps(model)}), Tokenizer.from_str(json.dumps(model))
+    ids = encode(pa.array(["The END, the end."])).to_pylist()[0]
+    assert np.frombuffer(ids, dtype="<u4").tolist() == tokenizer.encode("The END, the end.", add_special_tokens=False).ids
+
+
+def test_words_are_encoded_once_whatever_signs_and_capitals_and_frequent_ones_stay_known(monkeypatch):
+    encoded = []
+
+    class Counted:
+        """The tokenizer, writing down what it is asked for."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model = tokenizer, self
+
+        from_str = classmethod(lambda cls, text: cls(Tokenizer.from_str(text)))
+
+        def tokenize(self, part):
+            encoded.append(part)
+            return self.tokenizer.model.tokenize(part)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokens, "Tokenizer", Counted)
+    with open(tokens.tokenizer_path(os.environ["TOKENIZER_DIR"]), encoding="utf-8") as file:
+        encode = tokens.encoder({"model": file.read()}, 40)
+    for i in range(100):
+        encode(pa.array([f"Often, often. OFTEN {'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}"]))
+    assert encoded.count("often") == 1
+    assert len(encoded) == 103
