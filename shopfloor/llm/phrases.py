@@ -75,6 +75,12 @@ class _Chunk:
         on = self.numbers[at + words] > 0
         return at[on], _join(value[on], self.hashes[self.numbers[at[on] + words]])
 
+    def mark(self, crowded: list[np.ndarray]) -> np.ndarray:
+        """For each number of a word, whether the word alone is too frequent for one group."""
+        marked = np.isin(self.hashes, crowded[0]) if crowded else np.zeros(len(self.words), dtype=bool)
+        marked[0] = False
+        return marked
+
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     waiting, size = defaultdict(list), 0
@@ -90,15 +96,18 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
 
 def _count_prefixes(crowded: list[np.ndarray]):
     """Counts of prefixes one word longer than the last of ``crowded``, which holds, per number of
-    words, the hashes of prefixes that are too frequent for one group."""
+    words, the hashes of prefixes that are too frequent for one group.
+
+    A longer prefix can only be too frequent if each of its words is, so no others are counted.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             at, value = chunk.starts()
-            node = chunk.numbers[at]
+            node, marked = chunk.numbers[at], chunk.mark(crowded)
             for words, hashes in enumerate(crowded, 1):
-                inside = np.isin(value, hashes)
-                inside &= chunk.numbers[at + words] > 0
+                inside = np.flatnonzero(marked[chunk.numbers[at + words - 1]] & marked[chunk.numbers[at + words]])
+                inside = inside[np.isin(value[inside], hashes)]
                 at, value, node = at[inside], value[inside], node[inside]
                 at, value = chunk.longer(at, value, words)
                 node = np.unique(node * len(chunk.words) + chunk.numbers[at + words], return_inverse=True)[1]
@@ -111,9 +120,10 @@ def _count_prefixes(crowded: list[np.ndarray]):
     return run
 
 
-def _deal(crowded: list[np.ndarray], frequent: np.ndarray, groups: int):
+def _deal(crowded: list[np.ndarray], frequent: np.ndarray, groups: dict[str, int]):
     """Suffixes of two words and more, packed by group. Words outside the slots of ``frequent`` end a
-    suffix like the end of a piece does."""
+    suffix like the end of a piece does. ``groups`` has each large language's number of groups; others
+    have one group each, so that their few suffixes don't travel in many small parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1)
@@ -124,15 +134,16 @@ def _deal(crowded: list[np.ndarray], frequent: np.ndarray, groups: int):
             at, value = chunk.starts()
             go_on = chunk.numbers[at + 1] > 0
             at, value = at[go_on], value[go_on]
-            settled = []
+            settled, marked = [], chunk.mark(crowded)
             for words in range(1, MAX_WORDS + 1):
-                split = np.isin(value, crowded[words - 1]) if words <= len(crowded) else np.zeros(len(at), dtype=bool)
+                split = marked[chunk.numbers[at + words - 1]]
+                split[split] = np.isin(value[split], crowded[words - 1]) if words <= len(crowded) else False
                 settled.append((at[~split], value[~split]))
                 if words == MAX_WORDS or not split.any():
                     break
                 at, value = chunk.longer(at[split], value[split], words)
             at, value = (np.concatenate(x) for x in zip(*settled))
-            group = (value % np.uint64(groups)).astype(np.int64)
+            group = (value % np.uint64(groups.get(chunk.lang, 1))).astype(np.int64)
             order = np.argsort(group * len(chunk.words) + chunk.numbers[at])
             at, group = at[order], group[order]
             edges = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
@@ -170,7 +181,7 @@ def _subtree(suffixes: np.ndarray, words: int, least: int) -> Iterator[tuple[np.
 
 
 def _count_phrases(least: int):
-    """Phrases of two words and more with their counts; rows come by group and language."""
+    """Phrases of two words and more with their counts; rows come by language and group."""
 
     def settle(lang: str, rows: list[tuple]) -> pa.RecordBatch:
         numbers, unpack, parts = _Numbers({b"": 0}), zstandard.ZstdDecompressor(), []
@@ -225,13 +236,15 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     crowded: list[np.ndarray] = []
-    known, totals, frequent, groups = [], None, None, 1
+    known, totals, frequent, groups = [], None, None, {}
     while len(crowded) < MAX_WORDS:
         counted = texts.mapInArrow(_count_prefixes(crowded), "lang string, phrase string, hash bigint, n bigint")
         counted = store(counted.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n")), "phrase-prefixes")
         if totals is None:
             totals = store(counted.groupBy("lang").agg(F.sum("n").alias("words")), "phrase-words")
-            groups = (totals.agg(F.sum("words")).first()[0] or 0) // GROUP_SUFFIXES + 1
+            # Half full on average, so that a prefix of the largest size allowed still fits.
+            half = GROUP_SUFFIXES // 2
+            groups = {r.lang: r.words // half + 1 for r in totals.where(F.col("words") > half).collect()}
             frequent = _frequent_slots(counted.where(F.col("n") >= least))
         known.append(counted.where(F.col("n") >= least).select("lang", "phrase", "n"))
         # At most twice as many as there are groups.
@@ -240,7 +253,7 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
             break
         crowded.append(np.array([r.hash for r in heavy], dtype=np.int64).view(np.uint64))
     dealt = texts.mapInArrow(_deal(crowded, frequent, groups), "bucket bigint, lang string, size bigint, words binary, suffixes binary")
-    found = dealt.repartition("bucket").sortWithinPartitions("bucket", "lang").mapInArrow(_count_phrases(least), "lang string, phrase string, n bigint")
+    found = dealt.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket").mapInArrow(_count_phrases(least), "lang string, phrase string, n bigint")
     for prefixes in known:
         found = found.unionByName(prefixes)
     # Groups below a split prefix see only some of its places; its own count is the largest.

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopfloor.llm import phrases
@@ -69,6 +71,25 @@ def test_collocations_equal_direct_counts(spark, monkeypatch, group, least, perc
     assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) > 20
 
 
+def chunk_batch(*rows):
+    return iter([pa.RecordBatch.from_pylist([{"lang": lang, "text": text} for lang, text in rows])])
+
+
+def test_longer_prefixes_are_counted_only_if_each_word_is_too_frequent():
+    text = ("en", "of the sea of the sky of gold, the of")
+    (words,) = phrases._count_prefixes([])(chunk_batch(text))
+    crowded = [row["hash"] % 2**64 for row in words.to_pylist() if row["phrase"] in ("of", "the")]
+    (found,) = phrases._count_prefixes([np.array(crowded, dtype=np.uint64)])(chunk_batch(text))
+    assert {row["phrase"]: row["n"] for row in found.to_pylist()} == {"of the": 2, "the of": 1}
+
+
+def test_small_languages_travel_in_one_group():
+    rows = [(lang, " ".join(f"w{i}" for i in range(200))) for lang in ("en", "de")]
+    deal = phrases._deal([], np.ones(phrases.SLOTS, dtype=bool), {"en": 8})
+    parts = Counter(lang for batch in deal(chunk_batch(*rows)) for lang in batch.column("lang").to_pylist())
+    assert parts == {"en": 8, "de": 1}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(7 * 10**12 + 1, 10**13 + 7, 8 * 10**12 + 3, 9 * 10**15 + 11), (100, 100, 100, 10**14), (3, 3, 1, 1)]
     got = spark.createDataFrame(rows, "a bigint, l bigint, r bigint, n bigint").select("a", phrases.cut_score("a", "l", "r", "n").alias("score"))
