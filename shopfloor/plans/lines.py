products_bought_together: pair baskets in tasks of bounded size

Symptom: On large tables the query spilled to disk.
Evidence: The join of baskets with themselves ran in a fixed number of tasks, so each held more lines and pairs as tables grew: 805 MB in one task and 2256 MB spilled at 39 million order lines (event log, 4 GB heap, 6 cores). The lines were also read and shuffled twice over, for pairs and for the baskets of each product.
Fix: Baskets are partitioned by order once, with at most about 250,000 lines to a task, and both steps use them.
Effect: at 1 GB of input CPU 1361 -> 1393 s, shuffle 9.02 -> 8.74 GB, spill 0.33 -> 0.00 GB, read 1.32 -> 0.88 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1074 -> 906 MB; at 6 GB of input CPU 8444 -> 7164 s, shuffle 58.36 -> 55.90 GB, spill 3.81 -> 1.08 GB, read 7.92 -> 5.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 1188 -> 1205 s, shuffle 7.27 -> 7.04 GB, spill 0.26 -> 0.00 GB, read 1.26 -> 0.84 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1040 -> 940 MB.

@@ -19,13 +19,13 @@ from shopfloor.sources.tables import RetailData
 LINES_PER_TASK = 1_000_000
 
 
-def spread(lines: DataFrame, count: int | None, *keys: str) -> DataFrame:
-    """``lines``, about ``count`` of them, hash-partitioned by ``keys`` with at most ``LINES_PER_TASK`` to a task.
+def spread(lines: DataFrame, count: int | None, *keys: str, most: int | None = None) -> DataFrame:
+    """``lines``, about ``count`` of them, hash-partitioned by ``keys`` with at most ``most`` (``LINES_PER_TASK``) to a task.
 
     Few or uncounted lines get the session's number of partitions, which adaptive execution may merge.
     """
     spark = lines.sparkSession
-    parts = -(-(count or 0) // LINES_PER_TASK)
+    parts = -(-(count or 0) // (most or LINES_PER_TASK))
     if parts <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
         return lines.repartition(*keys)
     return lines.repartition(parts, *keys)

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.running import running_totals
+from shopfloor.plans.lines import spread
 from shopfloor.sources.tables import RetailData, at_folder
 
 PAIR = ["store_id", "product_id"]
+#: A task holds its order lines twice and, beside them, all their pairs, of which there may be several to a line.
+PAIRED_LINES_PER_TASK = 250_000
 
 
 def restock_running_totals(data: RetailData) -> DataFrame:
@@ -52,8 +55,15 @@ def allocate_stock(data: RetailData) -> DataFrame:
 
 
 def products_bought_together(data: RetailData) -> DataFrame:
-    """Pairs of products that share an order: in how many, and how far above chance (lift)."""
-    baskets = data.order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    """Pairs of products that share an order: in how many, and how far above chance (lift).
+
+    Baskets are hash-partitioned by ``order_id`` once, for pairing and for counting, into parts
+    of bounded size. Lines that name no order form one basket, which counts for its products but makes
+    no pairs.
+    """
+    lines = data.order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    ordered = lines.where(F.col("order_id").isNotNull())
+    baskets = spread(ordered.distinct(), data.stored_rows("order_items"), "order_id", most=PAIRED_LINES_PER_TASK)
     other = baskets.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
         baskets.withColumnRenamed("product_id", "product_a")
@@ -62,8 +72,9 @@ def products_bought_together(data: RetailData) -> DataFrame:
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))
     )
-    holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    orders = baskets.agg(F.count_distinct("order_id")).scalar()
+    unordered = lines.where(F.col("order_id").isNull()).distinct()
+    holding = baskets.unionByName(unordered).groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = lines.agg(F.count_distinct("order_id")).scalar()
     return (
         pairs.join(holding.select(F.col("product_id").alias("product_a"), F.col("n").alias("_a")), "product_a")
         .join(holding.select(F.col("product_id").alias("product_b"), F.col("n").alias("_b")), "product_b")

@@ -8,7 +8,7 @@ import re
 import pytest
 from test_reports_match_sql import CASES
 
-from shopfloor.plans import sales
+from shopfloor.plans import requests, sales
 from shopfloor.sources.tables import RetailData
 
 # Reports whose only single-partition step works on per-month or per-store aggregates, or that
@@ -56,3 +56,17 @@ def test_year_filter_reaches_the_scan(spark, small):
 def test_reports_read_only_the_columns_they_use(small):
     plan = _plan(sales.order_priority(small))
     assert "ReadSchema: struct<order_id:bigint,order_status:int,order_date:date>" in plan
+
+
+def test_products_are_paired_in_tasks_of_bounded_size(spark, data_root, monkeypatch):
+    data = RetailData.from_folder(spark, str(data_root / "sf0.001"))
+    monkeypatch.setattr(requests, "PAIRED_LINES_PER_TASK", 50)
+    tasks = -(-data.stored_rows("order_items") // 50)
+    assert re.search(rf"hashpartitioning\(order_id#\d+L, {tasks}\)", _plan(requests.products_bought_together(data)))
+
+
+def test_lines_without_order_count_for_their_products_but_make_no_pairs(spark):
+    rows = [(1, 10), (1, 20), (1, 20), (2, 10), (2, None), (None, 10), (None, 10), (None, 30)]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    found = requests.products_bought_together(RetailData.of(spark, order_items=lines)).collect()
+    assert [tuple(r) for r in found] == [(10, 20, 1, 1 * 2 / (3 * 1))]
